@@ -22,12 +22,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesight.functions import MONEY, month_label, sale_value
+from salesight.functions import MONEY, month_label, month_start, sale_value
 from salesight.operators.users import customers as customers_relation
 from salesight.operators.weather import WEATHER_FIELDS
 from salesight.sources.tables import SALE_COLUMNS
 
 MEASURE_COLUMNS = ["n_rows", "units", "n_qty", "value", "n_value"]
+
+# Calendar keys derived from the order date on demand.
+DERIVED_KEYS = {
+    "month": lambda: month_label("order_date"),
+    "month_start": lambda: month_start("order_date"),
+    "order_day": lambda: F.to_date("order_date"),
+    "year": lambda: F.year("order_date"),
+    "month_of_year": lambda: F.month("order_date"),
+}
 USER_FIELDS = ["name", "username", "email", "lat", "lon"]
 
 
@@ -71,11 +80,13 @@ def with_sale_value(rows: DataFrame) -> DataFrame:
 def measures(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Projects sale rows (with ``quantity`` and a decimal ``sale_value``) to measure rows.
 
-    ``month`` is derived on the fly when asked for as a key and absent.
+    Calendar keys (see :data:`DERIVED_KEYS`) are derived from ``order_date``
+    when asked for and absent.
     """
     keys = keys or []
-    if "month" in keys and "month" not in rows.columns:
-        rows = rows.withColumn("month", month_label("order_date"))
+    derived = {k: DERIVED_KEYS[k] for k in keys if k in DERIVED_KEYS and k not in rows.columns}
+    if derived:
+        rows = rows.withColumns({k: make() for k, make in derived.items()})
     value = F.col("sale_value").cast(MONEY) if "sale_value" in rows.columns else sale_value()
     return rows.select(
         *keys,

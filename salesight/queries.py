@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesight.operators import enrich, summaries, users, weather
+from salesight.operators import analytics, enrich, summaries, users, weather
 from salesight.plans.workspace import new_run_dir
 from salesight.sources import tables
 
@@ -169,3 +169,89 @@ def dashboard_series(spark: SparkSession, folder: str) -> DataFrame:
         F.lit("top_products").alias("chart"), F.col("product_id").cast("string").alias("label"), F.col("sale_value").alias("value")
     )
     return spending.unionByName(top)
+
+
+# -- further summaries ---------------------------------------------------------------
+
+
+def _snapshot(spark: SparkSession, folder: str, *fields: str) -> DataFrame:
+    return weather.user_weather(tables.weather_replies(spark, folder)).select("customer_id", *fields)
+
+
+def spending_by_customer_id(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.spending_by_customer_id(_known(spark, folder, with_fields=True))
+
+
+def monthly_units(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.monthly_units(_known(spark, folder, ["month"]))
+
+
+def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.daily_revenue(_known(spark, folder, ["order_day"]))
+
+
+def product_month_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.product_month_revenue(_known(spark, folder, ["month", "product_id"]))
+
+
+def top_products_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.top_per_group(_known(spark, folder, ["month", "product_id"]), "month")
+
+
+def top_products_by_weather(spark: SparkSession, folder: str) -> DataFrame:
+    m = _known(spark, folder, ["product_id"]).join(_snapshot(spark, folder, "weather_main"), "customer_id")
+    return analytics.top_per_group(m, "weather_main")
+
+
+def top_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.top_customers(_known(spark, folder, with_fields=True))
+
+
+def _known_orders(spark: SparkSession, folder: str) -> DataFrame:
+    orders = analytics.order_grain(tables.sale_records(spark, folder))
+    return orders.join(enrich.current_ids(tables.user_records(spark, folder)), "customer_id", "left_semi")
+
+
+def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customer_rfm(_known_orders(spark, folder))
+
+
+def avg_order_value(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.avg_order_value(_known_orders(spark, folder))
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    active = _known(spark, folder, ["month_start"]).where(F.col("month_start").isNotNull())
+    return analytics.cohort_retention(active.select("customer_id", "month_start"))
+
+
+def month_over_month_growth(spark: SparkSession, folder: str) -> DataFrame:
+    m = _known(spark, folder, ["month_start"]).where(F.col("month_start").isNotNull())
+    monthly = m.groupBy("month_start").agg(F.coalesce(F.sum("value"), F.lit(0).cast("decimal(18,2)")).alias("value"))
+    return analytics.month_over_month_growth(monthly)
+
+
+def running_customer_spending(spark: SparkSession, folder: str) -> DataFrame:
+    m = _known(spark, folder, ["order_day"]).where(F.col("order_day").isNotNull())
+    daily = m.select("customer_id", "order_day", F.coalesce("value", F.lit(0).cast("decimal(18,2)")).alias("value"))
+    return analytics.running_customer_spending(daily)
+
+
+def revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    m = _known(spark, folder, ["year", "month_of_year"]).withColumnRenamed("month_of_year", "month")
+    return analytics.revenue_rollup(m)
+
+
+def weather_revenue_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    m = _known(spark, folder, ["month"]).join(_snapshot(spark, folder, "weather_main"), "customer_id")
+    return analytics.weather_revenue_pivot(m)
+
+
+def revenue_by_temperature_band(spark: SparkSession, folder: str) -> DataFrame:
+    m = _known(spark, folder).join(_snapshot(spark, folder, "main_temp"), "customer_id")
+    return analytics.revenue_by_temperature_band(m)
+
+
+def customer_geo_cells(spark: SparkSession, folder: str) -> DataFrame:
+    spend = enrich.customer_measures(tables.sale_records(spark, folder)).select("customer_id", "value")
+    return analytics.customer_geo_cells(tables.user_records(spark, folder), spend)

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesight.functions import MONEY, month_label, month_start, sale_value
+from salesight.operators.oracle_ctes import JOINED_SALES_CTE, USER_WEATHER_CTE
 from salesight.operators.users import customers as customers_relation
 from salesight.operators.weather import WEATHER_FIELDS
 from salesight.sources.tables import SALE_COLUMNS
@@ -135,3 +136,24 @@ def known_measures_ids(sales: DataFrame, user_records: DataFrame, keys: list[str
 def known_rows(sales: DataFrame, user_records: DataFrame) -> DataFrame:
     """Row-level sales of known customers (semi join), for row-level statistics."""
     return sales.join(current_ids(user_records), "customer_id", "left_semi")
+
+
+# Reference SQL (DuckDB) for the joined relations above.
+
+SALES_CUSTOMERS_SQL = f"""
+WITH {JOINED_SALES_CTE}
+SELECT order_id, customer_id, product_id, quantity, price, order_date, name, username, email, lat, lon FROM j
+"""
+
+PRICED_SALES_SQL = f"""
+WITH {JOINED_SALES_CTE}
+SELECT order_id, customer_id, product_id, quantity, price, order_date, name, username, email, lat, lon,
+       CAST(sv AS DOUBLE) AS sale_value
+FROM j
+"""
+
+WEATHER_TRANSACTION_SQL = f"""
+WITH {USER_WEATHER_CTE}
+SELECT order_id, weather_main, main_temp, main_humidity, wind_speed
+FROM sale_records JOIN uw USING (customer_id)
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesight.functions import decimal_text, decimal_text_is_valid, flatten_columns
+from salesight.operators.oracle_ctes import CURRENT_USERS_CTE
 
 # Identity fields of a customer as published.
 IDENTITY_COLUMNS = ["name", "username", "email"]
@@ -132,3 +133,63 @@ def email_domain_counts(user_records: DataFrame) -> DataFrame:
         .groupBy("domain")
         .agg(F.count("*").alias("n_customers"))
     )
+
+
+# Reference SQL (DuckDB) for the directory operators above.
+
+_NUMBER = "'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$'"
+
+CUSTOMERS_SQL = f"""
+WITH {CURRENT_USERS_CTE}
+SELECT id AS customer_id, name, username, email, lat, lon FROM cur
+"""
+
+FLATTEN_USER_RECORDS_SQL = """
+SELECT id, name, username, email, address.street AS address_street, address.suite AS address_suite,
+       address.city AS address_city, address.zipcode AS address_zipcode, address.geo.lat AS address_geo_lat,
+       address.geo.lng AS address_geo_lng, phone, website, company.name AS company_name,
+       company.catchPhrase AS "company_catchPhrase", company.bs AS company_bs, fetched_at
+FROM user_records
+"""
+
+CUSTOMER_HISTORY_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM user_records),
+l AS (SELECT *, lag(struct_pack(name, username, email, address, company))
+                  OVER (PARTITION BY id ORDER BY fetched_at) AS prev
+      FROM d),
+v AS (SELECT * FROM l
+      WHERE prev IS NULL OR prev IS DISTINCT FROM struct_pack(name, username, email, address, company))
+SELECT id AS customer_id, name, email,
+       CASE WHEN regexp_matches(trim(address.geo.lat), {_NUMBER}) THEN CAST(trim(address.geo.lat) AS DOUBLE) END AS lat,
+       CASE WHEN regexp_matches(trim(address.geo.lng), {_NUMBER}) THEN CAST(trim(address.geo.lng) AS DOUBLE) END AS lon,
+       fetched_at AS valid_from,
+       lead(fetched_at) OVER (PARTITION BY id ORDER BY fetched_at) AS valid_to,
+       lead(fetched_at) OVER (PARTITION BY id ORDER BY fetched_at) IS NULL AS is_current
+FROM v
+"""
+
+USER_RECORD_QUALITY_SQL = f"""
+SELECT DISTINCT id, fetched_at, problem FROM (
+  SELECT id, fetched_at, 'no_address' AS problem FROM user_records WHERE address IS NULL
+  UNION ALL SELECT id, fetched_at, 'no_geo' FROM user_records WHERE address IS NOT NULL AND address.geo IS NULL
+  UNION ALL SELECT id, fetched_at, 'bad_coordinate' FROM user_records
+    WHERE address.geo IS NOT NULL AND (NOT COALESCE(regexp_matches(trim(address.geo.lat), {_NUMBER}), false)
+                                       OR NOT COALESCE(regexp_matches(trim(address.geo.lng), {_NUMBER}), false))
+  UNION ALL SELECT id, fetched_at, 'empty_email' FROM user_records WHERE email IS NULL OR trim(email) = ''
+  UNION ALL SELECT id, fetched_at, 'untrimmed_text' FROM user_records
+    WHERE COALESCE(regexp_matches(name, '^\\s|\\s$'), false) OR COALESCE(regexp_matches(email, '^\\s|\\s$'), false)
+)
+"""
+
+SHARED_NAMES_SQL = f"""
+WITH {CURRENT_USERS_CTE}
+SELECT name, COUNT(*) AS n_customers, list_sort(list(id)) AS customer_ids
+FROM cur WHERE name IS NOT NULL GROUP BY name HAVING COUNT(*) >= 2
+"""
+
+EMAIL_DOMAIN_COUNTS_SQL = f"""
+WITH {CURRENT_USERS_CTE},
+e AS (SELECT trim(email) AS t FROM cur)
+SELECT lower(regexp_extract(t, '@([^@]*)$', 1)) AS domain, COUNT(*) AS n_customers
+FROM e WHERE t LIKE '%@%' AND regexp_extract(t, '@([^@]*)$', 1) <> '' GROUP BY 1
+"""

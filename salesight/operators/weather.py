@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesight.functions import first_element, flatten_columns, is_json_object
+from salesight.operators.oracle_ctes import USER_WEATHER_CTE
 
 CONDITION = T.StructType(
     [
@@ -186,3 +187,77 @@ def weather_condition_mix(snapshot: DataFrame) -> DataFrame:
     return snapshot.groupBy("weather_main").agg(
         F.count("*").alias("n_customers"), F.avg("main_temp").alias("mean_temp")
     )
+
+
+# Reference SQL (DuckDB) for the weather operators above.
+
+_OK = "COALESCE(status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false)"
+
+PARSE_WEATHER_REPLIES_SQL = f"""
+SELECT request_id, customer_id, requested_at, status, ok,
+       CASE WHEN ok THEN json_extract_string(body, '$.weather[0].main') END AS weather_main,
+       CASE WHEN ok THEN json_extract_string(body, '$.weather[0].description') END AS weather_description,
+       CASE WHEN ok THEN CAST(json_extract(body, '$.main.temp') AS DOUBLE) END AS main_temp,
+       CASE WHEN ok THEN CAST(json_extract(body, '$.main.humidity') AS BIGINT) END AS main_humidity,
+       CASE WHEN ok THEN CAST(json_extract(body, '$.wind.speed') AS DOUBLE) END AS wind_speed
+FROM (SELECT *, {_OK} AS ok FROM weather_replies)
+"""
+
+USER_WEATHER_SQL = f"""
+WITH {USER_WEATHER_CTE}
+SELECT customer_id, weather_main, main_temp, main_humidity, wind_speed, requested_at FROM uw
+"""
+
+WEATHER_REPLY_ERRORS_SQL = f"""
+SELECT status, COUNT(*) AS n_replies, COUNT(DISTINCT customer_id) AS n_customers
+FROM weather_replies WHERE NOT {_OK} GROUP BY status
+"""
+
+CUSTOMER_WEATHER_HISTORY_SQL = f"""
+WITH o AS (SELECT customer_id, requested_at, request_id,
+                  json_extract_string(body, '$.weather[0].main') AS weather_main,
+                  CAST(json_extract(body, '$.main.temp') AS DOUBLE) AS main_temp
+           FROM weather_replies WHERE {_OK})
+SELECT customer_id, requested_at, request_id, weather_main, main_temp,
+       lag(weather_main) OVER w AS prev_main,
+       CASE WHEN row_number() OVER w = 1 THEN false
+            ELSE (lag(weather_main) OVER w) IS DISTINCT FROM weather_main END AS changed
+FROM o WINDOW w AS (PARTITION BY customer_id ORDER BY requested_at, request_id)
+"""
+
+FLATTEN_WEATHER_REPLIES_SQL = f"""
+SELECT request_id, customer_id,
+  CAST(json_extract(body, '$.coord.lon') AS DOUBLE) AS coord_lon,
+  CAST(json_extract(body, '$.coord.lat') AS DOUBLE) AS coord_lat,
+  CAST(json_extract(body, '$.weather[0].id') AS BIGINT) AS weather_id,
+  json_extract_string(body, '$.weather[0].main') AS weather_main,
+  json_extract_string(body, '$.weather[0].description') AS weather_description,
+  json_extract_string(body, '$.weather[0].icon') AS weather_icon,
+  json_extract_string(body, '$.base') AS base,
+  CAST(json_extract(body, '$.main.temp') AS DOUBLE) AS main_temp,
+  CAST(json_extract(body, '$.main.feels_like') AS DOUBLE) AS main_feels_like,
+  CAST(json_extract(body, '$.main.temp_min') AS DOUBLE) AS main_temp_min,
+  CAST(json_extract(body, '$.main.temp_max') AS DOUBLE) AS main_temp_max,
+  CAST(json_extract(body, '$.main.pressure') AS BIGINT) AS main_pressure,
+  CAST(json_extract(body, '$.main.humidity') AS BIGINT) AS main_humidity,
+  CAST(json_extract(body, '$.visibility') AS BIGINT) AS visibility,
+  CAST(json_extract(body, '$.wind.speed') AS DOUBLE) AS wind_speed,
+  CAST(json_extract(body, '$.wind.deg') AS BIGINT) AS wind_deg,
+  CAST(json_extract(body, '$.wind.gust') AS DOUBLE) AS wind_gust,
+  CAST(json_extract(body, '$.clouds.all') AS BIGINT) AS clouds_all,
+  CAST(json_extract(body, '$.dt') AS BIGINT) AS dt,
+  json_extract_string(body, '$.sys.country') AS sys_country,
+  CAST(json_extract(body, '$.sys.sunrise') AS BIGINT) AS sys_sunrise,
+  CAST(json_extract(body, '$.sys.sunset') AS BIGINT) AS sys_sunset,
+  CAST(json_extract(body, '$.timezone') AS BIGINT) AS timezone,
+  CAST(json_extract(body, '$.id') AS BIGINT) AS id,
+  json_extract_string(body, '$.name') AS name,
+  TRY_CAST(json_extract_string(body, '$.cod') AS BIGINT) AS cod,
+  CAST(json_extract(body, '$.rain."1h"') AS DOUBLE) AS rain_1h
+FROM weather_replies WHERE {_OK}
+"""
+
+WEATHER_CONDITION_MIX_SQL = f"""
+WITH {USER_WEATHER_CTE}
+SELECT weather_main, COUNT(*) AS n_customers, AVG(main_temp) AS mean_temp FROM uw GROUP BY weather_main
+"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesight.operators import analytics, enrich, summaries, users, weather
+from salesight.operators import analytics, enrich, quality, summaries, users, weather
 from salesight.plans.workspace import new_run_dir
 from salesight.sources import tables
 
@@ -255,3 +255,42 @@ def revenue_by_temperature_band(spark: SparkSession, folder: str) -> DataFrame:
 def customer_geo_cells(spark: SparkSession, folder: str) -> DataFrame:
     spend = enrich.customer_measures(tables.sale_records(spark, folder)).select("customer_id", "value")
     return analytics.customer_geo_cells(tables.user_records(spark, folder), spend)
+
+
+# -- data quality ------------------------------------------------------------------
+
+
+def duplicate_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_orders(tables.sale_records(spark, folder))
+
+
+def rekey_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.rekey_orders(tables.sale_records(spark, folder))
+
+
+def dedupe_sale_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.dedupe_sale_rows(tables.sale_records(spark, folder))
+
+
+def orphan_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orphan_sales(tables.sale_records(spark, folder), tables.user_records(spark, folder))
+
+
+def customers_without_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.customers_without_sales(tables.sale_records(spark, folder), tables.user_records(spark, folder))
+
+
+def repeated_order_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.repeated_order_ids(tables.sale_records(spark, folder))
+
+
+def sales_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.sales_column_profile(tables.sale_records(spark, folder))
+
+
+def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.price_outliers(tables.sale_records(spark, folder))
+
+
+def late_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.late_sales(tables.sale_records(spark, folder))

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesight.operators import analytics, enrich, quality, summaries, users, weather
-from salesight.plans.workspace import new_run_dir
+from salesight.plans.job import RunInputs, run_job, table_counts
+from salesight.plans.storage import ALL_TABLES, DETAIL_TABLES, SUMMARY_TABLES, TableStore
+from salesight.plans.workspace import new_database_name, new_run_dir
 from salesight.sources import tables
 
 # -- directory -----------------------------------------------------------------
@@ -294,3 +296,66 @@ def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_sales(spark: SparkSession, folder: str) -> DataFrame:
     return quality.late_sales(tables.sale_records(spark, folder))
+
+
+# -- storing the tables --------------------------------------------------------------
+
+
+def _store(spark: SparkSession, label: str) -> tuple[TableStore, str]:
+    run_dir = new_run_dir(spark, label)
+    return TableStore(spark, f"{run_dir}/tables", new_database_name(label)), run_dir
+
+
+def _inputs(spark: SparkSession, folder: str) -> RunInputs:
+    return RunInputs(
+        tables.sale_records(spark, folder), tables.user_records(spark, folder), tables.weather_replies(spark, folder)
+    )
+
+
+def full_sales_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs the whole job once into empty storage; reports each stored table's row count."""
+    store, run_dir = _store(spark, "full_run")
+    run_job(spark, _inputs(spark, folder), store, run_dir)
+    return table_counts(store, ALL_TABLES)
+
+
+def publish_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all ten outputs of one run from a single computation of the joined sales."""
+    store, run_dir = _store(spark, "publish")
+    run_job(spark, _inputs(spark, folder), store, run_dir)
+    return table_counts(store, ALL_TABLES)
+
+
+def store_only_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs the storing job twice on the same input: details double, replaced tables do not."""
+    store, run_dir = _store(spark, "store_twice")
+    inputs = _inputs(spark, folder)
+    run_job(spark, inputs, store, f"{run_dir}/first")
+    run_job(spark, inputs, store, f"{run_dir}/second")
+    return table_counts(store, ALL_TABLES)
+
+
+def append_detail_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Appends the four detail relations twice; appends never replace stored rows."""
+    store, run_dir = _store(spark, "append_twice")
+    inputs = _inputs(spark, folder)
+    run_job(spark, inputs, store, f"{run_dir}/first", summary=False)
+    run_job(spark, inputs, store, f"{run_dir}/second", summary=False)
+    return table_counts(store, DETAIL_TABLES)
+
+
+def replace_summary_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Replaces the product list and the five summaries twice; each holds one run's rows."""
+    store, run_dir = _store(spark, "replace_twice")
+    inputs = _inputs(spark, folder)
+    run_job(spark, inputs, store, f"{run_dir}/first", details=False)
+    run_job(spark, inputs, store, f"{run_dir}/second", details=False)
+    return table_counts(store, SUMMARY_TABLES)
+
+
+def create_detail_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Creates the four detail tables if absent (twice, the second a no-op) and describes them."""
+    store, _ = _store(spark, "create")
+    store.create_detail_tables()
+    store.create_detail_tables()
+    return store.describe()

@@ -16,7 +16,9 @@ from salesight.operators import analytics, enrich, quality, summaries, users, we
 from salesight.plans.job import RunInputs, run_job, table_counts
 from salesight.plans.storage import ALL_TABLES, DETAIL_TABLES, SUMMARY_TABLES, TableStore
 from salesight.plans.workspace import new_database_name, new_run_dir
-from salesight.sources import tables
+from salesight.plans import incremental, partitioned
+from salesight.plans.versioned import VersionedTable
+from salesight.sources import directory, sales_csv, tables, weather_service
 
 # -- directory -----------------------------------------------------------------
 
@@ -359,3 +361,113 @@ def create_detail_tables(spark: SparkSession, folder: str) -> DataFrame:
     store.create_detail_tables()
     store.create_detail_tables()
     return store.describe()
+
+
+# -- sources ---------------------------------------------------------------------------
+
+
+def ingest_sales_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid landed lines as typed sale rows; rejected lines go to a quarantine folder.
+
+    The valid rows are appended to a sales table beside the run and read back.
+    """
+    classified = sales_csv.classify_lines(tables.sales_csv_lines(spark, folder))
+    run_dir = new_run_dir(spark, "ingest")
+    sales_csv.rejected_lines(classified).write.mode("overwrite").parquet(f"{run_dir}/quarantine")
+    sales_csv.valid_sales(classified).write.mode("append").parquet(f"{run_dir}/sales")
+    return spark.read.parquet(f"{run_dir}/sales")
+
+
+def validate_sales_files(spark: SparkSession, folder: str) -> DataFrame:
+    return sales_csv.validate_files(tables.sales_csv_lines(spark, folder))
+
+
+def load_user_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """Users from the raw directory pages; unusable pages go to a quarantine folder."""
+    pages = tables.user_pages(spark, folder)
+    directory.failed_pages(pages).write.mode("overwrite").parquet(f"{new_run_dir(spark, 'pages')}/quarantine")
+    return directory.directory_users(pages)
+
+
+def merge_user_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """Upserts the newer directory fetch into the stored customers table, twice (the rerun is a no-op)."""
+    table = VersionedTable(spark, f"{new_run_dir(spark, 'customers')}/customers")
+    table.write(directory.stored_customers(tables.user_records(spark, folder)).withColumnRenamed("fetched_at", "updated_at"))
+    fetched = directory.directory_users(tables.user_pages(spark, folder))
+    for _ in range(2):
+        current = table.read().withColumnRenamed("updated_at", "fetched_at")
+        table.write(directory.merge_directory(current, fetched))
+    return table.read()
+
+
+def weather_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return weather_service.weather_requests(users.customers(tables.user_records(spark, folder)))
+
+
+# -- incremental and partitioned storage ------------------------------------------------
+
+
+def _known_priced(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale rows of known customers with their exact decimal ``sale_value``."""
+    sales = tables.sale_records(spark, folder)
+    return enrich.with_sale_value(enrich.known_rows(sales, tables.user_records(spark, folder)))
+
+
+def monthly_volume_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Keeps stored monthly revenue current by merging each batch of newly landed files."""
+    priced = _known_priced(spark, folder)
+    table = VersionedTable(spark, f"{new_run_dir(spark, 'monthly_volume')}/monthly_volume")
+    summary = incremental.IncrementalSummary(
+        table, ["order_date"], ["value"], incremental.monthly_volume_contribution
+    )
+    summary.run(priced)
+    return table.read().select("order_date", F.col("value").cast("double").alias("sale_value"))
+
+
+def customer_spending_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Keeps stored spending per customer current by merging each batch of newly landed files."""
+    priced = _known_priced(spark, folder)
+    table = VersionedTable(spark, f"{new_run_dir(spark, 'customer_spending')}/customer_spending")
+    summary = incremental.IncrementalSummary(
+        table, ["customer_id"], ["n_rows", "value"], incremental.customer_spending_contribution
+    )
+    summary.run(priced)
+    return table.read().select(
+        "customer_id", F.col("n_rows").cast("bigint"), F.col("value").cast("double").alias("customer_spending")
+    )
+
+
+def resume_sales_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads the landed files batch by batch, stops after the first batch and resumes to the end."""
+    sales = tables.sale_records(spark, folder)
+    path = f"{new_run_dir(spark, 'sales_load')}/sales"
+    incremental.FileLoader(spark, path).load(sales, stop_after=1)
+    loader = incremental.FileLoader(spark, path)
+    loader.load(sales)
+    return loader.read().select(*tables.SALE_RECORD_COLUMNS)
+
+
+def write_sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the sales partitioned by order month (twice: the second write replaces the first)."""
+    sales = tables.sale_records(spark, folder)
+    path = f"{new_run_dir(spark, 'sales_by_month')}/sales"
+    partitioned.write_by_month(sales, path)
+    partitioned.write_by_month(sales, path)
+    return partitioned.month_counts(spark, path, sales.schema)
+
+
+BACKFILL_MONTH = "2024-03"
+PRICED_TABLE_COLUMNS = [
+    "order_id", "customer_id", "product_id", "quantity", "price", "order_date", "sale_value", "source_file", "line_no",
+]
+
+
+def backfill_month(spark: SparkSession, folder: str, month: str = BACKFILL_MONTH) -> DataFrame:
+    """Recomputes one month of the month-partitioned priced sales table; other months stay as written."""
+    priced = _known_priced(spark, folder).withColumn("sale_value", F.col("sale_value").cast("double"))
+    priced = priced.select(*PRICED_TABLE_COLUMNS)
+    path = f"{new_run_dir(spark, 'priced_by_month')}/priced_sales"
+    partitioned.write_by_month(priced, path)
+    partitioned.rewrite_month(priced, path, month)
+    stored = partitioned.read_by_month(spark, path, priced.schema)
+    return stored.where(F.col("month") == month).select(*PRICED_TABLE_COLUMNS)

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesight.operators import analytics, enrich, quality, summaries, users, weather
+from salesight.functions import clean_price, month_label, sale_value
+from salesight.operators import analytics, approx, baskets, enrich, models, quality, summaries, users, weather
 from salesight.plans.job import RunInputs, run_job, table_counts
 from salesight.plans.storage import ALL_TABLES, DETAIL_TABLES, SUMMARY_TABLES, TableStore
 from salesight.plans.workspace import new_database_name, new_run_dir
@@ -471,3 +472,102 @@ def backfill_month(spark: SparkSession, folder: str, month: str = BACKFILL_MONTH
     partitioned.rewrite_month(priced, path, month)
     stored = partitioned.read_by_month(spark, path, priced.schema)
     return stored.where(F.col("month") == month).select(*PRICED_TABLE_COLUMNS)
+
+
+# -- approximate summaries -----------------------------------------------------------------
+
+
+def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_customers(tables.sale_records(spark, folder))
+
+
+def approx_sale_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_sale_value_quantiles(tables.sale_records(spark, folder))
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_top_products(tables.sale_records(spark, folder))
+
+
+def _known_rows_with_weather(spark: SparkSession, folder: str, *fields: str) -> DataFrame:
+    """Sale rows of known customers that have a weather snapshot, with its fields."""
+    rows = enrich.known_rows(tables.sale_records(spark, folder), tables.user_records(spark, folder))
+    return rows.join(_snapshot(spark, folder, *fields), "customer_id")
+
+
+def approx_median_sale_by_weather(spark: SparkSession, folder: str) -> DataFrame:
+    rows = _known_rows_with_weather(spark, folder, "weather_main")
+    valued = rows.select("weather_main", sale_value().cast("double").alias("v")).where(
+        F.col("weather_main").isNotNull() & F.col("v").isNotNull()
+    )
+    return approx.approx_median_by(valued, "weather_main")
+
+
+# -- baskets -------------------------------------------------------------------------------
+
+
+def product_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.product_pairs(tables.sale_records(spark, folder))
+
+
+def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.frequent_product_sets(tables.sale_records(spark, folder))
+
+
+# -- models --------------------------------------------------------------------------------
+
+
+def customer_kmeans(spark: SparkSession, folder: str) -> DataFrame:
+    """Four customer segments by log spending and log activity."""
+    return models.customer_kmeans(models.customer_features(_known(spark, folder)))
+
+
+def quantity_regression(spark: SparkSession, folder: str) -> DataFrame:
+    rows = _known_rows_with_weather(spark, folder, "main_temp")
+    training = rows.select(
+        F.col("quantity").cast("double").alias("y"), clean_price("price").alias("price"), F.col("main_temp").alias("temp")
+    ).where(F.col("y").isNotNull() & F.col("price").isNotNull() & F.col("temp").isNotNull())
+    return models.quantity_regression(training)
+
+
+def weather_spend_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    rows = _known_rows_with_weather(spark, folder, "main_temp")
+    valued = rows.select(F.col("main_temp").alias("temp"), sale_value().cast("double").alias("v")).where(
+        F.col("temp").isNotNull() & F.col("v").isNotNull()
+    )
+    return models.correlation(valued, "temp", "v")
+
+
+def repeat_purchase_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores each customer's chance to buy in the month after the last month of the data.
+
+    A logistic regression is trained on every earlier (customer, month) whose
+    following month is known, from purchase history and the current weather.
+    """
+    active = _known(spark, folder, ["month_start"]).where(F.col("month_start").isNotNull())
+    active = active.select("customer_id", "month_start", "value", "n_rows")
+    last = active.agg(F.max("month_start")).scalar()
+    snapshot = _snapshot(spark, folder, "main_temp")
+    feats = models.purchase_features(active, snapshot, last).checkpoint(eager=True)
+    model = models.fit_repeat_purchase(feats.where(F.col("label").isNotNull()))
+    latest = feats.where(F.col("month_start") == last)
+    scored = models.score(model, latest)
+    return scored.select(
+        "customer_id",
+        month_label(F.add_months("month_start", 1)).alias("target_month"),
+        F.col("months_active").cast("bigint").alias("months_active"),
+        F.expm1("log_spend").alias("spend_to_date"),
+        F.col("p_buy").alias("p_buy_next_month"),
+    )
+
+
+def spend_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next month's revenue per product by exponential smoothing of its monthly history."""
+    m = _known(spark, folder, ["product_id", "month_start"]).where(
+        F.col("month_start").isNotNull() & F.col("product_id").isNotNull()
+    )
+    monthly = m.groupBy("product_id", "month_start").agg(
+        F.coalesce(F.sum("value"), F.lit(0).cast("decimal(18,2)")).alias("value")
+    )
+    last = monthly.agg(F.max("month_start")).scalar()
+    return models.smoothed_forecast(monthly, last)

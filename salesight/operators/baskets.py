@@ -11,6 +11,8 @@ counted only for candidates whose three pairs are all frequent.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,20 +50,27 @@ def product_pairs(sales: DataFrame) -> DataFrame:
 
 
 def frequent_product_sets(sales: DataFrame, min_support: float = MIN_SUPPORT, min_baskets: int = MIN_BASKETS) -> DataFrame:
-    """Sets of one to three products contained in at least ``max(min_baskets, ceil(min_support * N))`` baskets."""
-    n = basket_count(sales).scalar()
-    min_count = F.greatest(F.lit(min_baskets).cast("bigint"), F.ceil(F.lit(min_support) * n).cast("bigint"))
+    """Sets of one to three products contained in at least ``max(min_baskets, ceil(min_support * N))`` baskets.
+
+    Each level reads the one before it, so the frequent (basket, product)
+    rows and the frequent pairs are checkpointed to the shared folder once
+    instead of being recomputed from the sales by every later step.
+    """
+    n = basket_count(sales).first()["n"]
+    min_count = max(min_baskets, math.ceil(min_support * n))
     items = basket_items(sales)
 
-    singles = items.groupBy("product_id").agg(F.count("*").alias("n_baskets")).where(F.col("n_baskets") >= min_count)
-    frequent_items = items.join(singles.select("product_id"), "product_id", "left_semi")
+    singles = (
+        items.groupBy("product_id").agg(F.count("*").alias("n_baskets")).where(F.col("n_baskets") >= min_count)
+    ).checkpoint(eager=True)
+    frequent_items = items.join(singles.select("product_id"), "product_id", "left_semi").checkpoint(eager=True)
 
     pairs = (
         _pairs(frequent_items)
         .groupBy("product_a", "product_b")
         .agg(F.count("*").alias("n_baskets"))
         .where(F.col("n_baskets") >= min_count)
-    )
+    ).checkpoint(eager=True)
 
     # Candidate triples a < b < c whose three pairs are all frequent.
     ab = pairs.select(F.col("product_a").alias("a"), F.col("product_b").alias("b"))
@@ -90,7 +99,7 @@ def frequent_product_sets(sales: DataFrame, min_support: float = MIN_SUPPORT, mi
         "items",
         F.size("items").cast("int").alias("size"),
         "n_baskets",
-        (F.col("n_baskets") / n).alias("support"),
+        (F.col("n_baskets") / F.lit(float(n) if n else None)).alias("support"),
     )
 
 

@@ -1,9 +1,10 @@
 """One run of the sales job: read, join, summarize and store the ten tables.
 
-The run computes the joined sales of known customers once and cuts its
-lineage with a reliable checkpoint in the session's shared checkpoint folder,
-so the detail table and all five summaries read the same rows and a lost
-executor only recomputes from the checkpoint. The weather snapshot is written
+The run computes the joined sales of known customers once and writes them as
+Parquet into the run's folder under the session's shared checkpoint folder.
+The detail table and all five summaries read those same rows, each scanning
+only the columns it needs, and a lost executor recomputes from the written
+files instead of from the raw inputs. The weather snapshot is written
 once per run for the same reason: the weather table and the weather summary
 must see the same weather.
 """
@@ -39,8 +40,11 @@ def detail_relations(spark: SparkSession, inputs: RunInputs, run_dir: str) -> tu
     sales = inputs.sale_records.select(*SALE_COLUMNS)
     customers = users.customers(inputs.user_records)
     snapshot = write_weather_snapshot(spark, inputs.weather_replies, f"{run_dir}/user_weather")
-    joined = enrich.sales_customers(sales, customers).withColumn("sale_value", sale_value())
-    joined = joined.checkpoint(eager=True)
+    joined_path = f"{run_dir}/joined_sales"
+    enrich.sales_customers(sales, customers).withColumn("sale_value", sale_value()).write.mode("overwrite").parquet(
+        joined_path
+    )
+    joined = spark.read.parquet(joined_path)
     details = {
         "sales": sales,
         "customers": customers,

@@ -12,9 +12,10 @@ The standalone summaries aggregate the raw sales to ``(customer_id, keys)``
 grain *before* they meet the directory. The fold is a hash aggregate with a
 map-side phase, so a customer holding a large share of the rows is combined
 inside each task, and only compact partials cross the shuffle into the join.
-The joins never force a broadcast: Spark's planner and adaptive execution
-broadcast the directory side only when its measured size is under the
-configured threshold, and split skewed partitions otherwise.
+Row-level joins of raw sales broadcast the directory side only after a count
+proves it small (:func:`size_checked`); beyond that bound, and for the joins
+of folded rows, Spark's planner and adaptive execution choose the strategy
+from measured sizes and split skewed partitions.
 """
 
 from __future__ import annotations
@@ -30,6 +31,11 @@ from salesight.sources.tables import SALE_COLUMNS
 
 MEASURE_COLUMNS = ["n_rows", "units", "n_qty", "value", "n_value"]
 
+# Largest directory-side relation that a row-level join broadcasts. Its size is
+# proven by counting it first; beyond the bound the join shuffles both sides
+# and adaptive execution splits skewed partitions.
+BROADCAST_MAX_ROWS = 2_000_000
+
 # Calendar keys derived from the order date on demand.
 DERIVED_KEYS = {
     "month": lambda: month_label("order_date"),
@@ -41,6 +47,11 @@ DERIVED_KEYS = {
 USER_FIELDS = ["name", "username", "email", "lat", "lon"]
 
 
+def size_checked(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``side`` marked for broadcast only when a count shows at most ``max_rows`` rows."""
+    return F.broadcast(side) if side.count() <= max_rows else side
+
+
 def current_ids(user_records: DataFrame) -> DataFrame:
     """Distinct directory ids as ``customer_id``; every id has a current entry."""
     return user_records.select(F.col("id").alias("customer_id")).where(F.col("customer_id").isNotNull()).distinct()
@@ -52,7 +63,7 @@ def sales_customers(sales: DataFrame, customers: DataFrame) -> DataFrame:
     Inner join on ``customer_id``: sales of unknown customers drop out and a
     NULL id matches nothing. Columns come back in the published order.
     """
-    joined = sales.select(*SALE_COLUMNS).join(customers, "customer_id", "inner")
+    joined = sales.select(*SALE_COLUMNS).join(size_checked(customers), "customer_id", "inner")
     return joined.select(*SALE_COLUMNS, *USER_FIELDS)
 
 
@@ -66,11 +77,8 @@ def weather_transaction(sales: DataFrame, snapshot: DataFrame) -> DataFrame:
 
     The link is ``customer_id``; ``order_id`` is not a key and may repeat.
     """
-    return (
-        snapshot.select("customer_id", *WEATHER_FIELDS)
-        .join(sales.select("customer_id", "order_id"), "customer_id", "inner")
-        .select("order_id", *WEATHER_FIELDS)
-    )
+    weather = size_checked(snapshot.select("customer_id", *WEATHER_FIELDS))
+    return sales.select("customer_id", "order_id").join(weather, "customer_id", "inner").select("order_id", *WEATHER_FIELDS)
 
 
 def with_sale_value(rows: DataFrame) -> DataFrame:
@@ -135,7 +143,7 @@ def known_measures_ids(sales: DataFrame, user_records: DataFrame, keys: list[str
 
 def known_rows(sales: DataFrame, user_records: DataFrame) -> DataFrame:
     """Row-level sales of known customers (semi join), for row-level statistics."""
-    return sales.join(current_ids(user_records), "customer_id", "left_semi")
+    return sales.join(size_checked(current_ids(user_records)), "customer_id", "left_semi")
 
 
 # Reference SQL (DuckDB) for the joined relations above.

@@ -40,26 +40,44 @@ def duplicate_orders(sales: DataFrame) -> DataFrame:
     return sales.join(repeated_ids(sales).select("order_id"), "order_id", "left_semi")
 
 
-def rekey_orders(sales: DataFrame) -> DataFrame:
+def rekey_orders(sales: DataFrame, pieces: int | None = None) -> DataFrame:
     """Gives repeated order ids new collision-free values and keeps every row.
 
     A repeated id's rows are numbered n = 1, 2, ... in :data:`REKEY_ORDER`
     (NULLs last, NaN prices as NULL) and become ``order_id + span * n`` with
     ``span = max - min + 1`` over the ids, which no original id can reach. The
     span is a scalar subquery, evaluated once. NULL ids and ids on one row stay.
+
+    The numbering never gathers one id into one task. Repeated rows are range
+    partitioned on (order_id, sort key), which splits even a very frequent id
+    across several partitions; rows are numbered inside each (id, partition)
+    piece, and each piece's offset is the number of the id's rows in earlier
+    partitions, taken from a count per piece (at most one row per id and
+    partition). The pieces are checkpointed to the shared folder so the
+    numbering and the offsets read the same partitioning.
     """
     span = sales.select((F.max("order_id") - F.min("order_id") + 1).alias("span")).scalar()
-    keyed = sales.where(F.col("order_id").isNotNull())
-    order = [
-        (clean_price("price") if c == "price" else F.col(c)).asc_nulls_last() for c in REKEY_ORDER
-    ]
-    same_id = Window.partitionBy("order_id")
-    numbered = keyed.withColumns(
-        {"n_same": F.count("*").over(same_id), "n": F.row_number().over(same_id.orderBy(*order))}
+    spark = sales.sparkSession
+    pieces = pieces or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_key = [(clean_price("price") if c == "price" else F.col(c)).asc_nulls_last() for c in REKEY_ORDER]
+
+    repeated = sales.join(repeated_ids(sales).select("order_id"), "order_id", "left_semi")
+    ranged = (
+        repeated.withColumn("price_key", clean_price("price"))
+        .repartitionByRange(pieces, F.col("order_id"), *sort_key)
+        .withColumn("piece", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    in_piece = Window.partitionBy("order_id", "piece").orderBy(*sort_key)
+    numbered = ranged.withColumn("k", F.row_number().over(in_piece))
+    sizes = ranged.groupBy("order_id", "piece").agg(F.count("*").alias("size"))
+    before = Window.partitionBy("order_id").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("order_id", "piece", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
+    rekeyed = numbered.join(offsets, ["order_id", "piece"]).withColumn(
+        "order_id", F.col("order_id") + span * (F.col("offset") + F.col("k"))
     )
-    new_id = F.when(F.col("n_same") == 1, F.col("order_id")).otherwise(F.col("order_id") + span * F.col("n"))
-    rekeyed = numbered.withColumn("order_id", new_id).select(*sales.columns)
-    return rekeyed.unionByName(sales.where(F.col("order_id").isNull()))
+    singles = sales.join(repeated_ids(sales).select("order_id"), "order_id", "left_anti")
+    return rekeyed.select(*sales.columns).unionByName(singles.select(*sales.columns))
 
 
 def dedupe_sale_rows(sales: DataFrame) -> DataFrame:

@@ -7,10 +7,9 @@ functions, so it stays inside whole-stage code generation.
 from salesight.functions.calendar import books_close_at, month_label, month_start
 from salesight.functions.coords import decimal_text, decimal_text_is_valid
 from salesight.functions.json_fields import first_element, flatten_columns, is_json_object
-from salesight.functions.money import MONEY, clean_price, money_sum, sale_value, to_double
+from salesight.functions.money import clean_price, money_sum, price_cents, sale_cents, sale_value, to_money
 
 __all__ = [
-    "MONEY",
     "books_close_at",
     "clean_price",
     "decimal_text",
@@ -21,6 +20,8 @@ __all__ = [
     "money_sum",
     "month_label",
     "month_start",
+    "price_cents",
+    "sale_cents",
     "sale_value",
-    "to_double",
+    "to_money",
 ]

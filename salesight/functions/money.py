@@ -1,7 +1,11 @@
-"""Money arithmetic.
-
-Sale values are computed and summed as decimals so that a total never
-depends on how the rows were partitioned, then published as DOUBLE.
+"""Money arithmetic in exact integer cents.
+
+A sale line's value is its unit price rounded half-up to cents times its
+quantity. It is computed and summed as a BIGINT number of cents, which is
+exact, independent of partitioning and much cheaper than wide decimals; ANSI
+mode turns an overflow into an error instead of a wrong total. Values are
+published as DOUBLE by dividing by 100, which gives the double nearest to the
+exact amount.
 """
 
 from __future__ import annotations
@@ -9,33 +13,44 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unit prices are rounded half-up to cents before they are multiplied.
+# Unit prices are rounded half-up to this many decimals before multiplying.
 PRICE_SCALE = 2
-MONEY = f"decimal(18,{PRICE_SCALE})"
+CENTS_PER_UNIT = 100
+
+
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
 
 
 def clean_price(price: Column | str = "price") -> Column:
     """The price as DOUBLE with NaN turned into NULL."""
-    col = F.col(price) if isinstance(price, str) else price
-    return F.nanvl(col, F.lit(None).cast("double"))
+    return F.nanvl(_col(price), F.lit(None).cast("double"))
 
 
-def sale_value(price: Column | str = "price", quantity: Column | str = "quantity") -> Column:
-    """Exact value of a sale line: the price rounded half-up to cents times the quantity.
+def price_cents(price: Column | str = "price") -> Column:
+    """The unit price in whole cents, rounded half-up.
 
-    NULL when either input is NULL or the price is NaN. Casting a double to a
-    decimal rounds half-up on its shortest decimal text, so 1.005 becomes 1.01.
+    Casting a double to a decimal rounds half-up on its shortest decimal
+    text, so 1.005 becomes 101 cents.
     """
-    qty = F.col(quantity) if isinstance(quantity, str) else quantity
-    return clean_price(price).cast(MONEY) * qty
+    return (clean_price(price).cast(f"decimal(18,{PRICE_SCALE})") * CENTS_PER_UNIT).cast("bigint")
+
 
+def sale_cents(price: Column | str = "price", quantity: Column | str = "quantity") -> Column:
+    """Exact value of a sale line in cents; NULL when price or quantity is NULL or the price is NaN."""
+    return price_cents(price) * _col(quantity)
 
-def money_sum(value: Column | str) -> Column:
-    """Exact sum that skips NULLs and is 0 when every value is NULL."""
-    col = F.col(value) if isinstance(value, str) else value
-    return F.coalesce(F.sum(col), F.lit(0).cast(MONEY))
+
+def to_money(cents: Column | str) -> Column:
+    """An amount in cents as DOUBLE currency units."""
+    return _col(cents).cast("double") / CENTS_PER_UNIT
+
+
+def sale_value(price: Column | str = "price", quantity: Column | str = "quantity") -> Column:
+    """The sale line's value as DOUBLE."""
+    return to_money(sale_cents(price, quantity))
 
 
-def to_double(value: Column | str) -> Column:
-    col = F.col(value) if isinstance(value, str) else value
-    return col.cast("double")
+def money_sum(cents: Column | str) -> Column:
+    """Exact sum of cents that skips NULLs and is 0 when every value is NULL."""
+    return F.coalesce(F.sum(_col(cents)), F.lit(0).cast("bigint"))

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesight.functions import MONEY, decimal_text, month_label, sale_value
+from salesight.functions import decimal_text, money_sum, month_label, sale_cents, to_money
 from salesight.operators import enrich
 from salesight.operators.oracle_ctes import CURRENT_USERS_CTE, JOINED_SALES_CTE, SALE_VALUE_SQL, USER_WEATHER_CTE
 from salesight.operators.users import current_users
@@ -28,7 +28,7 @@ BAND_WIDTH = 5
 
 
 def _money(col: str = "value") -> F.Column:
-    return F.coalesce(F.sum(col), F.lit(0).cast(MONEY)).cast("double")
+    return to_money(money_sum(col))
 
 
 def spending_by_customer_id(m: DataFrame) -> DataFrame:
@@ -71,11 +71,11 @@ def top_per_group(m: DataFrame, group: str, k: int = TOP_PER_GROUP) -> DataFrame
     revenue = (
         m.where(F.col(group).isNotNull() & F.col("product_id").isNotNull())
         .groupBy(group, "product_id")
-        .agg(F.coalesce(F.sum("value"), F.lit(0).cast(MONEY)).alias("revenue"))
+        .agg(money_sum("value").alias("revenue"))
     )
     by_revenue = Window.partitionBy(group).orderBy(F.desc("revenue"), F.asc("product_id"))
     ranked = revenue.withColumn("rank", F.row_number().over(by_revenue)).where(F.col("rank") <= k)
-    return ranked.select(group, F.col("rank").cast("int"), "product_id", F.col("revenue").cast("double").alias("sale_value"))
+    return ranked.select(group, F.col("rank").cast("int"), "product_id", to_money("revenue").alias("sale_value"))
 
 
 def top_customers(m: DataFrame, k: int = TOP_CUSTOMERS) -> DataFrame:
@@ -84,13 +84,13 @@ def top_customers(m: DataFrame, k: int = TOP_CUSTOMERS) -> DataFrame:
     The sort and limit keep ``k`` rows per task; the numbering runs on those
     ``k`` rows only.
     """
-    spend = m.groupBy("customer_id", "name").agg(F.coalesce(F.sum("value"), F.lit(0).cast(MONEY)).alias("spend"))
+    spend = m.groupBy("customer_id", "name").agg(money_sum("value").alias("spend"))
     top = spend.orderBy(F.desc("spend"), F.asc("customer_id")).limit(k)
     numbered = top.withColumn(
         "rank", F.row_number().over(Window.partitionBy(F.lit(1)).orderBy(F.desc("spend"), F.asc("customer_id")))
     )
     return numbered.select(
-        F.col("rank").cast("int"), "customer_id", "name", F.col("spend").cast("double").alias("customer_spending")
+        F.col("rank").cast("int"), "customer_id", "name", to_money("spend").alias("customer_spending")
     )
 
 
@@ -141,7 +141,7 @@ def month_over_month_growth(monthly: DataFrame) -> DataFrame:
         F.add_months("month_start", 1).alias("month_start"), F.col("value").alias("prev")
     )
     joined = monthly.join(prev, "month_start", "left")
-    sv, pv = F.col("value").cast("double"), F.col("prev").cast("double")
+    sv, pv = to_money("value"), to_money("prev")
     return joined.select(
         month_label("month_start").alias("month"),
         sv.alias("sale_value"),
@@ -156,8 +156,8 @@ def running_customer_spending(daily: DataFrame) -> DataFrame:
     return daily.select(
         "customer_id",
         "order_day",
-        F.col("value").cast("double").alias("day_value"),
-        F.sum("value").over(to_date).cast("double").alias("running_value"),
+        to_money("value").alias("day_value"),
+        to_money(F.sum("value").over(to_date)).alias("running_value"),
     )
 
 
@@ -179,7 +179,7 @@ def weather_revenue_pivot(m: DataFrame) -> DataFrame:
     pivoted = rows.groupBy("month").pivot("condition", PIVOT_CONDITIONS + ["other"]).agg(F.sum("value"))
     cols = PIVOT_CONDITIONS + ["other"]
     return pivoted.select(
-        "month", *[F.coalesce(F.col(c), F.lit(0).cast(MONEY)).cast("double").alias(c) for c in cols]
+        "month", *[to_money(F.coalesce(F.col(c), F.lit(0).cast("bigint"))).alias(c) for c in cols]
     )
 
 
@@ -198,7 +198,7 @@ def avg_order_value(m_orders: DataFrame) -> DataFrame:
     orders = m_orders.where(F.col("order_id").isNotNull())
     return orders.groupBy("customer_id").agg(
         F.count("*").alias("n_orders"),
-        (F.coalesce(F.sum("value"), F.lit(0).cast(MONEY)).cast("double") / F.count("*")).alias("avg_order_value"),
+        (to_money(money_sum("value")) / F.count("*")).alias("avg_order_value"),
     )
 
 
@@ -219,7 +219,7 @@ def order_grain(sales: DataFrame) -> DataFrame:
     """Sales folded to (customer_id, order_id): value and the latest order date of the pair."""
     rows = sales.where(F.col("customer_id").isNotNull())
     return rows.groupBy("customer_id", "order_id").agg(
-        F.sum(sale_value()).alias("value"), F.max(F.to_date("order_date")).alias("last_order")
+        F.sum(sale_cents()).alias("value"), F.max(F.to_date("order_date")).alias("last_order")
     )
 
 

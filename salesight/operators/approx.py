@@ -29,7 +29,7 @@ def approx_distinct_customers(sales: DataFrame, rsd: float = DISTINCT_RSD) -> Da
 
 def approx_sale_value_quantiles(sales: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
     """Median, 90th and 99th percentile of sale line value per order month; each is an actual value."""
-    rows = sales.select(month_label("order_date").alias("month"), sale_value().cast("double").alias("v")).where(
+    rows = sales.select(month_label("order_date").alias("month"), sale_value().alias("v")).where(
         F.col("month").isNotNull() & F.col("v").isNotNull()
     )
     agg = rows.groupBy("month").agg(

@@ -3,7 +3,7 @@
 Two shapes of input feed the summaries:
 
 * **Priced rows** — one row per sale line of a known customer with its exact
-  ``sale_value`` (decimal). This is what the detail tables hold.
+  value in cents. This is what the detail tables hold.
 * **Measure rows** — additive partial aggregates (``n_rows``, ``units``,
   ``n_qty``, ``value``, ``n_value``) at some grain. A priced row converts to a
   measure row by a projection; many rows fold into one by summing.
@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesight.functions import MONEY, month_label, month_start, sale_value
+from salesight.functions import month_label, month_start, sale_cents, sale_value
 from salesight.operators.oracle_ctes import JOINED_SALES_CTE, USER_WEATHER_CTE
 from salesight.operators.users import customers as customers_relation
 from salesight.operators.weather import WEATHER_FIELDS
@@ -69,7 +69,7 @@ def sales_customers(sales: DataFrame, customers: DataFrame) -> DataFrame:
 
 def priced_sales(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Joined sales plus ``sale_value`` (price rounded to cents times quantity), published as DOUBLE."""
-    return sales_customers(sales, customers).withColumn("sale_value", sale_value().cast("double"))
+    return sales_customers(sales, customers).withColumn("sale_value", sale_value())
 
 
 def weather_transaction(sales: DataFrame, snapshot: DataFrame) -> DataFrame:
@@ -81,13 +81,13 @@ def weather_transaction(sales: DataFrame, snapshot: DataFrame) -> DataFrame:
     return sales.select("customer_id", "order_id").join(weather, "customer_id", "inner").select("order_id", *WEATHER_FIELDS)
 
 
-def with_sale_value(rows: DataFrame) -> DataFrame:
-    """Adds the exact decimal ``sale_value`` to rows that carry price and quantity."""
-    return rows.withColumn("sale_value", sale_value())
+def with_sale_cents(rows: DataFrame) -> DataFrame:
+    """Adds the exact line value in cents, ``sale_cents``, to rows that carry price and quantity."""
+    return rows.withColumn("sale_cents", sale_cents())
 
 
 def measures(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Projects sale rows (with ``quantity`` and a decimal ``sale_value``) to measure rows.
+    """Projects sale rows (with ``quantity`` and price or ``sale_cents``) to measure rows; ``value`` is in cents.
 
     Calendar keys (see :data:`DERIVED_KEYS`) are derived from ``order_date``
     when asked for and absent.
@@ -96,7 +96,7 @@ def measures(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
     derived = {k: DERIVED_KEYS[k] for k in keys if k in DERIVED_KEYS and k not in rows.columns}
     if derived:
         rows = rows.withColumns({k: make() for k, make in derived.items()})
-    value = F.col("sale_value").cast(MONEY) if "sale_value" in rows.columns else sale_value()
+    value = F.col("sale_cents") if "sale_cents" in rows.columns else sale_cents()
     return rows.select(
         *keys,
         F.lit(1).cast("bigint").alias("n_rows"),
@@ -108,7 +108,7 @@ def measures(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
 
 
 def fold(measure_rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Sums measure rows to the grain of ``keys``. ``value`` stays an exact decimal (NULL if all NULL)."""
+    """Sums measure rows to the grain of ``keys``. ``value`` stays exact cents (NULL if all NULL)."""
     return measure_rows.groupBy(*keys).agg(
         F.sum("n_rows").alias("n_rows"),
         F.sum("units").alias("units"),

@@ -20,7 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesight.functions import MONEY, month_label, month_start
+from salesight.functions import month_label, month_start, to_money
 
 KMEANS_K = 4
 KMEANS_SEED = 7
@@ -33,7 +33,7 @@ SMOOTHING = 0.5
 
 def customer_features(m: DataFrame) -> DataFrame:
     """Per customer (``m``: measures at customer grain): log spending and log line count."""
-    spend = F.greatest(F.coalesce(F.col("value"), F.lit(0).cast(MONEY)).cast("double"), F.lit(0.0))
+    spend = F.greatest(F.coalesce(to_money("value"), F.lit(0.0)), F.lit(0.0))
     return m.select("customer_id", F.log1p(spend).alias("x_spend"), F.log1p(F.col("n_rows").cast("double")).alias("x_rows"))
 
 
@@ -141,7 +141,7 @@ def purchase_features(active: DataFrame, snapshot: DataFrame, last_month) -> Dat
         bought.alias("bought_now"),
         F.log1p(F.col("n_rows").cast("double")).alias("log_rows_now"),
         F.sum(bought).over(history).alias("months_active"),
-        F.log1p(F.greatest(F.coalesce(F.sum(F.col("value").cast("double")).over(history), F.lit(0.0)), F.lit(0.0))).alias("log_spend"),
+        F.log1p(F.greatest(F.coalesce(to_money(F.sum("value").over(history)), F.lit(0.0)), F.lit(0.0))).alias("log_spend"),
         F.months_between("month_start", F.max(F.when(F.col("n_rows") > 0, F.col("month_start"))).over(history)).alias("months_since"),
         F.row_number().over(ordered).cast("double").alias("tenure"),
         F.lead(bought).over(ordered).alias("label"),
@@ -194,9 +194,9 @@ def smoothed_forecast(monthly: DataFrame, last_month, alpha: float = SMOOTHING)
     decay = F.pow(F.lit(1.0 - alpha), age)
     weight = F.when(F.col("month_start") == F.col("first_month"), decay).otherwise(F.lit(alpha) * decay)
     return rows.groupBy("product_id").agg(
-        F.sum(F.col("value").cast("double") * weight).alias("forecast"),
+        F.sum(to_money("value") * weight).alias("forecast"),
         (F.months_between(F.lit(last_month), F.min("month_start")).cast("int") + 1).alias("n_months"),
-        F.sum(F.when(F.col("month_start") == F.lit(last_month), F.col("value").cast("double"))).alias("last_value"),
+        F.sum(F.when(F.col("month_start") == F.lit(last_month), to_money("value"))).alias("last_value"),
     ).select(
         "product_id",
         month_label(F.add_months(F.lit(last_month), 1)).alias("forecast_month"),

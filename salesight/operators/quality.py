@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesight.functions import MONEY, books_close_at, clean_price, month_label, sale_value
+from salesight.functions import books_close_at, clean_price, money_sum, month_label, sale_cents, to_money
 from salesight.operators.oracle_ctes import CURRENT_USERS_CTE, SALE_VALUE_SQL
 from salesight.operators.users import current_users
 from salesight.sources.tables import SALE_COLUMNS, SALE_RECORD_COLUMNS
@@ -183,7 +183,7 @@ def late_sales(sales: DataFrame) -> DataFrame:
     return rows.groupBy(month_label("order_date").alias("month")).agg(
         F.count("*").alias("n_rows"),
         F.count_if("late").alias("n_late"),
-        F.coalesce(F.sum(F.when(F.col("late"), sale_value())), F.lit(0).cast(MONEY)).cast("double").alias("late_value"),
+        to_money(money_sum(F.when(F.col("late"), sale_cents()))).alias("late_value"),
     )
 
 

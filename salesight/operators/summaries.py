@@ -3,8 +3,8 @@
 Each summary takes measure rows (see :mod:`salesight.operators.enrich`) that
 already carry its group keys, so the same code serves a fold of raw sales and
 a persisted table of joined sales. Missing group keys are left out, sums skip
-NULLs and are 0 when everything is NULL, and money stays decimal until it is
-published as DOUBLE.
+NULLs and are 0 when everything is NULL, and money stays in exact integer
+cents until it is published as DOUBLE.
 """
 
 from __future__ import annotations
@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesight.functions import MONEY
+from salesight.functions import money_sum, to_money
 from salesight.operators.oracle_ctes import JOINED_SALES_CTE, USER_WEATHER_CTE
 
 TOP_K = 10
 
 
 def _total(col: str = "value") -> F.Column:
-    return F.coalesce(F.sum(col), F.lit(0).cast(MONEY))
+    return to_money(money_sum(col))
 
 
 def sales_by_cus(m: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def sales_by_cus(m: DataFrame) -> DataFrame:
         .groupBy("name")
         .agg(
             F.sum(F.col("customer_id") * F.col("n_rows")).cast("bigint").alias("customer_id"),
-            _total().cast("double").alias("customer_spending"),
+            _total().alias("customer_spending"),
         )
     )
 
@@ -48,8 +48,8 @@ def avg_quant(m: DataFrame) -> DataFrame:
 
 
 def product_revenue(m: DataFrame) -> DataFrame:
-    """Exact revenue per product, kept decimal for ranking (``sale_value``)."""
-    return m.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(_total().alias("sale_value"))
+    """Exact revenue per product in cents (``cents``), the ranking key of the top products."""
+    return m.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(money_sum("value").alias("cents"))
 
 
 def top_selling(m: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -58,8 +58,8 @@ def top_selling(m: DataFrame, k: int = TOP_K) -> DataFrame:
     Sort plus limit plans as ``TakeOrderedAndProject``: each task keeps its
     own top ``k`` and only those rows are merged, with no global sort.
     """
-    ranked = product_revenue(m).orderBy(F.desc("sale_value"), F.asc("product_id")).limit(k)
-    return ranked.select("product_id", F.col("sale_value").cast("double").alias("sale_value"))
+    ranked = product_revenue(m).orderBy(F.desc("cents"), F.asc("product_id")).limit(k)
+    return ranked.select("product_id", to_money("cents").alias("sale_value"))
 
 
 def monthly_volume(m: DataFrame) -> DataFrame:
@@ -67,20 +67,19 @@ def monthly_volume(m: DataFrame) -> DataFrame:
     return (
         m.where(F.col("month").isNotNull())
         .groupBy(F.col("month").alias("order_date"))
-        .agg(_total().cast("double").alias("sale_value"))
+        .agg(_total().alias("sale_value"))
     )
 
 
 def avg_sale_weather(m: DataFrame) -> DataFrame:
     """Mean sale line value per current weather condition of the buyer.
 
-    The mean is the exact sum divided by the count of valued lines, so it is
-    not cut to the six decimals that ``avg`` on decimals would keep.
+    The mean is the exact sum divided by the count of valued lines.
     """
     return (
         m.where(F.col("weather_main").isNotNull())
         .groupBy("weather_main")
-        .agg(F.try_divide(F.sum("value").cast("double"), F.sum("n_value")).alias("sale_value"))
+        .agg(F.try_divide(to_money(F.sum("value")), F.sum("n_value")).alias("sale_value"))
     )
 
 

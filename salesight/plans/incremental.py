@@ -18,7 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesight.functions import MONEY, month_label
+from salesight.functions import money_sum, month_label
 from salesight.plans.versioned import VersionedTable
 
 FILES_PER_BATCH = 16
@@ -70,10 +70,10 @@ class IncrementalSummary:
 
 
 def monthly_volume_contribution(known_priced: DataFrame) -> DataFrame:
-    """Monthly revenue of a batch of known-customer rows carrying a decimal ``sale_value``."""
+    """Monthly revenue in cents of a batch of known-customer rows carrying ``sale_cents``."""
     rows = known_priced.where(F.col("order_date").isNotNull())
     return rows.groupBy(month_label("order_date").alias("order_date")).agg(
-        F.coalesce(F.sum("sale_value"), F.lit(0).cast(MONEY)).cast("decimal(38,2)").alias("value")
+        money_sum("sale_cents").alias("value")
     )
 
 
@@ -81,7 +81,7 @@ def customer_spending_contribution(known_priced: DataFrame) -> DataFrame:
     """Rows and spending per customer of a batch of known-customer rows."""
     return known_priced.groupBy("customer_id").agg(
         F.count("*").alias("n_rows"),
-        F.coalesce(F.sum("sale_value"), F.lit(0).cast(MONEY)).cast("decimal(38,2)").alias("value"),
+        money_sum("sale_cents").alias("value"),
     )
 
 

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesight.functions import sale_value
+from salesight.functions import sale_cents
 from salesight.operators import enrich, summaries, users, weather
 from salesight.plans.storage import DETAIL_TABLES, SUMMARY_TABLES, TableStore
 from salesight.sources.tables import SALE_COLUMNS
@@ -41,14 +41,14 @@ def detail_relations(spark: SparkSession, inputs: RunInputs, run_dir: str) -> tu
     customers = users.customers(inputs.user_records)
     snapshot = write_weather_snapshot(spark, inputs.weather_replies, f"{run_dir}/user_weather")
     joined_path = f"{run_dir}/joined_sales"
-    enrich.sales_customers(sales, customers).withColumn("sale_value", sale_value()).write.mode("overwrite").parquet(
+    enrich.sales_customers(sales, customers).withColumn("sale_cents", sale_cents()).write.mode("overwrite").parquet(
         joined_path
     )
     joined = spark.read.parquet(joined_path)
     details = {
         "sales": sales,
         "customers": customers,
-        "sales_customers": joined.drop("sale_value"),
+        "sales_customers": joined.drop("sale_cents"),
         "weather": enrich.weather_transaction(joined.select("customer_id", "order_id"), snapshot),
     }
     return details, joined, snapshot

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesight.functions import clean_price, month_label, sale_value
+from salesight.functions import clean_price, money_sum, month_label, sale_value, to_money
 from salesight.operators import analytics, approx, baskets, enrich, models, quality, summaries, users, weather
 from salesight.plans.job import RunInputs, run_job, table_counts
 from salesight.plans.storage import ALL_TABLES, DETAIL_TABLES, SUMMARY_TABLES, TableStore
@@ -134,7 +134,7 @@ def avg_quant(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_revenue(spark: SparkSession, folder: str) -> DataFrame:
     revenue = summaries.product_revenue(_known(spark, folder, ["product_id"]))
-    return revenue.withColumn("sale_value", F.col("sale_value").cast("double"))
+    return revenue.select("product_id", to_money("cents").alias("sale_value"))
 
 
 def top_selling(spark: SparkSession, folder: str) -> DataFrame:
@@ -232,13 +232,13 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 def month_over_month_growth(spark: SparkSession, folder: str) -> DataFrame:
     m = _known(spark, folder, ["month_start"]).where(F.col("month_start").isNotNull())
-    monthly = m.groupBy("month_start").agg(F.coalesce(F.sum("value"), F.lit(0).cast("decimal(18,2)")).alias("value"))
+    monthly = m.groupBy("month_start").agg(money_sum("value").alias("value"))
     return analytics.month_over_month_growth(monthly)
 
 
 def running_customer_spending(spark: SparkSession, folder: str) -> DataFrame:
     m = _known(spark, folder, ["order_day"]).where(F.col("order_day").isNotNull())
-    daily = m.select("customer_id", "order_day", F.coalesce("value", F.lit(0).cast("decimal(18,2)")).alias("value"))
+    daily = m.select("customer_id", "order_day", F.coalesce("value", F.lit(0).cast("bigint")).alias("value"))
     return analytics.running_customer_spending(daily)
 
 
@@ -409,9 +409,9 @@ def weather_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _known_priced(spark: SparkSession, folder: str) -> DataFrame:
-    """Sale rows of known customers with their exact decimal ``sale_value``."""
+    """Sale rows of known customers with their exact value in cents, ``sale_cents``."""
     sales = tables.sale_records(spark, folder)
-    return enrich.with_sale_value(enrich.known_rows(sales, tables.user_records(spark, folder)))
+    return enrich.with_sale_cents(enrich.known_rows(sales, tables.user_records(spark, folder)))
 
 
 def monthly_volume_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -422,7 +422,7 @@ def monthly_volume_upsert(spark: SparkSession, folder: str) -> DataFrame:
         table, ["order_date"], ["value"], incremental.monthly_volume_contribution
     )
     summary.run(priced)
-    return table.read().select("order_date", F.col("value").cast("double").alias("sale_value"))
+    return table.read().select("order_date", to_money("value").alias("sale_value"))
 
 
 def customer_spending_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -434,7 +434,7 @@ def customer_spending_upsert(spark: SparkSession, folder: str) -> DataFrame:
     )
     summary.run(priced)
     return table.read().select(
-        "customer_id", F.col("n_rows").cast("bigint"), F.col("value").cast("double").alias("customer_spending")
+        "customer_id", F.col("n_rows").cast("bigint"), to_money("value").alias("customer_spending")
     )
 
 
@@ -465,7 +465,7 @@ PRICED_TABLE_COLUMNS = [
 
 def backfill_month(spark: SparkSession, folder: str, month: str = BACKFILL_MONTH) -> DataFrame:
     """Recomputes one month of the month-partitioned priced sales table; other months stay as written."""
-    priced = _known_priced(spark, folder).withColumn("sale_value", F.col("sale_value").cast("double"))
+    priced = _known_priced(spark, folder).withColumn("sale_value", to_money("sale_cents"))
     priced = priced.select(*PRICED_TABLE_COLUMNS)
     path = f"{new_run_dir(spark, 'priced_by_month')}/priced_sales"
     partitioned.write_by_month(priced, path)
@@ -497,7 +497,7 @@ def _known_rows_with_weather(spark: SparkSession, folder: str, *fields: str) ->
 
 def approx_median_sale_by_weather(spark: SparkSession, folder: str) -> DataFrame:
     rows = _known_rows_with_weather(spark, folder, "weather_main")
-    valued = rows.select("weather_main", sale_value().cast("double").alias("v")).where(
+    valued = rows.select("weather_main", sale_value().alias("v")).where(
         F.col("weather_main").isNotNull() & F.col("v").isNotNull()
     )
     return approx.approx_median_by(valued, "weather_main")
@@ -532,7 +532,7 @@ def quantity_regression(spark: SparkSession, folder: str) -> DataFrame:
 
 def weather_spend_correlation(spark: SparkSession, folder: str) -> DataFrame:
     rows = _known_rows_with_weather(spark, folder, "main_temp")
-    valued = rows.select(F.col("main_temp").alias("temp"), sale_value().cast("double").alias("v")).where(
+    valued = rows.select(F.col("main_temp").alias("temp"), sale_value().alias("v")).where(
         F.col("temp").isNotNull() & F.col("v").isNotNull()
     )
     return models.correlation(valued, "temp", "v")
@@ -567,7 +567,7 @@ def spend_forecast(spark: SparkSession, folder: str) -> DataFrame:
         F.col("month_start").isNotNull() & F.col("product_id").isNotNull()
     )
     monthly = m.groupBy("product_id", "month_start").agg(
-        F.coalesce(F.sum("value"), F.lit(0).cast("decimal(18,2)")).alias("value")
+        money_sum("value").alias("value")
     )
     last = monthly.agg(F.max("month_start")).scalar()
     return models.smoothed_forecast(monthly, last)

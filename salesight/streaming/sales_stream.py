@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from salesight.functions import MONEY, books_close_at, month_label, sale_value
+from salesight.functions import books_close_at, money_sum, month_label, sale_cents, to_money
 
 SALE_RECORD_SCHEMA = T.StructType(
     [
@@ -118,7 +118,7 @@ class BatchPartials:
 MONTH_PARTIALS = T.StructType(
     [
         T.StructField("month", T.StringType()),
-        T.StructField("value", T.DecimalType(38, 2)),
+        T.StructField("value", T.LongType()),
         T.StructField("n_rows", T.LongType()),
         T.StructField("n_late", T.LongType()),
     ]
@@ -127,7 +127,7 @@ CUSTOMER_PARTIALS = T.StructType(
     [
         T.StructField("customer_id", T.LongType()),
         T.StructField("n_rows", T.LongType()),
-        T.StructField("value", T.DecimalType(38, 2)),
+        T.StructField("value", T.LongType()),
     ]
 )
 
@@ -136,7 +136,7 @@ def monthly_outputs(batch: DataFrame) -> dict[str, DataFrame]:
     """On-time revenue per order month and the late lines of one micro-batch."""
     dated = batch.where(F.col("order_date").isNotNull()).withColumn("on_time", on_time())
     partials = dated.groupBy(month_label("order_date").alias("month")).agg(
-        F.sum(F.when(F.col("on_time"), sale_value())).cast("decimal(38,2)").alias("value"),
+        F.sum(F.when(F.col("on_time"), sale_cents())).alias("value"),
         F.count_if("on_time").alias("n_rows"),
         F.count_if(~F.col("on_time")).alias("n_late"),
     )
@@ -148,14 +148,14 @@ def customer_outputs(batch: DataFrame) -> dict[str, DataFrame]:
     """Lines and spending per customer id of one micro-batch, known to the directory or not."""
     rows = batch.where(F.col("customer_id").isNotNull())
     partials = rows.groupBy("customer_id").agg(
-        F.count("*").alias("n_rows"), F.sum(sale_value()).cast("decimal(38,2)").alias("value")
+        F.count("*").alias("n_rows"), F.sum(sale_cents()).alias("value")
     )
     return {"customers": partials}
 
 
 def fold_monthly(partials: DataFrame) -> DataFrame:
     return partials.groupBy("month").agg(
-        F.coalesce(F.sum("value"), F.lit(0).cast(MONEY)).cast("double").alias("sale_value"),
+        to_money(money_sum("value")).alias("sale_value"),
         F.sum("n_rows").cast("bigint").alias("n_rows"),
         F.sum("n_late").cast("bigint").alias("n_late"),
     )
@@ -164,5 +164,5 @@ def fold_monthly(partials: DataFrame) -> DataFrame:
 def fold_customers(partials: DataFrame) -> DataFrame:
     return partials.groupBy("customer_id").agg(
         F.sum("n_rows").cast("bigint").alias("n_rows"),
-        F.coalesce(F.sum("value"), F.lit(0).cast(MONEY)).cast("double").alias("customer_spending"),
+        to_money(money_sum("value")).alias("customer_spending"),
     )

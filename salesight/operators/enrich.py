@@ -8,14 +8,13 @@ Two shapes of input feed the summaries:
   ``n_qty``, ``value``, ``n_value``) at some grain. A priced row converts to a
   measure row by a projection; many rows fold into one by summing.
 
-The standalone summaries aggregate the raw sales to ``(customer_id, keys)``
-grain *before* they meet the directory. The fold is a hash aggregate with a
-map-side phase, so a customer holding a large share of the rows is combined
-inside each task, and only compact partials cross the shuffle into the join.
-Row-level joins of raw sales broadcast the directory side only after a count
-proves it small (:func:`size_checked`); beyond that bound, and for the joins
-of folded rows, Spark's planner and adaptive execution choose the strategy
-from measured sizes and split skewed partitions.
+The directory side of a join is broadcast only after a count proves it small
+(:data:`BROADCAST_MAX_ROWS`); then raw sales meet it inside each scan task and
+no raw row is shuffled for the join. Beyond that bound the summaries fold the
+raw sales to ``(customer_id, keys)`` grain *before* they meet the directory:
+the fold is a hash aggregate with a map-side phase, so a customer holding a
+large share of the rows is combined inside each task and only compact
+partials cross the shuffle; adaptive execution splits skewed join partitions.
 """
 
 from __future__ import annotations
@@ -47,9 +46,10 @@ DERIVED_KEYS = {
 USER_FIELDS = ["name", "username", "email", "lat", "lon"]
 
 
-def size_checked(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def size_checked(side: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``side`` marked for broadcast only when a count shows at most ``max_rows`` rows."""
-    return F.broadcast(side) if side.count() <= max_rows else side
+    limit = BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    return F.broadcast(side) if side.count() <= limit else side
 
 
 def current_ids(user_records: DataFrame) -> DataFrame:
@@ -125,20 +125,43 @@ def customer_measures(sales: DataFrame, keys: list[str] | None = None) -> DataFr
     return fold(measures(rows, ["customer_id", *keys]), ["customer_id", *keys])
 
 
-def known_measures(sales: DataFrame, user_records: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Measures of known customers at ``(customer_id, *keys)`` grain, with the customer's fields.
-
-    The fold happens before the join, so the join sees one row per customer
-    and key instead of one per sale line.
+def known_measures(
+    sales: DataFrame,
+    user_records: DataFrame,
+    keys: list[str] | None = None,
+    *,
+    fields: bool = False,
+    folded: bool = False,
+) -> DataFrame:
+    """Measure rows of sales of current directory customers, keyed by ``customer_id`` and ``keys``.
+
+    With ``fields`` the customer's name, username, e-mail and coordinates come
+    along. The plan depends on the directory's size, proven by a count:
+
+    * small enough to broadcast: the directory is broadcast and joined to the
+      raw sales inside each scan task, so no raw row is shuffled; summaries
+      then aggregate the rows with a map-side phase;
+    * otherwise: the sales are folded to ``(customer_id, *keys)`` grain first
+      and only those partials meet the directory in a shuffle join.
+
+    Either way the rows are additive measures. With ``folded`` the result is
+    always at ``(customer_id, *keys)`` grain, for callers that need one row
+    per customer and key.
     """
-    folded = customer_measures(sales, keys)
-    return folded.join(customers_relation(user_records), "customer_id", "inner")
+    keys = keys or []
+    side = customers_relation(user_records) if fields else current_ids(user_records)
+    how = "inner" if fields else "left_semi"
+    carried = USER_FIELDS if fields else []
+    if side.count() <= BROADCAST_MAX_ROWS:
+        rows = sales.join(F.broadcast(side), "customer_id", how)
+        m = measures(rows, ["customer_id", *keys, *carried])
+        return fold(m, ["customer_id", *keys, *carried]) if folded else m
+    return customer_measures(sales, keys).join(side, "customer_id", how)
 
 
 def known_measures_ids(sales: DataFrame, user_records: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Like :func:`known_measures` when only membership in the directory matters (semi join)."""
-    folded = customer_measures(sales, keys)
-    return folded.join(current_ids(user_records), "customer_id", "left_semi")
+    """Measures of current customers' sales at ``(customer_id, *keys)`` grain, without customer fields."""
+    return known_measures(sales, user_records, keys, folded=True)
 
 
 def known_rows(sales: DataFrame, user_records: DataFrame) -> DataFrame:

@@ -116,12 +116,18 @@ def weather_transaction(spark: SparkSession, folder: str) -> DataFrame:
 # -- the five summaries and the product list -------------------------------------
 
 
-def _known(spark: SparkSession, folder: str, keys: list[str] | None = None, *, with_fields: bool = False) -> DataFrame:
+def _known(
+    spark: SparkSession,
+    folder: str,
+    keys: list[str] | None = None,
+    *,
+    with_fields: bool = False,
+    folded: bool = False,
+) -> DataFrame:
+    """Measures of sales of current customers (see :func:`salesight.operators.enrich.known_measures`)."""
     sales = tables.sale_records(spark, folder)
     records = tables.user_records(spark, folder)
-    if with_fields:
-        return enrich.known_measures(sales, records, keys)
-    return enrich.known_measures_ids(sales, records, keys)
+    return enrich.known_measures(sales, records, keys, fields=with_fields, folded=folded)
 
 
 def sales_by_cus(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,8 +153,7 @@ def monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 def avg_sale_weather(spark: SparkSession, folder: str) -> DataFrame:
     m = _known(spark, folder)
-    snapshot = weather.user_weather(tables.weather_replies(spark, folder))
-    return summaries.avg_sale_weather(m.join(snapshot.select("customer_id", "weather_main"), "customer_id"))
+    return summaries.avg_sale_weather(m.join(_snapshot(spark, folder, "weather_main"), "customer_id"))
 
 
 def products(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,7 +185,9 @@ def dashboard_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _snapshot(spark: SparkSession, folder: str, *fields: str) -> DataFrame:
-    return weather.user_weather(tables.weather_replies(spark, folder)).select("customer_id", *fields)
+    """Fields of the per-customer weather snapshot, marked for broadcast when proven small."""
+    snapshot = weather.user_weather(tables.weather_replies(spark, folder)).select("customer_id", *fields)
+    return enrich.size_checked(snapshot)
 
 
 def spending_by_customer_id(spark: SparkSession, folder: str) -> DataFrame:
@@ -226,7 +233,7 @@ def avg_order_value(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    active = _known(spark, folder, ["month_start"]).where(F.col("month_start").isNotNull())
+    active = _known(spark, folder, ["month_start"], folded=True).where(F.col("month_start").isNotNull())
     return analytics.cohort_retention(active.select("customer_id", "month_start"))
 
 
@@ -237,7 +244,7 @@ def month_over_month_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def running_customer_spending(spark: SparkSession, folder: str) -> DataFrame:
-    m = _known(spark, folder, ["order_day"]).where(F.col("order_day").isNotNull())
+    m = _known(spark, folder, ["order_day"], folded=True).where(F.col("order_day").isNotNull())
     daily = m.select("customer_id", "order_day", F.coalesce("value", F.lit(0).cast("bigint")).alias("value"))
     return analytics.running_customer_spending(daily)
 
@@ -519,7 +526,7 @@ def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     """Four customer segments by log spending and log activity."""
-    return models.customer_kmeans(models.customer_features(_known(spark, folder)))
+    return models.customer_kmeans(models.customer_features(_known(spark, folder, folded=True)))
 
 
 def quantity_regression(spark: SparkSession, folder: str) -> DataFrame:
@@ -544,7 +551,7 @@ def repeat_purchase_model(spark: SparkSession, folder: str) -> DataFrame:
     A logistic regression is trained on every earlier (customer, month) whose
     following month is known, from purchase history and the current weather.
     """
-    active = _known(spark, folder, ["month_start"]).where(F.col("month_start").isNotNull())
+    active = _known(spark, folder, ["month_start"], folded=True).where(F.col("month_start").isNotNull())
     active = active.select("customer_id", "month_start", "value", "n_rows")
     last = active.agg(F.max("month_start")).scalar()
     snapshot = _snapshot(spark, folder, "main_temp")

@@ -87,16 +87,17 @@ def parse_weather_replies(replies: DataFrame) -> DataFrame:
     """Decodes every reply into flat weather fields with an ``ok`` flag.
 
     Failed replies are kept with their status (the quarantine output is the
-    ``ok = false`` rows); their weather fields are NULL.
+    ``ok = false`` rows); their weather fields are NULL. Each body is parsed
+    once into a struct column that the fields are read from; referencing the
+    parse inside every conditional field would parse the body once per field.
     """
-    ok = _reply_ok()
-    parsed = F.from_json("body", REPLY_SCHEMA)
-    first = first_element(parsed.getField("weather"))
+    parsed = replies.withColumns({"ok": _reply_ok(), "r": F.from_json("body", REPLY_SCHEMA)})
+    first = first_element(F.col("r.weather"))
 
     def keep(col: F.Column) -> F.Column:
         return F.when(F.col("ok"), col)
 
-    return replies.withColumn("ok", ok).select(
+    return parsed.select(
         "request_id",
         "customer_id",
         "requested_at",
@@ -104,9 +105,9 @@ def parse_weather_replies(replies: DataFrame) -> DataFrame:
         "ok",
         keep(first.getField("main")).alias("weather_main"),
         keep(first.getField("description")).alias("weather_description"),
-        keep(parsed.getField("main").getField("temp")).alias("main_temp"),
-        keep(parsed.getField("main").getField("humidity")).alias("main_humidity"),
-        keep(parsed.getField("wind").getField("speed")).alias("wind_speed"),
+        keep(F.col("r.main.temp")).alias("main_temp"),
+        keep(F.col("r.main.humidity")).alias("main_humidity"),
+        keep(F.col("r.wind.speed")).alias("wind_speed"),
     )
 
 

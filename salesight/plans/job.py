@@ -11,6 +11,7 @@ must see the same weather.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,10 @@ from salesight.plans.storage import DETAIL_TABLES, SUMMARY_TABLES, TableStore
 from salesight.sources.tables import SALE_COLUMNS
 
 
+# Table writes of one run submitted to Spark at the same time.
+CONCURRENT_WRITES = 4
+
+
 @dataclass
 class RunInputs:
     sale_records: DataFrame
@@ -78,15 +83,22 @@ def run_job(
     details: bool = True,
     summary: bool = True,
 ) -> None:
-    """Creates the detail tables if absent, appends the four details and replaces the six others."""
+    """Creates the detail tables if absent, appends the four details and replaces the six others.
+
+    The ten writes are independent Spark jobs over already written inputs, so
+    they are submitted together from a small thread pool and the scheduler
+    runs their tasks side by side; the first failure is raised.
+    """
     detail, joined, snapshot = detail_relations(spark, inputs, run_dir)
+    writes = []
     if details:
         store.create_detail_tables()
-        for name in DETAIL_TABLES:
-            store.append(name, detail[name])
+        writes += [(store.append, name, detail[name]) for name in DETAIL_TABLES]
     if summary:
-        for name, df in summary_relations(detail["sales"], joined, snapshot).items():
-            store.replace(name, df)
+        writes += [(store.replace, name, df) for name, df in summary_relations(detail["sales"], joined, snapshot).items()]
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        for pending in [pool.submit(write, name, df) for write, name, df in writes]:
+            pending.result()
 
 
 def table_counts(store: TableStore, names: list[str]) -> DataFrame:

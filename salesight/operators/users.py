@@ -59,22 +59,44 @@ def flatten_user_records(user_records: DataFrame) -> DataFrame:
     return user_records.select(*flatten_columns(user_records.schema))
 
 
-def customer_history(user_records: DataFrame) -> DataFrame:
-    """Slowly changing history of each directory entry with validity intervals.
+# Fields whose change makes a new version of a directory entry.
+HISTORY_STATE = ["name", "username", "email", "address", "company"]
+
 
-    Exact copies are dropped, then a row that repeats the previous version's
-    name, username, email, address and company is not a new version. The window
-    is per customer id; one id holds only its own fetches, so groups stay small.
+def history_versions(entries: DataFrame) -> DataFrame:
+    """The versions among directory entries: exact copies and unchanged states dropped.
+
+    A row is a version when its tracked fields differ from the previous kept
+    row of the same id (by ``fetched_at``). The window is per id; one id holds
+    only its own fetches, so groups stay small.
     """
-    tracked = ["name", "username", "email", "address", "company"]
-    rows = user_records.dropDuplicates()
+    rows = entries.select("id", *HISTORY_STATE, "fetched_at").dropDuplicates()
     by_time = Window.partitionBy("id").orderBy("fetched_at")
-    state = F.struct(*tracked)
-    versions = rows.withColumn("prev_state", F.lag(state).over(by_time)).where(
+    state = F.struct(*HISTORY_STATE)
+    prev = F.lag(state).over(by_time)
+    return rows.withColumn("prev_state", prev).where(
         F.col("prev_state").isNull() | ~F.col("prev_state").eqNullSafe(state)
+    ).drop("prev_state")
+
+
+def merge_history(stored: DataFrame, new_entries: DataFrame) -> DataFrame:
+    """Stored versions updated with newer fetches; only ids with new entries are recomputed.
+
+    ``stored`` holds versions in the shape of :func:`history_versions`. New
+    entries are expected to be fetched after the stored versions of their id.
+    """
+    touched = new_entries.select("id").distinct()
+    kept = stored.join(touched, "id", "left_anti")
+    redone = history_versions(
+        stored.join(touched, "id", "left_semi").unionByName(new_entries.select("id", *HISTORY_STATE, "fetched_at"))
     )
-    history = versions.withColumn("valid_to", F.lead("fetched_at").over(by_time))
-    history = with_coordinates(history)
+    return kept.unionByName(redone)
+
+
+def history_view(versions: DataFrame) -> DataFrame:
+    """Versions with validity intervals and numeric coordinates."""
+    by_time = Window.partitionBy("id").orderBy("fetched_at")
+    history = with_coordinates(versions.withColumn("valid_to", F.lead("fetched_at").over(by_time)))
     return history.select(
         F.col("id").alias("customer_id"),
         "name",
@@ -87,6 +109,11 @@ def customer_history(user_records: DataFrame) -> DataFrame:
     )
 
 
+def customer_history(user_records: DataFrame) -> DataFrame:
+    """Slowly changing history of each directory entry with validity intervals."""
+    return history_view(history_versions(user_records))
+
+
 def user_record_quality(user_records: DataFrame) -> DataFrame:
     """One row per (entry, problem) for unusable addresses, coordinates, e-mails or untrimmed text."""
     addr, geo = F.col("address"), F.col("address.geo")

@@ -41,7 +41,22 @@ def flatten_user_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_history(spark: SparkSession, folder: str) -> DataFrame:
-    return users.customer_history(tables.user_records(spark, folder))
+    """Directory history kept in a stored table and merged as fetches arrive.
+
+    The entries fetched in the first half of the fetch period form the stored
+    history; the later ones are then merged into it. The result read back is
+    the history of every entry.
+    """
+    records = tables.user_records(spark, folder)
+    first, last = records.agg(F.min("fetched_at").cast("double"), F.max("fetched_at").cast("double")).first()
+    if first is None:
+        return users.customer_history(records)
+    cutoff = F.lit((first + last) / 2).cast("timestamp")
+    table = VersionedTable(spark, f"{new_run_dir(spark, 'customer_history')}/history")
+    table.write(users.history_versions(records.where(F.col("fetched_at") < cutoff)))
+    later = records.where(F.col("fetched_at") >= cutoff)
+    table.write(users.merge_history(table.read(), later))
+    return users.history_view(table.read())
 
 
 def user_record_quality(spark: SparkSession, folder: str) -> DataFrame:

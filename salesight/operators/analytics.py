@@ -215,6 +215,35 @@ def customer_geo_cells(user_records: DataFrame, spend: DataFrame) -> DataFrame:
     )
 
 
+def product_weather_lift(m: DataFrame) -> DataFrame:
+    """How much more (or less) of its revenue a product makes under each current condition.
+
+    ``m``: measures of known customers' sales with ``product_id`` and
+    ``weather_main``, restricted to buyers with a condition. lift = (product's
+    revenue under the condition / all revenue under the condition) divided by
+    (product's revenue / all revenue). Shares come from exact cent totals;
+    NULL where a denominator is 0. Totals per condition and per product are
+    aggregates joined back and the overall total is a scalar subquery, so no
+    window runs over all rows.
+    """
+    rows = m.where(F.col("product_id").isNotNull() & F.col("weather_main").isNotNull())
+    cell = rows.groupBy("weather_main", "product_id").agg(money_sum("value").alias("cents"))
+    per_condition = cell.groupBy("weather_main").agg(F.sum("cents").alias("condition_cents"))
+    per_product = cell.groupBy("product_id").agg(F.sum("cents").alias("product_cents"))
+    all_cents = cell.agg(F.sum("cents")).scalar()
+    joined = cell.join(per_condition, "weather_main").join(per_product, "product_id")
+    share_here = F.try_divide(F.col("cents").cast("double"), F.col("condition_cents").cast("double"))
+    share_all = F.try_divide(F.col("product_cents").cast("double"), all_cents.cast("double"))
+    return joined.select(
+        "weather_main",
+        "product_id",
+        to_money("cents").alias("sale_value"),
+        share_here.alias("share_in_condition"),
+        share_all.alias("share_overall"),
+        F.try_divide(share_here, share_all).alias("lift"),
+    )
+
+
 def order_grain(sales: DataFrame) -> DataFrame:
     """Sales folded to (customer_id, order_id): value and the latest order date of the pair."""
     rows = sales.where(F.col("customer_id").isNotNull())
@@ -366,3 +395,19 @@ SELECT weather_main, CAST(rk AS INTEGER) AS rank, product_id, CAST(rev AS DOUBLE
   SELECT *, row_number() OVER (PARTITION BY weather_main ORDER BY rev DESC, product_id) AS rk FROM r)
 WHERE rk <= 5
 """
+
+PRODUCT_WEATHER_LIFT_SQL = f"""
+WITH {JOINED_SALES_CTE}, {USER_WEATHER_CTE},
+c AS (SELECT weather_main, product_id, COALESCE(SUM(sv), 0) AS cents FROM j JOIN uw USING (customer_id)
+      WHERE product_id IS NOT NULL AND weather_main IS NOT NULL GROUP BY 1, 2),
+pc AS (SELECT weather_main, SUM(cents) AS condition_cents FROM c GROUP BY 1),
+pp AS (SELECT product_id, SUM(cents) AS product_cents FROM c GROUP BY 1),
+t AS (SELECT SUM(cents) AS all_cents FROM c)
+SELECT c.weather_main, c.product_id, CAST(c.cents AS DOUBLE) AS sale_value,
+       CASE WHEN condition_cents <> 0 THEN CAST(c.cents AS DOUBLE) / CAST(condition_cents AS DOUBLE) END AS share_in_condition,
+       CASE WHEN all_cents <> 0 THEN CAST(product_cents AS DOUBLE) / CAST(all_cents AS DOUBLE) END AS share_overall,
+       CASE WHEN condition_cents <> 0 AND all_cents <> 0 AND product_cents <> 0
+            THEN (CAST(c.cents AS DOUBLE) / CAST(condition_cents AS DOUBLE))
+                 / (CAST(product_cents AS DOUBLE) / CAST(all_cents AS DOUBLE)) END AS lift
+FROM c JOIN pc USING (weather_main) JOIN pp USING (product_id), t
+"""

@@ -187,6 +187,25 @@ def late_sales(sales: DataFrame) -> DataFrame:
     )
 
 
+def late_sales_by_file(sales: DataFrame) -> DataFrame:
+    """Per landed file: lines, late lines, how late the latest one arrived and the late value.
+
+    Lines without an order date cannot be late. ``max_days_late`` is the
+    largest whole number of days between a late line's books closing and its
+    arrival (NULL when the file has no late line).
+    """
+    rows = sales.withColumn("late", F.coalesce(is_late(), F.lit(False)))
+    days_late = F.floor(
+        (F.unix_seconds(F.col("received_at")) - F.unix_seconds(books_close_at("order_date"))) / 86400
+    ).cast("bigint")
+    return rows.groupBy("source_file").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if("late").alias("n_late"),
+        F.max(F.when(F.col("late"), days_late)).alias("max_days_late"),
+        to_money(money_sum(F.when(F.col("late"), sale_cents()))).alias("late_value"),
+    )
+
+
 # Reference SQL (DuckDB) for the checks above.
 
 DUPLICATE_ORDERS_SQL = """
@@ -262,3 +281,15 @@ SELECT strftime(order_date, '%Y-%m') AS month, COUNT(*) AS n_rows, COUNT(*) FILT
        CAST(COALESCE(SUM(sv) FILTER (WHERE late), 0) AS DOUBLE) AS late_value
 FROM s GROUP BY 1
 """
+
+LATE_SALES_BY_FILE_SQL = f"""
+WITH s AS (
+  SELECT *, {SALE_VALUE_SQL} AS sv,
+         ((date_trunc('month', order_date) + INTERVAL 1 MONTH + INTERVAL 7 DAY)::TIMESTAMP AT TIME ZONE 'UTC') AS closes
+  FROM sale_records),
+t AS (SELECT *, COALESCE(received_at >= closes, false) AS late FROM s)
+SELECT source_file, COUNT(*) AS n_rows, COUNT(*) FILTER (WHERE late) AS n_late,
+       MAX(CAST(floor((epoch(received_at) - epoch(closes)) / 86400) AS BIGINT)) FILTER (WHERE late) AS max_days_late,
+       CAST(COALESCE(SUM(sv) FILTER (WHERE late), 0) AS DOUBLE) AS late_value
+FROM t GROUP BY source_file
+"""

@@ -593,3 +593,17 @@ def spend_forecast(spark: SparkSession, folder: str) -> DataFrame:
     )
     last = monthly.agg(F.max("month_start")).scalar()
     return models.smoothed_forecast(monthly, last)
+
+
+# -- further jobs ------------------------------------------------------------------------
+
+
+def late_sales_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file: how many lines arrived after their month's books closed, and how late."""
+    return quality.late_sales_by_file(tables.sale_records(spark, folder))
+
+
+def product_weather_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue share of each product under each current weather condition relative to its overall share."""
+    m = _known(spark, folder, ["product_id"]).join(_snapshot(spark, folder, "weather_main"), "customer_id")
+    return analytics.product_weather_lift(m)

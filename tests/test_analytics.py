@@ -25,6 +25,7 @@ CASES = [
     (queries.weather_revenue_pivot, a.WEATHER_REVENUE_PIVOT_SQL),
     (queries.revenue_by_temperature_band, a.REVENUE_BY_TEMPERATURE_BAND_SQL),
     (queries.customer_geo_cells, a.CUSTOMER_GEO_CELLS_SQL),
+    (queries.product_weather_lift, a.PRODUCT_WEATHER_LIFT_SQL),
 ]
 
 

@@ -33,6 +33,7 @@ CASES = [
     (queries.sales_column_profile, quality.SALES_COLUMN_PROFILE_SQL),
     (queries.price_outliers, quality.PRICE_OUTLIERS_SQL),
     (queries.late_sales, quality.LATE_SALES_SQL),
+    (queries.late_sales_by_file, quality.LATE_SALES_BY_FILE_SQL),
 ]
 
 

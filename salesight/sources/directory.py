@@ -8,12 +8,15 @@ they are declared as text (Spark keeps a number's text) and read as decimals.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesight.functions import decimal_text
 from salesight.operators.users import current_users, with_coordinates
+from salesight.sources import http
 
 # One directory entry as served; only the fields the job keeps are declared.
 USER_SCHEMA = T.StructType(
@@ -72,6 +75,64 @@ def directory_users(pages: DataFrame) -> DataFrame:
     )
 
 
+def fetch_pages(
+    requests: DataFrame,
+    transport_factory: Callable[[], http.Transport],
+    *,
+    partitions: int | None = None,
+    max_attempts: int = 3,
+    backoff_seconds: float = 1.0,
+) -> DataFrame:
+    """Fetches directory pages (``requests``: page, url) on the executors.
+
+    The result has the shape of the stored page table (fetch_id, fetched_at,
+    page, status, body), so :func:`directory_users` reads either.
+    """
+    replies = http.fetch(
+        requests,
+        ["page", "url"],
+        transport_factory,
+        partitions=partitions,
+        max_attempts=max_attempts,
+        backoff_seconds=backoff_seconds,
+    )
+    return replies.select(
+        F.monotonically_increasing_id().alias("fetch_id"),
+        F.col("requested_at").alias("fetched_at"),
+        "page",
+        "status",
+        "body",
+    )
+
+
+def read_saved_pages(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Users from saved directory responses (one JSON array per file), one row per user id.
+
+    Each file's modification time stands for the time it was fetched; the
+    latest file wins for an id.
+    """
+    users = (
+        spark.read.schema(USER_SCHEMA)
+        .option("multiLine", True)
+        .json(paths)
+        .select("*", F.col("_metadata.file_modification_time").alias("fetched_at"), F.col("_metadata.file_path").alias("file"))
+        .where(F.col("id").isNotNull())
+    )
+    entry = F.struct(
+        "name",
+        "username",
+        "email",
+        decimal_text(F.col("address.geo.lat")).alias("lat"),
+        decimal_text(F.col("address.geo.lng")).alias("lon"),
+        "fetched_at",
+    )
+    latest = users.groupBy("id").agg(F.max_by(entry, F.struct("fetched_at", "file")).alias("u"))
+    return latest.select(
+        F.col("id").alias("customer_id"),
+        *[F.col(f"u.{c}").alias(c) for c in ["name", "username", "email", "lat", "lon", "fetched_at"]],
+    )
+
+
 def stored_customers(user_records: DataFrame) -> DataFrame:
     """The customers relation with the time each entry was fetched, as stored before a merge."""
     users = with_coordinates(current_users(user_records))

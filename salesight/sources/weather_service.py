@@ -4,28 +4,32 @@ Requests are built per *distinct* customer location, so customers who share
 coordinates cost one call. The calls run on executors through
 ``mapInPandas``; the number of partitions bounds how many run at once. The
 credential is added to the URL only inside the worker: it never appears in a
-column, a plan or an error message. Replies are meant to be written once per
-run (a snapshot) because Spark would repeat the calls for every action on a
-lazy DataFrame.
+column, a plan or an error message (see :mod:`salesight.sources.http`).
+Replies are meant to be written once per run (a snapshot) because Spark would
+repeat the calls for every action on a lazy DataFrame.
 """
 
 from __future__ import annotations
 
-import time
-import urllib.error
-import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_BASE_URL = "https://weather.example/data/2.5/weather"
-RETRY_STATUSES = (429, 500, 502, 503, 504)
-REJECTED_CREDENTIAL = 401
+from salesight.sources import http
+from salesight.sources.http import CredentialRejected, Transport, http_transport
+
+__all__ = [
+    "CredentialRejected",
+    "Transport",
+    "http_transport",
+    "weather_requests",
+    "fetch_weather",
+    "replies_per_customer",
+]
 
-Transport = Callable[[str], tuple]
+DEFAULT_BASE_URL = "https://weather.example/data/2.5/weather"
 
 REPLY_SCHEMA = T.StructType(
     [
@@ -61,43 +65,6 @@ def weather_requests(customers: DataFrame, base_url: str = DEFAULT_BASE_URL) ->
     return per_place.select("lat", "lon", url.alias("url"), "n_customers")
 
 
-def http_transport(timeout_seconds: float = 10.0) -> Transport:
-    """A transport for real HTTP: GET the URL, return (status, body text)."""
-
-    def get(url: str) -> tuple:
-        try:
-            with urllib.request.urlopen(url, timeout=timeout_seconds) as reply:
-                return reply.status, reply.read().decode("utf-8", errors="replace")
-        except urllib.error.HTTPError as err:
-            return err.code, err.read().decode("utf-8", errors="replace")
-
-    return get
-
-
-class CredentialRejected(RuntimeError):
-    """The weather service refused the credential; the message never contains it."""
-
-
-def _call(transport: Transport, url: str, key: str | None, max_attempts: int, backoff: float) -> tuple:
-    full = f"{url}&appid={key}" if key else url
-    status, body, error = None, None, None
-    attempt = 0
-    while attempt < max_attempts:
-        attempt += 1
-        try:
-            status, body = transport(full)
-            error = None
-        except Exception as exc:
-            status, body, error = None, None, type(exc).__name__
-        if status == REJECTED_CREDENTIAL:
-            raise CredentialRejected(f"weather service rejected the credential for {url}")
-        if status is not None and status not in RETRY_STATUSES:
-            break
-        if attempt < max_attempts and backoff > 0:
-            time.sleep(backoff * attempt)
-    return status, body, attempt, error
-
-
 def fetch_weather(
     requests: DataFrame,
     transport_factory: Callable[[], Transport],
@@ -109,29 +76,20 @@ def fetch_weather(
 ) -> DataFrame:
     """Calls the service once per request row on the executors and keeps the raw replies.
 
-    ``transport_factory`` and ``credential`` run inside each task, so neither
-    the connection nor the key is shipped from the driver. Statuses 429 and
-    5xx are retried with a growing pause; a rejected credential fails the job.
+    See :mod:`salesight.sources.http` for where the transport and the
+    credential live and how failures are retried.
     """
-
-    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        transport = transport_factory()
-        key = credential() if credential else None
-        for pdf in batches:
-            rows = []
-            for lat, lon, url in zip(pdf["lat"], pdf["lon"], pdf["url"]):
-                requested_at = pd.Timestamp.now(tz="UTC")
-                status, body, attempts, error = _call(transport, url, key, max_attempts, backoff_seconds)
-                rows.append((lat, lon, url, requested_at, status, body, attempts, error))
-            out = pd.DataFrame(rows, columns=[f.name for f in REPLY_SCHEMA.fields])
-            out["status"] = out["status"].astype("Int64")
-            out["attempts"] = out["attempts"].astype("int64")
-            yield out
-
-    source = requests.select("lat", "lon", "url")
-    if partitions:
-        source = source.repartition(partitions)
-    return source.mapInPandas(fetch, REPLY_SCHEMA)
+    replies = http.fetch(
+        requests,
+        ["lat", "lon", "url"],
+        transport_factory,
+        credential,
+        key_param="appid",
+        partitions=partitions,
+        max_attempts=max_attempts,
+        backoff_seconds=backoff_seconds,
+    )
+    return replies.select(*[f.name for f in REPLY_SCHEMA.fields])
 
 
 def replies_per_customer(customers: DataFrame, replies: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesight.functions import books_close_at, clean_price, money_sum, month_label, sale_cents, to_money
+from salesight.operators.enrich import size_checked
 from salesight.operators.oracle_ctes import CURRENT_USERS_CTE, SALE_VALUE_SQL
 from salesight.operators.users import current_users
 from salesight.sources.tables import SALE_COLUMNS, SALE_RECORD_COLUMNS
@@ -88,7 +89,7 @@ def dedupe_sale_rows(sales: DataFrame) -> DataFrame:
 def orphan_sales(sales: DataFrame, user_records: DataFrame) -> DataFrame:
     """Sale rows whose customer is NULL or absent from the directory, with the reason."""
     ids = user_records.select(F.col("id").alias("customer_id")).where(F.col("customer_id").isNotNull()).distinct()
-    orphans = sales.join(ids, "customer_id", "left_anti")
+    orphans = sales.join(size_checked(ids), "customer_id", "left_anti")
     reason = F.when(F.col("customer_id").isNull(), "null_customer").otherwise("unknown_customer")
     return orphans.select(*SALE_RECORD_COLUMNS, reason.alias("reason"))
 
@@ -159,7 +160,7 @@ def price_outliers(sales: DataFrame, min_rows: int = OUTLIER_MIN_ROWS, sigmas: f
         .withColumn("spread", (F.col("n").cast(EXACT) * F.col("s2") - F.col("s1") * F.col("s1")).cast(EXACT))
         .where((F.col("n") >= min_rows) & (F.col("spread") > 0))
     )
-    joined = priced.join(stats, "product_id")
+    joined = priced.join(size_checked(stats), "product_id")
     deviation = (F.col("n").cast(EXACT) * F.col("p") - F.col("s1")).cast(EXACT)
     limit = F.lit(sigmas * sigmas).cast("decimal(20,6)")
     return joined.where(deviation * deviation > limit * F.col("spread")).select(

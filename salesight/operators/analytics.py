@@ -398,12 +398,12 @@ WHERE rk <= 5
 
 PRODUCT_WEATHER_LIFT_SQL = f"""
 WITH {JOINED_SALES_CTE}, {USER_WEATHER_CTE},
-c AS (SELECT weather_main, product_id, COALESCE(SUM(sv), 0) AS cents FROM j JOIN uw USING (customer_id)
+c AS (SELECT weather_main, product_id, CAST(COALESCE(SUM(sv), 0) * 100 AS BIGINT) AS cents FROM j JOIN uw USING (customer_id)
       WHERE product_id IS NOT NULL AND weather_main IS NOT NULL GROUP BY 1, 2),
 pc AS (SELECT weather_main, SUM(cents) AS condition_cents FROM c GROUP BY 1),
 pp AS (SELECT product_id, SUM(cents) AS product_cents FROM c GROUP BY 1),
 t AS (SELECT SUM(cents) AS all_cents FROM c)
-SELECT c.weather_main, c.product_id, CAST(c.cents AS DOUBLE) AS sale_value,
+SELECT c.weather_main, c.product_id, CAST(c.cents AS DOUBLE) / 100 AS sale_value,
        CASE WHEN condition_cents <> 0 THEN CAST(c.cents AS DOUBLE) / CAST(condition_cents AS DOUBLE) END AS share_in_condition,
        CASE WHEN all_cents <> 0 THEN CAST(product_cents AS DOUBLE) / CAST(all_cents AS DOUBLE) END AS share_overall,
        CASE WHEN condition_cents <> 0 AND all_cents <> 0 AND product_cents <> 0

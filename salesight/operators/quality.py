@@ -140,8 +140,9 @@ def price_outliers(sales: DataFrame, min_rows: int = OUTLIER_MIN_ROWS, sigmas: f
     The test ``|p - mean| > sigmas * sd`` is decided exactly: prices are
     compared in whole ten-thousandths as DECIMAL(38,0) through the equivalent
     ``(n*p - S1)^2 > sigmas^2 * (n*S2 - S1^2)``, so a line sitting exactly on
-    the threshold never flips on floating-point noise. Mean and z are reported
-    as DOUBLE.
+    the threshold never flips on floating-point noise. The reported mean and
+    deviation come from the same exact sums (one rounding each), not from a
+    running floating-point average.
     """
     priced = sales.select("source_file", "line_no", "product_id", clean_price("price").alias("price")).where(
         F.col("product_id").isNotNull() & F.col("price").isNotNull()
@@ -154,11 +155,15 @@ def price_outliers(sales: DataFrame, min_rows: int = OUTLIER_MIN_ROWS, sigmas: f
             F.count("*").alias("n"),
             F.sum("p").cast(EXACT).alias("s1"),
             F.sum(F.col("p") * F.col("p")).cast(EXACT).alias("s2"),
-            F.avg("price").alias("mean_price"),
-            F.stddev_pop("price").alias("sd"),
         )
         .withColumn("spread", (F.col("n").cast(EXACT) * F.col("s2") - F.col("s1") * F.col("s1")).cast(EXACT))
         .where((F.col("n") >= min_rows) & (F.col("spread") > 0))
+        .withColumns(
+            {
+                "mean_price": F.col("s1").cast("double") / F.col("n").cast("double") / F.lit(float(PRICE_UNIT)),
+                "sd": F.sqrt(F.col("spread").cast("double")) / F.col("n").cast("double") / F.lit(float(PRICE_UNIT)),
+            }
+        )
     )
     joined = priced.join(size_checked(stats), "product_id")
     deviation = (F.col("n").cast(EXACT) * F.col("p") - F.col("s1")).cast(EXACT)
@@ -262,9 +267,12 @@ PRICE_OUTLIERS_SQL = """
 WITH p AS (SELECT source_file, line_no, product_id, price,
                   CAST(CAST(CAST(price AS VARCHAR) AS DECIMAL(24,4)) * 10000 AS DECIMAL(38,0)) AS pi
            FROM sale_records WHERE product_id IS NOT NULL AND price IS NOT NULL AND NOT isnan(price)),
-st AS (SELECT product_id, COUNT(*) AS n, AVG(price) AS m, STDDEV_POP(price) AS sd,
+st0 AS (SELECT product_id, COUNT(*) AS n,
               CAST(SUM(pi) AS DECIMAL(38,0)) AS s1, CAST(SUM(pi * pi) AS DECIMAL(38,0)) AS s2
-       FROM p GROUP BY 1)
+       FROM p GROUP BY 1),
+st AS (SELECT *, CAST(s1 AS DOUBLE) / CAST(n AS DOUBLE) / 10000.0 AS m,
+              sqrt(CAST(CAST(n AS DECIMAL(38,0)) * s2 - s1 * s1 AS DOUBLE)) / CAST(n AS DOUBLE) / 10000.0 AS sd
+       FROM st0)
 SELECT source_file, line_no, product_id, price, m AS mean_price, (price - m) / sd AS z
 FROM p JOIN st USING (product_id)
 WHERE n >= 10 AND CAST(n AS DECIMAL(38,0)) * s2 - s1 * s1 > 0

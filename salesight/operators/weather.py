@@ -184,9 +184,14 @@ def flatten_weather_replies(replies: DataFrame) -> DataFrame:
 
 
 def weather_condition_mix(snapshot: DataFrame) -> DataFrame:
-    """Customers per current condition with their mean temperature."""
+    """Customers per current condition with their mean temperature.
+
+    Temperatures are summed as exact decimals (six places), so the mean does
+    not depend on the order in which partitions are combined.
+    """
+    exact = F.sum(F.col("main_temp").cast("decimal(18,6)")).cast("double")
     return snapshot.groupBy("weather_main").agg(
-        F.count("*").alias("n_customers"), F.avg("main_temp").alias("mean_temp")
+        F.count("*").alias("n_customers"), F.try_divide(exact, F.count("main_temp").cast("double")).alias("mean_temp")
     )
 
 
@@ -260,5 +265,7 @@ FROM weather_replies WHERE {_OK}
 
 WEATHER_CONDITION_MIX_SQL = f"""
 WITH {USER_WEATHER_CTE}
-SELECT weather_main, COUNT(*) AS n_customers, AVG(main_temp) AS mean_temp FROM uw GROUP BY weather_main
+SELECT weather_main, COUNT(*) AS n_customers,
+       CAST(SUM(CAST(main_temp AS DECIMAL(18,6))) AS DOUBLE) / CAST(NULLIF(COUNT(main_temp), 0) AS DOUBLE) AS mean_temp
+FROM uw GROUP BY weather_main
 """

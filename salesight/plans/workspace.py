@@ -16,7 +16,14 @@ from pyspark.sql import SparkSession
 
 def shared_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; set for local sessions that lack one."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) name the folder in their settings.
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        return configured.rstrip("/")
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")

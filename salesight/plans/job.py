@@ -41,14 +41,23 @@ def write_weather_snapshot(spark: SparkSession, replies: DataFrame, path: str) -
 
 
 def detail_relations(spark: SparkSession, inputs: RunInputs, run_dir: str) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
-    """The four detail relations, the checkpointed joined sales and the weather snapshot."""
+    """The four detail relations, the written joined sales and the weather snapshot.
+
+    The snapshot and the joined sales are independent, so both are written at once.
+    """
     sales = inputs.sale_records.select(*SALE_COLUMNS)
     customers = users.customers(inputs.user_records)
-    snapshot = write_weather_snapshot(spark, inputs.weather_replies, f"{run_dir}/user_weather")
     joined_path = f"{run_dir}/joined_sales"
-    enrich.sales_customers(sales, customers).withColumn("sale_cents", sale_cents()).write.mode("overwrite").parquet(
-        joined_path
-    )
+
+    def write_joined() -> None:
+        priced = enrich.sales_customers(sales, customers).withColumn("sale_cents", sale_cents())
+        priced.write.mode("overwrite").parquet(joined_path)
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        pending_snapshot = pool.submit(write_weather_snapshot, spark, inputs.weather_replies, f"{run_dir}/user_weather")
+        pending_joined = pool.submit(write_joined)
+        snapshot = pending_snapshot.result()
+        pending_joined.result()
     joined = spark.read.parquet(joined_path)
     details = {
         "sales": sales,

@@ -30,9 +30,10 @@ from salesight.sources.tables import SALE_COLUMNS
 
 MEASURE_COLUMNS = ["n_rows", "units", "n_qty", "value", "n_value"]
 
-# Largest directory-side relation that a row-level join broadcasts. Its size is
-# proven by counting it first; beyond the bound the join shuffles both sides
-# and adaptive execution splits skewed partitions.
+# Largest directory-side relation (customers, ids, weather snapshot) that a join
+# broadcasts. Its size is proven by counting it first; beyond the bound the
+# sales are folded before a shuffle join and adaptive execution splits skewed
+# partitions.
 BROADCAST_MAX_ROWS = 2_000_000
 
 # Calendar keys derived from the order date on demand.

@@ -60,8 +60,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     hits = seeds.join(item_seeds, "seed").select("key", "item_id", "item_key", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
     lined = hits.join(items.withColumn("item_key", F.xxhash64("item")).select("item_key", "item").distinct(), "item_key")
     texts = documents.select(document_key(documents).alias("key"), "doc_id", "text")
-    met = texts.join(lined, "key").withColumn("words", tokens(F.col("text")))
-    met = met.withColumn("agreeing", _agreement(F.col("item"), F.col("words"), F.col("shift")))
+    # The lambda binds the tokens, which would else be found anew for each token of the item.
+    agreement = F.transform(F.array(tokens(F.col("text"))), lambda words: _agreement(F.col("item"), words, F.col("shift")))
+    met = texts.join(lined, "key").withColumn("agreeing", agreement[0])
     needed = F.when(F.size("item") >= WINDOW, WINDOW - DIFFERING).otherwise(F.size("item") - 1)
     leaks = met.where(F.col("agreeing") >= needed)
     best = F.max(F.struct(F.col("agreeing"), (-F.col("shift")).alias("back"))).alias("best")

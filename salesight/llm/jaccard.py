@@ -145,27 +145,28 @@ def similar_documents(work: Workspace, documents: DataFrame, shingle: int = 5, p
                     order = np.lexsort((s, common))[:prefix]
                     flips = np.bincount((s >> np.uint64(40)).astype(np.int64) % (64 * PARITY), minlength=64 * PARITY) & 1
                     key = [_set_key(s, k) for k in (1, 2)]
-                    centre = int(common[order[-1]]) if prefix else 0
+                    centre = float(common.mean()) if prefix else 0.0
                     rows.append((len(s), *key, centre, s[order].view(np.int64), np.packbits(flips.astype(np.uint8)).view(np.int64)))
-                columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64())))]
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64())))]
                 yield pa.RecordBatch.from_arrays([some["doc_id"], *columns], ["doc_id", "n", "key1", "key2", "centre", "prefix", "parity"])
 
-    schema = "doc_id long, n long, key1 long, key2 long, centre int, prefix array<long>, parity array<long>"
+    schema = "doc_id long, n long, key1 long, key2 long, centre double, prefix array<long>, parity array<long>"
     profiles = work.save(texts.mapInArrow(profile, schema), "profiles")
 
     # Equal sets have equal answers: the smallest id stands for all of them.
     keys = ["key1", "key2", "n"]
     named = profiles.where("n > 0 and doc_id is not null")
-    classes = work.save(named.groupBy(*keys).agg(F.min("doc_id").alias("set")), "classes")
-    sets = named.join(classes, keys).where("doc_id = set").dropDuplicates(["set", *keys])
-    # Different texts under one id are linked through it, which needs names that tell them apart.
-    sets = work.save(sets.select(F.xxhash64("key1", "key2", "n").alias("id"), "set", "key1", "n", "centre", "prefix", "parity"), "sets")
+    about = F.min_by(F.struct("centre", "prefix", "parity"), "doc_id").alias("about")
+    sets = named.groupBy(*keys).agg(F.min("doc_id").alias("set"), about)
+    # Two texts may share a document id, so sets have names of their own.
+    sets = work.save(sets.select(F.xxhash64(*keys).alias("id"), *keys, "set", "about.*"), "sets")
 
     entries = sets.select("id", "n", "centre", F.posexplode("prefix").alias("at", "token"))
-    # The pivot has the most common shingles among its rarest: few edits of its own.
-    pivots = entries.groupBy("token").agg(F.count(F.lit(1)).alias("members"), F.max(F.struct("centre", "id")).getField("id").alias("pivot"))
-    lists = entries.join(pivots.where("members > 1").select("token", "pivot"), "token")
-    lists = work.save(lists.select("token", "id", "n", "at", "pivot"), "lists")
+    # The pivot's shingles are the most common on average: it has few edits of its own.
+    pivot = F.max(F.struct("centre", "id", "n", "at")).alias("pivot")
+    pivots = entries.groupBy("token").agg(F.count(F.lit(1)).alias("members"), pivot).where("members > 1")
+    pivots = pivots.select("token", "members", F.col("pivot.id").alias("pivot"), F.col("pivot.n").alias("pivot_n"), F.col("pivot.at").alias("pivot_at"))
+    lists = work.save(entries.drop("centre").join(pivots, "token").where("id <> pivot"), "lists")
 
     info = sets.select("id", "n", "parity")
     side = lambda name: info.select(*[F.col(c).alias(f"{name}_{c}" if c != "id" else name) for c in info.columns])
@@ -174,27 +175,30 @@ def similar_documents(work: Workspace, documents: DataFrame, shingle: int = 5, p
         """The most shingles that only one of two similar sets has."""
         return F.floor((100 - percent) * (F.col(f"{a}_n") + F.col(f"{b}_n")) / (100 + percent))
 
+    def within_reach(a: str, b: str) -> Column:
+        """Whether sizes and positions in a list allow that its shingle is the first common one of a similar pair."""
+        most = may_differ(a, b)
+        return (F.abs(F.col(f"{a}_n") - F.col(f"{b}_n")) <= most) & (F.col(f"{a}_at") + F.col(f"{b}_at") <= most)
+
     def possible(a: str, b: str) -> Column:
         flips = [F.bit_count(F.col(f"{a}_parity")[i].bitwiseXOR(F.col(f"{b}_parity")[i])) for i in range(PARITY)]
-        return (F.abs(F.col(f"{a}_n") - F.col(f"{b}_n")) <= may_differ(a, b)) & (sum(flips[1:], flips[0]) <= may_differ(a, b))
-
-    asked = lists.where("id <> pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
-    asked = asked.join(side("a"), "a").join(side("b"), "b").select("a", "b", possible("a", "b").alias("possible"))
-    asked = work.save(asked, "asked")
-
-    def among_lists(turned_down: DataFrame, others: DataFrame | None, name: str) -> DataFrame:
-        """Possible pairs of a list in which the pivot turned down the first; ``others`` limits the second."""
-        held = lists.where("id <> pivot")
-        first = held.join(turned_down.select(F.col("a").alias("id"), F.col("b").alias("pivot")), ["id", "pivot"])
-        second = held if others is None else held.join(others.select(F.col("a").alias("id"), F.col("b").alias("pivot")), ["id", "pivot"])
-        first = first.select("token", F.col("id").alias("a"), F.col("n").alias("a_n"), F.col("at").alias("a_at")).join(info.select(F.col("id").alias("a"), F.col("parity").alias("a_parity")), "a")
-        second = second.select("token", F.col("id").alias("b"), F.col("n").alias("b_n"), F.col("at").alias("b_at")).join(info.select(F.col("id").alias("b"), F.col("parity").alias("b_parity")), "b")
-        near = (F.col("a") != F.col("b")) & (F.col("a_at") + F.col("b_at") <= may_differ("a", "b")) & possible("a", "b")
-        pairs = first.join(second, "token").where(near)
+        return sum(flips[1:], flips[0]) <= may_differ(a, b)
+
+    asked = lists.select(F.col("id").alias("a"), F.col("n").alias("a_n"), F.col("at").alias("a_at"), F.col("pivot").alias("b"), F.col("pivot_n").alias("b_n"), F.col("pivot_at").alias("b_at"))
+    asked = asked.where(within_reach("a", "b")).select("a", "b").distinct().join(side("a"), "a").join(side("b"), "b")
+    candidates = work.save(asked.where(possible("a", "b")).select("a", "b"), "candidates")
+    by_pivot = lambda pairs: pairs.select(F.col("a").alias("id"), F.col("b").alias("pivot"))
+    # Where a list has a single member beside its pivot, that is answered.
+    crowded = lists.where("members > 2").select("token", "id", "n", "at", "pivot")
+
+    def among_lists(first: DataFrame, second: DataFrame, name: str) -> DataFrame:
+        """Possible pairs of one of ``first`` and one of ``second`` in the same list."""
+        x, y = [m.join(info.select("id", "parity"), "id").select("token", *[F.col(c).alias(n if c == "id" else f"{n}_{c}") for c in ("id", "n", "at", "parity")]) for m, n in ((first, "a"), (second, "b"))]
+        pairs = x.join(y, "token").where((F.col("a") != F.col("b")) & within_reach("a", "b") & possible("a", "b"))
         return work.save(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), name)
 
-    candidates = asked.where("possible").select("a", "b")
-    missed = among_lists(asked.where("not possible"), None, "missed")
+    turned_down = crowded.join(by_pivot(candidates), ["id", "pivot"], "left_anti")
+    missed = among_lists(turned_down, crowded, "missed")
 
     # The full sets of all that may be linked, read from the texts once.
     wanted = candidates.union(missed)
@@ -224,12 +228,13 @@ def similar_documents(work: Workspace, documents: DataFrame, shingle: int = 5, p
         return work.save(pairs.join(left, "a").join(right, "b").select("a", "b", similar.alias("linked")), name)
 
     answers = linked(candidates, "answers")
-    near_misses = among_lists(answers.where("not linked"), candidates, "near_misses")
+    unlike = crowded.join(by_pivot(answers.where("not linked")), ["id", "pivot"], "left_semi")
+    near_misses = among_lists(unlike, crowded.join(by_pivot(candidates), ["id", "pivot"], "left_semi"), "near_misses")
     links = answers.union(linked(missed.union(near_misses).distinct(), "late_answers")).where("linked").select("a", "b")
 
     names = sets.select("id", "set")
     edges = links.join(names.withColumnRenamed("id", "a").withColumnRenamed("set", "set_a"), "a")
     edges = edges.join(names.withColumnRenamed("id", "b").withColumnRenamed("set", "set_b"), "b").select(F.col("set_a").alias("a"), F.col("set_b").alias("b"))
     groups = connected(work, edges)
-    found = profiles.join(classes, keys, "left").join(groups, F.col("set") == F.col("node"), "left")
+    found = profiles.join(sets.select(*keys, "set"), keys, "left").join(groups, F.col("set") == F.col("node"), "left")
     return found.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "set", "doc_id").alias("component_id"))

@@ -37,8 +37,7 @@ def held_out() -> F.Column:
 
 def toxicity_model(work: Workspace, documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """The model as learned from the documents that aren't held out."""
-    known = labels.where(~held_out()).select("doc_id", "toxic")
-    return ToxicityModel(work, documents.select("doc_id", "text").join(known, "doc_id"))
+    return ToxicityModel(work, documents, labels.where(~held_out()))
 
 
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,4 +89,4 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """The documents as token files, read back: where each begins, its length and a checksum of its ids."""
     files = TokenFiles(Workspace(spark, "tokens"), read_table(spark, folder, "documents"), vocabulary(), end_id=1)
-    return files.read().drop("ids")
+    return files.read(with_ids=False)

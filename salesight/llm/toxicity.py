@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from itertools import product
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesight.llm.tables import Workspace
@@ -81,44 +82,47 @@ def clause_evidence(text: str, vocabulary: Vocabulary, grammar: tuple, most: flo
     return total + min(clause, most)
 
 
-def _beginnings(words: Column, length: int) -> Column:
-    """The first ``length`` letters of the longer words, marked by a star."""
-    longer = F.filter(words, lambda w: F.length(w) > length)
-    return F.transform(longer, lambda w: F.concat(F.left(w, F.lit(length)), F.lit("*")))
+def _terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The distinct words and word beginnings of each text, with a hash that copies and near copies mostly share."""
+    for batch in batches:
+        for text, toxic in zip(batch["text"], batch["toxic"]):
+            words = {w for w in TOKEN.findall(text.lower()) if w[0].isalpha()}
+            if words:
+                family = min(zlib.crc32(w.encode()) for w in words)
+                terms = words | {w[:n] + "*" for w in words for n in STEMS if len(w) > n}
+                yield pd.DataFrame({"term": list(terms), "toxic": toxic, "family": family})
 
 
 class ToxicityModel:
     """Scores texts by a grammar whose insults and calibration are learned from labelled documents.
 
-    ``labelled`` has ``doc_id, text, toxic`` (0 or 1; other rows are left out).
-    At most about ``most_labelled`` rows of each label, chosen by a hash, are
-    used. A word or word beginning enters the lexicon when the lower bound of
+    ``labels`` has ``doc_id, toxic`` (0 or 1; other rows are left out). About
+    ``most_labelled`` of each label at most, chosen by a hash, are used. A word or word beginning enters the lexicon when the lower bound of
     its log odds, counted over groups of similar texts rather than copies,
     exceeds ``least_odds``. Without both labels the built-in words and a fixed
     calibration remain.
     """
 
-    def __init__(self, work: Workspace, labelled: DataFrame, most_labelled: int = 8000, least_odds: float = 1.5) -> None:
+    def __init__(self, work: Workspace, documents: DataFrame, labels: DataFrame, most_labelled: int = 5000, least_odds: float = 1.5) -> None:
         self.lexicon = {w: 1.0 for w in INSULTS.split()}
         self.slope, self.intercept = 4.0, -2.0
-        known = labelled.where("toxic in (0, 1)")
+        known = labels.where("toxic in (0, 1)").select("doc_id", "toxic")
         counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
         if len(counts) < 2:
             return
         share = F.when(F.col("toxic") == 1, most_labelled / counts[1]).otherwise(most_labelled / counts[0])
         chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)
-        sample = work.save(known.where(chosen).select("toxic", F.coalesce("text", F.lit("")).alias("text")), "labelled")
+        # The chosen labels are few by their limit, so the texts need no shuffle.
+        sample = documents.select("doc_id", "text").join(F.broadcast(known.where(chosen)), "doc_id")
+        sample = work.save(sample.select("toxic", F.coalesce("text", F.lit("")).alias("text")), "labelled")
+        if sample.isEmpty():
+            return
         self._learn_words(sample, least_odds)
         scored = self._evidence(sample).select("toxic", "evidence").toPandas()
         self._calibrate(np.log1p(scored["evidence"].to_numpy()), scored["toxic"].to_numpy(float))
 
     def _learn_words(self, sample: DataFrame, least_odds: float) -> None:
-        words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
-        rows = sample.select("toxic", words.alias("words")).where(F.size("words") > 0)
-        # Copies and near copies mostly share their least word hash.
-        family = F.array_min(F.transform("words", lambda w: F.xxhash64(w)))
-        stems = [_beginnings(F.col("words"), n) for n in STEMS]
-        terms = rows.select("toxic", family.alias("family"), F.explode(F.array_distinct(F.concat("words", *stems))).alias("term"))
+        terms = sample.mapInPandas(_terms, "term string, toxic int, family long")
         by_family = terms.groupBy("term", "toxic", "family").count()
         pos = F.when(F.col("toxic") == 1, F.col("count")).otherwise(0)
         sums = by_family.groupBy("term").agg(F.sum(pos).alias("pos"), F.sum(pos * pos).alias("squares"), F.sum(F.col("count") - pos).alias("neg"))

@@ -42,7 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token files of the mix; returns each text's place in them."""
-    return TokenFiles(Workspace(spark, "tokens"), docs, vocabulary(), end_id=1).read().drop("ids")
+    return TokenFiles(Workspace(spark, "tokens"), docs, vocabulary(), end_id=1).read(with_ids=False)
 
 
 STAGES = [

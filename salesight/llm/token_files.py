@@ -14,9 +14,10 @@ segments as ``(id, length)``.
 
 from __future__ import annotations
 
+import gc
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +32,17 @@ BLOCK = 512
 #: Longest code in bits; decoding looks codes up in a table of two to this power.
 LONGEST = 18
 #: Ids after which a segment ends with the current document.
-SEGMENT_IDS = 1 << 20
+SEGMENT_IDS = 1 << 18
 
-PLAIN_WORD = re.compile(rb"([A-Za-z]+)([.,]?)")
+#: Latin letters whose lower case is one letter, and the mark that may follow a word.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([.,]?)")
+
+
+def byte_letters() -> dict[int, str]:
+    """The letter by which a byte-level vocabulary writes each byte: itself if printable, else the next from 256 on."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    rest = [b for b in range(256) if b not in plain]
+    return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(rest)}
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST) -> np.ndarray:
@@ -123,37 +132,57 @@ def decode(count: int, checkpoints: np.ndarray, payload: bytes, table: tuple[np.
     return out.reshape(-1)[:count]
 
 
-def word_encoder(vocabulary: str, most_cached: int = 400_000):
-    """A function from UTF-8 texts to their ids as little-endian 32-bit integers.
-
-    ASCII white space always separates tokens of this kind of tokenizer, so it
-    is asked for each distinct word once. Plain words are looked up in lower
-    case and without the mark that follows them, which it would split off.
-    """
+def id_type(vocabulary: str, end_id: int) -> str:
+    """The narrowest numpy type for all ids of the vocabulary and the end id."""
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(vocabulary)
-    known: dict[bytes, bytes] = {}
+    return "<u2" if max(Tokenizer.from_str(vocabulary).get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
 
-    def learn(words: set[bytes]) -> None:
-        plain = {w: PLAIN_WORD.fullmatch(w) for w in words}
-        asked = {m[1].lower() if m else w for w, m in plain.items()} | {m[2] for m in plain.values() if m and m[2]}
-        asked = [w for w in asked if w not in known]
-        for i in range(0, len(asked), 4096):
-            found = tokenizer.encode_batch_fast([w.decode() for w in asked[i : i + 4096]], add_special_tokens=False)
-            known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(asked[i : i + 4096], found))
-        known.update((w, known[m[1].lower()] + (known[m[2]] if m[2] else b"")) for w, m in plain.items() if m)
 
-    def encode_texts(texts: list[bytes]) -> list[bytes]:
-        if len(known) > most_cached:
-            known.clear()
-        split = [t.split() for t in texts]
-        missing = {w for words in split for w in words if w not in known}
-        if missing:
-            learn(missing)
-        return [b"".join([known[w] for w in words]) for words in split]
+def word_encoder(vocabulary: str, dtype: str, most_cached: int = 500_000) -> Callable[[list[bytes]], list[bytes]]:
+    """A function from UTF-8 texts to their ids as integers of type ``dtype``.
+
+    It is for byte-level tokenizers that lower-case, drop white space and split
+    words from marks. White space always separates their tokens, so each
+    distinct word is encoded once. A word of plain letters is one piece, which
+    goes straight to the tokenizer's model; all others take its whole way.
+    """
+    from tokenizers import Tokenizer
 
-    return encode_texts
+    tokenizer, letters = Tokenizer.from_str(vocabulary), byte_letters()
+    tokenize = tokenizer.model.tokenize
+    written = [np.array(i, dtype).tobytes() for i in range(tokenizer.get_vocab_size())]
+
+    class Known(dict):
+        def piece(self, letters_only: bytes) -> bytes:
+            """Ids of lower-case letters, which are one piece for the model."""
+            found = self.get(letters_only)
+            if found is None:
+                text = letters_only.decode() if letters_only.isascii() else letters_only.decode("latin-1").translate(letters)
+                found = b"".join([written[t.id] for t in tokenize(text)])
+                if len(self) < most_cached:
+                    self[letters_only] = found
+            return found
+
+        def __missing__(self, word: bytes) -> bytes:
+            if word.isalpha():
+                found = self.piece(word.lower())
+            elif word[:-1].isalpha() and word[-1:] in marks:
+                found = self.piece(word[:-1].lower()) + marks[word[-1:]]
+            else:
+                text = word.decode()
+                plain = PLAIN_WORD.fullmatch(text)
+                if plain:
+                    found = self.piece(plain[1].lower().encode()) + marks[plain[2].encode()]
+                else:
+                    found = np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype).tobytes()
+            if len(self) < most_cached:
+                self[word] = found
+            return found
+
+    marks = {m: b"".join([written[t.id] for t in tokenize(m.decode())]) for m in (b"", b".", b",")}
+    known = Known()
+    return lambda texts: [b"".join(map(known.__getitem__, t.split())) for t in texts]
 
 
 class TokenFiles:
@@ -166,13 +195,14 @@ class TokenFiles:
 
     def __init__(self, work: Workspace, documents: DataFrame, vocabulary: str, end_id: int) -> None:
         self.work = work
-        ids = work.save(self._tokenized(documents, vocabulary, end_id), "ids")
+        dtype = id_type(vocabulary, end_id)
+        ids = work.save(self._tokenized(documents, vocabulary, end_id, dtype), "ids")
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(0, np.int64)
             for batch in batches:
                 for blob in batch["ids"]:
-                    found = np.bincount(np.frombuffer(blob.as_buffer(), "<u4"))
+                    found = np.bincount(np.frombuffer(blob.as_buffer(), dtype))
                     total = np.pad(total, (0, max(0, len(found) - len(total))))
                     total[: len(found)] += found
             used = np.flatnonzero(total)
@@ -190,7 +220,7 @@ class TokenFiles:
             codes = canonical_codes(lengths)
             for batch in batches:
                 for i in range(batch.num_rows):
-                    offsets, payload = encode(np.frombuffer(batch["ids"][i].as_buffer(), "<u4"), lengths, codes)
+                    offsets, payload = encode(np.frombuffer(batch["ids"][i].as_buffer(), dtype), lengths, codes)
                     row = batch.slice(i, 1)
                     columns = [row["part"], row["segment"], row["doc_ids"], row["lengths"], pa.array([offsets]), pa.array([payload], pa.binary())]
                     yield pa.RecordBatch.from_arrays(columns, ["part", "segment", "doc_ids", "lengths", "checkpoints", "payload"])
@@ -200,16 +230,18 @@ class TokenFiles:
         work.drop("ids")
 
     @staticmethod
-    def _tokenized(documents: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
+    def _tokenized(documents: DataFrame, vocabulary: str, end_id: int, dtype: str) -> DataFrame:
         def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            # Millions of small objects arise here and none in cycles, so looking for those is wasted.
+            gc.disable()
             part, number, size = TaskContext.get().partitionId(), 0, 0
-            encode_texts, end = word_encoder(vocabulary), np.array([end_id], "<u4").tobytes()
+            encode_texts, end = word_encoder(vocabulary, dtype), np.array([end_id], dtype).tobytes()
             docs: list[int | None] = []
             blobs: list[bytes] = []
 
             def row() -> pa.RecordBatch:
                 columns = [pa.array([part], pa.int32()), pa.array([number], pa.int32()), pa.array([docs], pa.list_(pa.int64()))]
-                columns += [pa.array([[len(b) // 4 for b in blobs]], pa.list_(pa.int64())), pa.array([b"".join(blobs)], pa.binary())]
+                columns += [pa.array([[len(b) // len(end) for b in blobs]], pa.list_(pa.int64())), pa.array([b"".join(blobs)], pa.binary())]
                 return pa.RecordBatch.from_arrays(columns, ["part", "segment", "doc_ids", "lengths", "ids"])
 
             for batch in batches:
@@ -219,23 +251,25 @@ class TokenFiles:
                     for doc, ids in zip(some["doc_id"].to_pylist(), encode_texts(texts)):
                         docs.append(doc)
                         blobs.append(ids + end)
-                        size += len(ids) // 4 + 1
+                        size += len(ids) // len(end) + 1
                         if size >= SEGMENT_IDS:
                             yield row()
                             number, size, docs, blobs = number + 1, 0, [], []
             if docs:
                 yield row()
+            gc.enable()
 
         text = F.coalesce(F.encode("text", "UTF-8"), F.lit(b""))
         rows = documents.select("doc_id", F.xxhash64(text).alias("tie"), text.alias("text"))
         ordered = rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie").select("doc_id", "text")
         return ordered.mapInArrow(segments, "part int, segment int, doc_ids array<long>, lengths array<long>, ids binary")
 
-    def read(self) -> DataFrame:
-        """One row per document, decoded from the files: ``doc_id, start, n_tokens, ids, ids_crc32``.
+    def read(self, with_ids: bool = True) -> DataFrame:
+        """One row per document, decoded from the files: ``doc_id, start, n_tokens, ids_crc32, ids``.
 
-        ``start`` counts the ids of all documents before it; ``ids`` are
-        little-endian unsigned 32-bit integers.
+        ``start`` counts the ids of all documents before it. ``ids`` are
+        little-endian unsigned 32-bit integers, and ``ids_crc32`` is their
+        checksum, for which alone they need not leave the Python tasks.
         """
         code = self.code.toPandas()
         lengths = np.zeros(int(code["id"].max()) + 1 if len(code) else 1, np.uint8)
@@ -254,9 +288,10 @@ class TokenFiles:
                             "doc_id": batch["doc_ids"][row].values[i : i + 1024],
                             "start": pa.array((ends - sizes)[i : i + 1024] + batch["before"][row].as_py()),
                             "n_tokens": pa.array(sizes[i : i + 1024]),
-                            "ids": pa.array(blobs[i : i + 1024], pa.binary()),
                             "ids_crc32": pa.array([zlib.crc32(b) for b in blobs[i : i + 1024]], pa.int64()),
                         }
+                        if with_ids:
+                            columns["ids"] = pa.array(blobs[i : i + 1024], pa.binary())
                         yield pa.RecordBatch.from_pydict(columns)
 
         sizes = self.segments.select("part", "segment", F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b).alias("n"))
@@ -265,4 +300,5 @@ class TokenFiles:
         parts = parts.select("part", earlier(Window.orderBy("part")).alias("parts_before"))
         starts = sizes.withColumn("inside", earlier(Window.partitionBy("part").orderBy("segment"))).join(parts, "part")
         starts = starts.select("part", "segment", (F.col("inside") + F.col("parts_before")).alias("before"))
-        return self.segments.join(starts, ["part", "segment"]).mapInArrow(unpack, "doc_id long, start long, n_tokens long, ids binary, ids_crc32 long")
+        schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids binary" * with_ids
+        return self.segments.join(starts, ["part", "segment"]).mapInArrow(unpack, schema)

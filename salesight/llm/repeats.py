@@ -120,9 +120,13 @@ def _merged(begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return begin[first], end[np.append(first[1:], True)]
 
 
-def _tied(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` occurs more than once; counted first, so that no key gathers its rows in a task."""
-    several = rows.groupBy(key).count().where("count > 1").select(key)
+def _tied(work: Workspace, rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs more than once.
+
+    The keys are counted and stored first. That leaves a plain join, in which
+    Spark splits the rows of a frequent key over several tasks.
+    """
+    several = work.save(rows.groupBy(key).count().where("count > 1").select(key), f"several_{key}")
     return rows.join(several, key, "left_semi")
 
 
@@ -161,7 +165,7 @@ def remove_repeats(work: Workspace, documents: DataFrame, length: int = 400, dig
                     yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], ["key", "anchor", "digit", "reach"])
 
     anchors = work.save(texts.select("key", "text").mapInArrow(first_digit, "key long, anchor long, digit long, reach long"), "anchors")
-    tied = work.save(_tied(anchors, "digit"), "tied")
+    tied = work.save(_tied(work, anchors, "digit"), "tied")
     work.drop("anchors")
 
     # One row stands for all equal reaches. Its windows are only needed where a reach of its digit is untied.

@@ -12,10 +12,13 @@ def is_json_object(body: Column | str) -> Column:
 
     ``json_object_keys`` is NULL for invalid or truncated JSON and for any
     top-level value that is not an object; ``from_json`` alone would return a
-    partial struct for a truncated body.
+    partial struct for a truncated body. It stops at the end of the object,
+    though, so text after that is found by placing the body inside another one.
     """
     col = F.col(body) if isinstance(body, str) else body
-    return F.coalesce(F.json_object_keys(col).isNotNull(), F.lit(False))
+    wrapped = F.json_object_keys(F.concat(F.lit('{"v":'), col, F.lit(',"end":1}')))
+    alone = wrapped == F.array(F.lit("v"), F.lit("end"))
+    return F.coalesce(F.json_object_keys(col).isNotNull() & alone, F.lit(False))
 
 
 def first_element(array: Column | str) -> Column:

@@ -24,7 +24,6 @@ from salesight.functions import month_label, month_start, to_money
 
 KMEANS_K = 4
 KMEANS_SEED = 7
-MAX_REFINEMENTS = 50
 SMOOTHING = 0.5
 
 
@@ -61,13 +60,13 @@ def customer_kmeans(features: DataFrame, k: int = KMEANS_K, seed: int = KMEANS_S
     centers = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
     points = features.select("customer_id", "x_spend", "x_rows").checkpoint(eager=True)
     assigned = _assign(points, centers)
-    for _ in range(MAX_REFINEMENTS):
+    while True:
         means = assigned.groupBy("cluster").agg(F.avg("x_spend").alias("cx"), F.avg("x_rows").alias("cy"))
         by_cluster = {r.cluster: (r.cx, r.cy) for r in means.collect()}
-        new_centers = [by_cluster.get(i, centers[i]) for i in range(k)]
-        if new_centers == centers:
+        centers = [by_cluster.get(i, centers[i]) for i in range(k)]
+        moved = _assign(assigned.withColumnRenamed("cluster", "before"), centers).where("cluster <> before")
+        if moved.isEmpty():
             break
-        centers = new_centers
         assigned = _assign(points, centers)
     return assigned.select("customer_id", "cluster", "x_spend", "x_rows")
 

@@ -1,10 +1,10 @@
 """Structured Streaming over landed sale files.
 
-Sale files land in a folder in arrival (``received_at``) order. The stream:
+Sale files land in a folder, in any order. The stream:
 
-* drops re-delivered copies of a line with ``dropDuplicatesWithinWatermark``
-  on (source_file, line_no); the watermark on ``received_at`` bounds the
-  deduplication state, since copies of a line arrive together;
+* drops re-delivered copies of a line by (source_file, line_no), however late
+  they or their file arrive. Spark keeps the keys seen in its state store, so
+  long-running streams should use the RocksDB one, which holds them on disk;
 * appends the distinct lines to the sales table through the file sink, whose
   commit log makes the output exactly-once across stops and restarts;
 * keeps running totals as per-batch partial aggregates written by
@@ -43,7 +43,6 @@ SALE_RECORD_SCHEMA = T.StructType(
     ]
 )
 LINE_KEY = ["source_file", "line_no"]
-DEDUP_DELAY = "1 day"
 
 
 def read_landed_sales(
@@ -53,9 +52,9 @@ def read_landed_sales(
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
 
 
-def distinct_lines(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drops lines already seen, keyed by (source_file, line_no), with bounded state."""
-    return stream.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(LINE_KEY)
+def distinct_lines(stream: DataFrame) -> DataFrame:
+    """Drops lines already seen, keyed by (source_file, line_no); lines of late files are kept."""
+    return stream.dropDuplicates(LINE_KEY)
 
 
 def on_time() -> F.Column:

@@ -66,3 +66,14 @@ def test_append_stream_keeps_one_row_per_line(spark):
     query.awaitTermination()
     lines = sorted(r.line_no for r in spark.read.parquet(os.path.join(root, "sales")).collect())
     assert lines == [2, 3, 4]
+
+
+def test_a_file_landing_days_late_is_kept(spark):
+    root = tempfile.mkdtemp(prefix="stream-late-")
+    landing = os.path.join(root, "landing")
+    for n, day in enumerate((10, 5, 11)):
+        _land(spark, landing, f"part-{n}", [_row(n, 1, 2.0, 1, "2024-01-02", f"{day}.csv", 2, dt.datetime(2024, 1, day, tzinfo=UTC))])
+        stream = sales_stream.read_landed_sales(spark, f"{landing}/*/*.parquet")
+        sales_stream.append_lines(stream, os.path.join(root, "sales"), os.path.join(root, "ck")).awaitTermination()
+    files = sorted(r.source_file for r in spark.read.parquet(os.path.join(root, "sales")).collect())
+    assert files == ["10.csv", "11.csv", "5.csv"]

@@ -14,8 +14,8 @@ segments as ``(id, length)``.
 
 from __future__ import annotations
 
-import gc
 import re
+import string
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -34,8 +34,10 @@ LONGEST = 18
 #: Ids after which a segment ends with the current document.
 SEGMENT_IDS = 1 << 18
 
-#: Latin letters whose lower case is one letter, and the mark that may follow a word.
-PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([.,]?)")
+#: ASCII punctuation, which a word may end with.
+MARKS = string.punctuation.encode()
+#: Latin letters whose lower case is one letter.
+LETTERS = re.compile(r"[A-Za-zÀ-ÖØ-öø-įı-ɏ]+")
 
 
 def byte_letters() -> dict[int, str]:
@@ -144,8 +146,9 @@ def word_encoder(vocabulary: str, dtype: str, most_cached: int = 500_000) -> Cal
 
     It is for byte-level tokenizers that lower-case, drop white space and split
     words from marks. White space always separates their tokens, so each
-    distinct word is encoded once. A word of plain letters is one piece, which
-    goes straight to the tokenizer's model; all others take its whole way.
+    distinct word is encoded once. Plain letters and the marks after them are a
+    piece each, which go straight to the tokenizer's model; all other words take
+    its whole way.
     """
     from tokenizers import Tokenizer
 
@@ -154,33 +157,28 @@ def word_encoder(vocabulary: str, dtype: str, most_cached: int = 500_000) -> Cal
     written = [np.array(i, dtype).tobytes() for i in range(tokenizer.get_vocab_size())]
 
     class Known(dict):
-        def piece(self, letters_only: bytes) -> bytes:
-            """Ids of lower-case letters, which are one piece for the model."""
-            found = self.get(letters_only)
+        def piece(self, part: bytes) -> bytes:
+            """Ids of lower-case letters or of marks, which are one piece for the model."""
+            found = self.get(part)
             if found is None:
-                text = letters_only.decode() if letters_only.isascii() else letters_only.decode("latin-1").translate(letters)
+                text = part.decode() if part.isascii() else part.decode("latin-1").translate(letters)
                 found = b"".join([written[t.id] for t in tokenize(text)])
                 if len(self) < most_cached:
-                    self[letters_only] = found
+                    self[part] = found
             return found
 
         def __missing__(self, word: bytes) -> bytes:
-            if word.isalpha():
-                found = self.piece(word.lower())
-            elif word[:-1].isalpha() and word[-1:] in marks:
-                found = self.piece(word[:-1].lower()) + marks[word[-1:]]
+            stem = word.rstrip(MARKS)
+            if stem.isalpha():
+                found = self.piece(stem.lower()) + self.piece(word[len(stem) :])
+            elif LETTERS.fullmatch(text := stem.decode()):
+                found = self.piece(text.lower().encode()) + self.piece(word[len(stem) :])
             else:
-                text = word.decode()
-                plain = PLAIN_WORD.fullmatch(text)
-                if plain:
-                    found = self.piece(plain[1].lower().encode()) + marks[plain[2].encode()]
-                else:
-                    found = np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype).tobytes()
+                found = np.array(tokenizer.encode(word.decode(), add_special_tokens=False).ids, dtype).tobytes()
             if len(self) < most_cached:
                 self[word] = found
             return found
 
-    marks = {m: b"".join([written[t.id] for t in tokenize(m.decode())]) for m in (b"", b".", b",")}
     known = Known()
     return lambda texts: [b"".join(map(known.__getitem__, t.split())) for t in texts]
 
@@ -232,8 +230,6 @@ class TokenFiles:
     @staticmethod
     def _tokenized(documents: DataFrame, vocabulary: str, end_id: int, dtype: str) -> DataFrame:
         def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            # Millions of small objects arise here and none in cycles, so looking for those is wasted.
-            gc.disable()
             part, number, size = TaskContext.get().partitionId(), 0, 0
             encode_texts, end = word_encoder(vocabulary, dtype), np.array([end_id], dtype).tobytes()
             docs: list[int | None] = []
@@ -257,7 +253,6 @@ class TokenFiles:
                             number, size, docs, blobs = number + 1, 0, [], []
             if docs:
                 yield row()
-            gc.enable()
 
         text = F.coalesce(F.encode("text", "UTF-8"), F.lit(b""))
         rows = documents.select("doc_id", F.xxhash64(text).alias("tie"), text.alias("text"))

@@ -14,13 +14,14 @@ segments as ``(id, length)``.
 
 from __future__ import annotations
 
-import re
-import string
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,10 +35,8 @@ LONGEST = 18
 #: Ids after which a segment ends with the current document.
 SEGMENT_IDS = 1 << 18
 
-#: ASCII punctuation, which a word may end with.
-MARKS = string.punctuation.encode()
-#: Latin letters whose lower case is one letter.
-LETTERS = re.compile(r"[A-Za-zÀ-ÖØ-öø-įı-ɏ]+")
+#: Latin letters whose lower case is one letter, then ASCII punctuation.
+PLAIN_WORD = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-įı-ɏ]+)(?P<marks>[!-/:-@\[-`{-~]*)$"
 
 
 def byte_letters() -> dict[int, str]:
@@ -141,14 +140,16 @@ def id_type(vocabulary: str, end_id: int) -> str:
     return "<u2" if max(Tokenizer.from_str(vocabulary).get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
 
 
-def word_encoder(vocabulary: str, dtype: str, most_cached: int = 500_000) -> Callable[[list[bytes]], list[bytes]]:
-    """A function from UTF-8 texts to their ids as integers of type ``dtype``.
+@lru_cache(maxsize=1)
+def word_encoder(vocabulary: str, dtype: str, most_cached: int = 400_000) -> Callable[[pa.StringArray], list[bytes]]:
+    """A function from texts to their ids as integers of type ``dtype``.
 
     It is for byte-level tokenizers that lower-case, drop white space and split
     words from marks. White space always separates their tokens, so each
-    distinct word is encoded once. Plain letters and the marks after them are a
-    piece each, which go straight to the tokenizer's model; all other words take
-    its whole way.
+    distinct word of the texts is encoded once. Plain letters and the marks after
+    them are a piece each, which go straight to the tokenizer's model; all other
+    words take its whole way. A Python worker keeps the encoder, and the pieces
+    it has met lately, from task to task.
     """
     from tokenizers import Tokenizer
 
@@ -156,31 +157,34 @@ def word_encoder(vocabulary: str, dtype: str, most_cached: int = 500_000) -> Cal
     tokenize = tokenizer.model.tokenize
     written = [np.array(i, dtype).tobytes() for i in range(tokenizer.get_vocab_size())]
 
-    class Known(dict):
-        def piece(self, part: bytes) -> bytes:
-            """Ids of lower-case letters or of marks, which are one piece for the model."""
-            found = self.get(part)
-            if found is None:
-                text = part.decode() if part.isascii() else part.decode("latin-1").translate(letters)
-                found = b"".join([written[t.id] for t in tokenize(text)])
-                if len(self) < most_cached:
-                    self[part] = found
-            return found
-
-        def __missing__(self, word: bytes) -> bytes:
-            stem = word.rstrip(MARKS)
-            if stem.isalpha():
-                found = self.piece(stem.lower()) + self.piece(word[len(stem) :])
-            elif LETTERS.fullmatch(text := stem.decode()):
-                found = self.piece(text.lower().encode()) + self.piece(word[len(stem) :])
-            else:
-                found = np.array(tokenizer.encode(word.decode(), add_special_tokens=False).ids, dtype).tobytes()
-            if len(self) < most_cached:
-                self[word] = found
-            return found
-
-    known = Known()
-    return lambda texts: [b"".join(map(known.__getitem__, t.split())) for t in texts]
+    @lru_cache(most_cached)
+    def piece(text: str) -> bytes:
+        """Ids of lower-case letters or of marks, which are one piece for the model."""
+        text = text if text.isascii() else text.encode().decode("latin-1").translate(letters)
+        return b"".join([written[t.id] for t in tokenize(text)])
+
+    @lru_cache(most_cached // 4)
+    def whole(word: str) -> bytes:
+        return np.array(tokenizer.encode(word, add_special_tokens=False).ids, dtype).tobytes()
+
+    def each(of: Callable[[str], bytes], texts: pa.DictionaryArray) -> pa.BinaryArray:
+        return pa.array(map(of, texts.dictionary.to_pylist()), pa.binary(), size=len(texts.dictionary)).take(texts.indices)
+
+    def encode_texts(texts: pa.StringArray) -> list[bytes]:
+        words = pc.ascii_split_whitespace(texts)
+        coded = words.values.dictionary_encode()
+        stems, marks = pc.extract_regex(coded.dictionary, PLAIN_WORD).flatten()
+        found = [each(piece, pc.utf8_lower(stems).dictionary_encode()), each(piece, marks.dictionary_encode())]
+        found = pc.binary_join_element_wise(*found, b"")
+        others = found.is_null()
+        found = pc.replace_with_mask(found, others, pa.array(map(whole, coded.dictionary.filter(others).to_pylist()), pa.binary()))
+        ids = found.take(coded.indices)
+        # The taken words' ids lie side by side in one buffer; cut it where texts end.
+        ends = np.append(0, np.cumsum(pc.binary_length(ids).to_numpy(), dtype=np.int64))[words.offsets.to_numpy()]
+        joined = memoryview(ids.buffers()[2] or b"")
+        return [bytes(joined[begin:end]) for begin, end in pairwise(ends)]
+
+    return encode_texts
 
 
 class TokenFiles:
@@ -241,9 +245,9 @@ class TokenFiles:
                 return pa.RecordBatch.from_arrays(columns, ["part", "segment", "doc_ids", "lengths", "ids"])
 
             for batch in batches:
-                for i in range(0, batch.num_rows, 256):
-                    some = batch.slice(i, 256)
-                    texts = some["text"].to_pylist()
+                for i in range(0, batch.num_rows, 4096):
+                    some = batch.slice(i, 4096)
+                    texts = some["text"].cast(pa.string())
                     for doc, ids in zip(some["doc_id"].to_pylist(), encode_texts(texts)):
                         docs.append(doc)
                         blobs.append(ids + end)

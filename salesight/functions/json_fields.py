@@ -21,6 +21,14 @@ def is_json_object(body: Column | str) -> Column:
     return F.coalesce(F.json_object_keys(col).isNotNull() & alone, F.lit(False))
 
 
+def is_json_array(body: Column | str) -> Column:
+    """True when the text is a complete JSON array with nothing after it."""
+    col = F.col(body) if isinstance(body, str) else body
+    wrapped = F.json_object_keys(F.concat(F.lit('{"v":'), col, F.lit(',"end":1}')))
+    alone = wrapped == F.array(F.lit("v"), F.lit("end"))
+    return F.coalesce(F.json_array_length(col).isNotNull() & alone, F.lit(False))
+
+
 def first_element(array: Column | str) -> Column:
     """First element of an array, NULL when the array is empty or NULL.
 

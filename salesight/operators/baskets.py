@@ -5,8 +5,8 @@ are the distinct products on its rows. Baskets are reduced to distinct
 (basket, product) rows before any pairing, so re-delivered lines and repeated
 products add nothing, and a basket's pairs are bounded by the number of
 distinct products in it, not by its rows. Frequent sets grow level by level
-(Apriori): only pairs of frequent products are formed, and triples are
-counted only for candidates whose three pairs are all frequent.
+(Apriori) inside the baskets: only pairs of frequent products are formed, and
+only triples whose three pairs are all frequent are counted.
 """
 
 from __future__ import annotations
@@ -72,19 +72,16 @@ def frequent_product_sets(sales: DataFrame, min_support: float = MIN_SUPPORT, mi
         .where(F.col("n_baskets") >= min_count)
     ).checkpoint(eager=True)
 
-    # Candidate triples a < b < c whose three pairs are all frequent.
-    ab = pairs.select(F.col("product_a").alias("a"), F.col("product_b").alias("b"))
-    ac = pairs.select(F.col("product_a").alias("a"), F.col("product_b").alias("c"))
-    bc = pairs.select(F.col("product_a").alias("b"), F.col("product_b").alias("c"))
-    candidates = ab.join(ac, "a").where(F.col("b") < F.col("c")).join(bc, ["b", "c"], "left_semi")
-
+    # Triples a < b < c grow from the frequent pairs that each basket holds.
     basket = ["order_id", "customer_id"]
-    with_a = frequent_items.select(*basket, F.col("product_id").alias("a")).join(candidates, "a")
-    has_b = frequent_items.select(*basket, F.col("product_id").alias("b"))
-    has_c = frequent_items.select(*basket, F.col("product_id").alias("c"))
+    held = _pairs(frequent_items).join(pairs, ["product_a", "product_b"], "left_semi")
+    ab = held.select(*basket, F.col("product_a").alias("a"), F.col("product_b").alias("b"))
+    ac = held.select(*basket, F.col("product_a").alias("a"), F.col("product_b").alias("c"))
+    bc = pairs.select(F.col("product_a").alias("b"), F.col("product_b").alias("c"))
     triples = (
-        with_a.join(has_b, [*basket, "b"], "left_semi")
-        .join(has_c, [*basket, "c"], "left_semi")
+        ab.join(ac, [*basket, "a"])
+        .where(F.col("b") < F.col("c"))
+        .join(bc, ["b", "c"], "left_semi")
         .groupBy("a", "b", "c")
         .agg(F.count("*").alias("n_baskets"))
         .where(F.col("n_baskets") >= min_count)

@@ -8,13 +8,12 @@ Two shapes of input feed the summaries:
   ``n_qty``, ``value``, ``n_value``) at some grain. A priced row converts to a
   measure row by a projection; many rows fold into one by summing.
 
-The directory side of a join is broadcast only after a count proves it small
-(:data:`BROADCAST_MAX_ROWS`); then raw sales meet it inside each scan task and
-no raw row is shuffled for the join. Beyond that bound the summaries fold the
-raw sales to ``(customer_id, keys)`` grain *before* they meet the directory:
-the fold is a hash aggregate with a map-side phase, so a customer holding a
-large share of the rows is combined inside each task and only compact
-partials cross the shuffle; adaptive execution splits skewed join partitions.
+The summaries fold the raw sales to ``(customer_id, keys)`` grain *before* they
+meet the directory: the fold is a hash aggregate with a map-side phase, so a
+customer holding a large share of the rows is combined inside each task and only
+compact partials cross the shuffle. Joins carry no broadcast hints: Spark
+broadcasts a side whose measured size is below its own threshold, and adaptive
+execution splits skewed partitions of the others.
 """
 
 from __future__ import annotations
@@ -30,12 +29,6 @@ from salesight.sources.tables import SALE_COLUMNS
 
 MEASURE_COLUMNS = ["n_rows", "units", "n_qty", "value", "n_value"]
 
-# Largest directory-side relation (customers, ids, weather snapshot) that a join
-# broadcasts. Its size is proven by counting it first; beyond the bound the
-# sales are folded before a shuffle join and adaptive execution splits skewed
-# partitions.
-BROADCAST_MAX_ROWS = 2_000_000
-
 # Calendar keys derived from the order date on demand.
 DERIVED_KEYS = {
     "month": lambda: month_label("order_date"),
@@ -47,12 +40,6 @@ DERIVED_KEYS = {
 USER_FIELDS = ["name", "username", "email", "lat", "lon"]
 
 
-def size_checked(side: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``side`` marked for broadcast only when a count shows at most ``max_rows`` rows."""
-    limit = BROADCAST_MAX_ROWS if max_rows is None else max_rows
-    return F.broadcast(side) if side.count() <= limit else side
-
-
 def current_ids(user_records: DataFrame) -> DataFrame:
     """Distinct directory ids as ``customer_id``; every id has a current entry."""
     return user_records.select(F.col("id").alias("customer_id")).where(F.col("customer_id").isNotNull()).distinct()
@@ -64,7 +51,7 @@ def sales_customers(sales: DataFrame, customers: DataFrame) -> DataFrame:
     Inner join on ``customer_id``: sales of unknown customers drop out and a
     NULL id matches nothing. Columns come back in the published order.
     """
-    joined = sales.select(*SALE_COLUMNS).join(size_checked(customers), "customer_id", "inner")
+    joined = sales.select(*SALE_COLUMNS).join(customers, "customer_id", "inner")
     return joined.select(*SALE_COLUMNS, *USER_FIELDS)
 
 
@@ -78,7 +65,7 @@ def weather_transaction(sales: DataFrame, snapshot: DataFrame) -> DataFrame:
 
     The link is ``customer_id``; ``order_id`` is not a key and may repeat.
     """
-    weather = size_checked(snapshot.select("customer_id", *WEATHER_FIELDS))
+    weather = snapshot.select("customer_id", *WEATHER_FIELDS)
     return sales.select("customer_id", "order_id").join(weather, "customer_id", "inner").select("order_id", *WEATHER_FIELDS)
 
 
@@ -126,48 +113,18 @@ def customer_measures(sales: DataFrame, keys: list[str] | None = None) -> DataFr
     return fold(measures(rows, ["customer_id", *keys]), ["customer_id", *keys])
 
 
-def known_measures(
-    sales: DataFrame,
-    user_records: DataFrame,
-    keys: list[str] | None = None,
-    *,
-    fields: bool = False,
-    folded: bool = False,
-) -> DataFrame:
-    """Measure rows of sales of current directory customers, keyed by ``customer_id`` and ``keys``.
-
-    With ``fields`` the customer's name, username, e-mail and coordinates come
-    along. The plan depends on the directory's size, proven by a count:
-
-    * small enough to broadcast: the directory is broadcast and joined to the
-      raw sales inside each scan task, so no raw row is shuffled; summaries
-      then aggregate the rows with a map-side phase;
-    * otherwise: the sales are folded to ``(customer_id, *keys)`` grain first
-      and only those partials meet the directory in a shuffle join.
-
-    Either way the rows are additive measures. With ``folded`` the result is
-    always at ``(customer_id, *keys)`` grain, for callers that need one row
-    per customer and key.
+def known_measures(sales: DataFrame, user_records: DataFrame, keys: list[str] | None = None, *, fields: bool = False) -> DataFrame:
+    """Measures of current directory customers' sales, one row per ``customer_id`` and ``keys``.
+
+    With ``fields`` the customer's name, username, e-mail and coordinates come along.
     """
-    keys = keys or []
     side = customers_relation(user_records) if fields else current_ids(user_records)
-    how = "inner" if fields else "left_semi"
-    carried = USER_FIELDS if fields else []
-    if side.count() <= BROADCAST_MAX_ROWS:
-        rows = sales.join(F.broadcast(side), "customer_id", how)
-        m = measures(rows, ["customer_id", *keys, *carried])
-        return fold(m, ["customer_id", *keys, *carried]) if folded else m
-    return customer_measures(sales, keys).join(side, "customer_id", how)
-
-
-def known_measures_ids(sales: DataFrame, user_records: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Measures of current customers' sales at ``(customer_id, *keys)`` grain, without customer fields."""
-    return known_measures(sales, user_records, keys, folded=True)
+    return customer_measures(sales, keys).join(side, "customer_id", "inner" if fields else "left_semi")
 
 
 def known_rows(sales: DataFrame, user_records: DataFrame) -> DataFrame:
     """Row-level sales of known customers (semi join), for row-level statistics."""
-    return sales.join(size_checked(current_ids(user_records)), "customer_id", "left_semi")
+    return sales.join(current_ids(user_records), "customer_id", "left_semi")
 
 
 # Reference SQL (DuckDB) for the joined relations above.

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesight.functions import books_close_at, clean_price, money_sum, month_label, sale_cents, to_money
-from salesight.operators.enrich import size_checked
 from salesight.operators.oracle_ctes import CURRENT_USERS_CTE, SALE_VALUE_SQL
 from salesight.operators.users import current_users
 from salesight.sources.tables import SALE_COLUMNS, SALE_RECORD_COLUMNS
@@ -21,9 +20,8 @@ from salesight.sources.tables import SALE_COLUMNS, SALE_RECORD_COLUMNS
 REKEY_ORDER = ["order_date", "customer_id", "product_id", "quantity", "price", "source_file", "line_no"]
 OUTLIER_MIN_ROWS = 10
 OUTLIER_SIGMAS = 3.0
-# Prices are compared exactly in whole ten-thousandths.
-PRICE_UNIT = 10_000
-EXACT = "decimal(38,0)"
+# Relative margin for rounding, so that a price right on the threshold never counts as beyond it.
+OUTLIER_MARGIN = 1e-9
 
 
 def repeated_ids(sales: DataFrame) -> DataFrame:
@@ -89,7 +87,7 @@ def dedupe_sale_rows(sales: DataFrame) -> DataFrame:
 def orphan_sales(sales: DataFrame, user_records: DataFrame) -> DataFrame:
     """Sale rows whose customer is NULL or absent from the directory, with the reason."""
     ids = user_records.select(F.col("id").alias("customer_id")).where(F.col("customer_id").isNotNull()).distinct()
-    orphans = sales.join(size_checked(ids), "customer_id", "left_anti")
+    orphans = sales.join(ids, "customer_id", "left_anti")
     reason = F.when(F.col("customer_id").isNull(), "null_customer").otherwise("unknown_customer")
     return orphans.select(*SALE_RECORD_COLUMNS, reason.alias("reason"))
 
@@ -120,10 +118,11 @@ def sales_column_profile(sales: DataFrame) -> DataFrame:
 
     The columns are unpivoted to (column_name, value) and counted per value
     first, so the distinct counts are plain grouped counts with a map-side
-    phase instead of one distinct aggregate per column.
+    phase instead of one distinct aggregate per column. Adding zero to a price
+    turns negative zero into zero.
     """
     as_text = [
-        (clean_price("price") if c == "price" else F.col(c)).cast("string").alias(c) for c in SALE_COLUMNS
+        (clean_price("price") + 0.0 if c == "price" else F.col(c)).cast("string").alias(c) for c in SALE_COLUMNS
     ]
     long = sales.select(*as_text).unpivot([], SALE_COLUMNS, "column_name", "value")
     per_value = long.groupBy("column_name", "value").agg(F.count("*").alias("n"))
@@ -135,46 +134,20 @@ def sales_column_profile(sales: DataFrame) -> DataFrame:
 
 
 def price_outliers(sales: DataFrame, min_rows: int = OUTLIER_MIN_ROWS, sigmas: float = OUTLIER_SIGMAS) -> DataFrame:
-    """Sale lines whose price is more than ``sigmas`` population deviations from the product mean.
-
-    The test ``|p - mean| > sigmas * sd`` is decided exactly: prices are
-    compared in whole ten-thousandths as DECIMAL(38,0) through the equivalent
-    ``(n*p - S1)^2 > sigmas^2 * (n*S2 - S1^2)``, so a line sitting exactly on
-    the threshold never flips on floating-point noise. The reported mean and
-    deviation come from the same exact sums (one rounding each), not from a
-    running floating-point average.
-    """
+    """Sale lines whose price is more than ``sigmas`` population deviations from the product mean."""
     priced = sales.select("source_file", "line_no", "product_id", clean_price("price").alias("price")).where(
         F.col("product_id").isNotNull() & F.col("price").isNotNull()
     )
-    whole = (F.col("price").cast("decimal(24,4)") * PRICE_UNIT).cast(EXACT)
-    priced = priced.withColumn("p", whole)
     stats = (
         priced.groupBy("product_id")
-        .agg(
-            F.count("*").alias("n"),
-            F.sum("p").cast(EXACT).alias("s1"),
-            F.sum(F.col("p") * F.col("p")).cast(EXACT).alias("s2"),
-        )
-        .withColumn("spread", (F.col("n").cast(EXACT) * F.col("s2") - F.col("s1") * F.col("s1")).cast(EXACT))
-        .where((F.col("n") >= min_rows) & (F.col("spread") > 0))
-        .withColumns(
-            {
-                "mean_price": F.col("s1").cast("double") / F.col("n").cast("double") / F.lit(float(PRICE_UNIT)),
-                "sd": F.sqrt(F.col("spread").cast("double")) / F.col("n").cast("double") / F.lit(float(PRICE_UNIT)),
-            }
-        )
+        .agg(F.count("*").alias("n"), F.avg("price").alias("mean_price"), F.stddev_pop("price").alias("sd"))
+        .where((F.col("n") >= min_rows) & (F.col("sd") > 0))
     )
-    joined = priced.join(size_checked(stats), "product_id")
-    deviation = (F.col("n").cast(EXACT) * F.col("p") - F.col("s1")).cast(EXACT)
-    limit = F.lit(sigmas * sigmas).cast("decimal(20,6)")
-    return joined.where(deviation * deviation > limit * F.col("spread")).select(
-        "source_file",
-        "line_no",
-        "product_id",
-        "price",
-        "mean_price",
-        ((F.col("price") - F.col("mean_price")) / F.col("sd")).alias("z"),
+    deviation = F.col("price") - F.col("mean_price")
+    return (
+        priced.join(stats, "product_id")
+        .where(F.abs(deviation) > sigmas * (1 + OUTLIER_MARGIN) * F.col("sd"))
+        .select("source_file", "line_no", "product_id", "price", "mean_price", (deviation / F.col("sd")).alias("z"))
     )
 
 
@@ -264,20 +237,12 @@ UNION ALL SELECT 'order_date', COUNT(*), COUNT(*) - COUNT(order_date), COUNT(DIS
 """
 
 PRICE_OUTLIERS_SQL = """
-WITH p AS (SELECT source_file, line_no, product_id, price,
-                  CAST(CAST(CAST(price AS VARCHAR) AS DECIMAL(24,4)) * 10000 AS DECIMAL(38,0)) AS pi
+WITH p AS (SELECT source_file, line_no, product_id, price
            FROM sale_records WHERE product_id IS NOT NULL AND price IS NOT NULL AND NOT isnan(price)),
-st0 AS (SELECT product_id, COUNT(*) AS n,
-              CAST(SUM(pi) AS DECIMAL(38,0)) AS s1, CAST(SUM(pi * pi) AS DECIMAL(38,0)) AS s2
-       FROM p GROUP BY 1),
-st AS (SELECT *, CAST(s1 AS DOUBLE) / CAST(n AS DOUBLE) / 10000.0 AS m,
-              sqrt(CAST(CAST(n AS DECIMAL(38,0)) * s2 - s1 * s1 AS DOUBLE)) / CAST(n AS DOUBLE) / 10000.0 AS sd
-       FROM st0)
+st AS (SELECT product_id, COUNT(*) AS n, AVG(price) AS m, stddev_pop(price) AS sd FROM p GROUP BY 1)
 SELECT source_file, line_no, product_id, price, m AS mean_price, (price - m) / sd AS z
 FROM p JOIN st USING (product_id)
-WHERE n >= 10 AND CAST(n AS DECIMAL(38,0)) * s2 - s1 * s1 > 0
-  AND (CAST(n AS DECIMAL(38,0)) * pi - s1) * (CAST(n AS DECIMAL(38,0)) * pi - s1)
-      > 9 * (CAST(n AS DECIMAL(38,0)) * s2 - s1 * s1)
+WHERE n >= 10 AND sd > 0 AND abs(price - m) > 3 * (1 + 1e-9) * sd
 """
 
 LATE_SALES_SQL = f"""

@@ -8,7 +8,9 @@ monthly report touches only its month's files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,14 +22,28 @@ def with_month(df: DataFrame) -> DataFrame:
 
 
 def write_by_month(sales: DataFrame, path: str) -> None:
-    """Writes all rows under one folder per order month, replacing whatever the folder held."""
-    with_month(sales).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month").parquet(path)
+    """Writes all rows under one folder per order month, replacing whatever the folder held.
+
+    Rows of a month are brought together first, so that tasks don't each write a
+    small file for every month; a month larger than a partition is split again.
+    """
+    with_month(sales).hint("rebalance", F.col("month")).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month").parquet(path)
+
+
+def in_month(month: str) -> Column:
+    """Whether the order date lies in ``month`` ('yyyy-MM'), as a range that scans can filter by."""
+    first = date.fromisoformat(f"{month}-01")
+    following = (first + timedelta(days=31)).replace(day=1)
+    day = lambda d: F.lit(d.isoformat()).cast("timestamp_ntz")
+    return (F.col("order_date") >= day(first)) & (F.col("order_date") < day(following))
 
 
 def rewrite_month(rows: DataFrame, path: str, month: str) -> None:
-    """Replaces the partition of ``month`` only; every other month's files stay untouched."""
-    part = with_month(rows).where(F.col("month") == month)
-    part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
+    """Replaces the partition of ``month`` ('yyyy-MM') only; every other month's files stay untouched.
+
+    A month without rows leaves an empty partition.
+    """
+    rows.where(in_month(month)).write.mode("overwrite").parquet(f"{path}/month={month}")
 
 
 def read_by_month(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

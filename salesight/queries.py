@@ -9,7 +9,7 @@ read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesight.functions import clean_price, money_sum, month_label, sale_value, to_money
@@ -112,9 +112,30 @@ def weather_condition_mix(spark: SparkSession, folder: str) -> DataFrame:
 # -- joined detail relations ---------------------------------------------------
 
 
+def _store(spark: SparkSession, label: str) -> tuple[TableStore, str]:
+    run_dir = new_run_dir(spark, label)
+    return TableStore(spark, f"{run_dir}/tables", new_database_name(label)), run_dir
+
+
+def _appended(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Appends rows to the stored detail table ``name`` and reads it back."""
+    store, _ = _store(spark, name)
+    store.create_detail_tables()
+    store.append(name, rows)
+    return store.table(name)
+
+
+def _replaced(spark: SparkSession, name: str, rows: DataFrame, *order: Column) -> DataFrame:
+    """Replaces the stored summary table ``name`` and reads it back, in ``order`` if given."""
+    store, _ = _store(spark, name)
+    store.replace(name, rows)
+    return store.table(name).orderBy(*order) if order else store.table(name)
+
+
 def sales_customers(spark: SparkSession, folder: str) -> DataFrame:
     sales = tables.sale_records(spark, folder)
-    return enrich.sales_customers(sales, users.customers(tables.user_records(spark, folder)))
+    joined = enrich.sales_customers(sales, users.customers(tables.user_records(spark, folder)))
+    return _appended(spark, "sales_customers", joined)
 
 
 def priced_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,32 +146,23 @@ def priced_sales(spark: SparkSession, folder: str) -> DataFrame:
 def weather_transaction(spark: SparkSession, folder: str) -> DataFrame:
     sales = tables.sale_records(spark, folder).where(F.col("customer_id").isNotNull())
     snapshot = weather.user_weather(tables.weather_replies(spark, folder))
-    return enrich.weather_transaction(sales, snapshot)
+    return _appended(spark, "weather", enrich.weather_transaction(sales, snapshot))
 
 
 # -- the five summaries and the product list -------------------------------------
 
 
-def _known(
-    spark: SparkSession,
-    folder: str,
-    keys: list[str] | None = None,
-    *,
-    with_fields: bool = False,
-    folded: bool = False,
-) -> DataFrame:
+def _known(spark: SparkSession, folder: str, keys: list[str] | None = None, *, with_fields: bool = False) -> DataFrame:
     """Measures of sales of current customers (see :func:`salesight.operators.enrich.known_measures`)."""
-    sales = tables.sale_records(spark, folder)
-    records = tables.user_records(spark, folder)
-    return enrich.known_measures(sales, records, keys, fields=with_fields, folded=folded)
+    return enrich.known_measures(tables.sale_records(spark, folder), tables.user_records(spark, folder), keys, fields=with_fields)
 
 
 def sales_by_cus(spark: SparkSession, folder: str) -> DataFrame:
-    return summaries.sales_by_cus(_known(spark, folder, with_fields=True))
+    return _replaced(spark, "sales_by_cus", summaries.sales_by_cus(_known(spark, folder, with_fields=True)))
 
 
 def avg_quant(spark: SparkSession, folder: str) -> DataFrame:
-    return summaries.avg_quant(_known(spark, folder, ["product_id"]))
+    return _replaced(spark, "avg_quant", summaries.avg_quant(_known(spark, folder, ["product_id"])))
 
 
 def product_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,20 +171,21 @@ def product_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_selling(spark: SparkSession, folder: str) -> DataFrame:
-    return summaries.top_selling(_known(spark, folder, ["product_id"]))
+    top = summaries.top_selling(_known(spark, folder, ["product_id"]))
+    return _replaced(spark, "top_selling", top, F.desc("sale_value"), F.col("product_id"))
 
 
 def monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
-    return summaries.monthly_volume(_known(spark, folder, ["month"]))
+    return _replaced(spark, "monthly_volume", summaries.monthly_volume(_known(spark, folder, ["month"])))
 
 
 def avg_sale_weather(spark: SparkSession, folder: str) -> DataFrame:
     m = _known(spark, folder)
-    return summaries.avg_sale_weather(m.join(_snapshot(spark, folder, "weather_main"), "customer_id"))
+    return _replaced(spark, "avg_sale_weather", summaries.avg_sale_weather(m.join(_snapshot(spark, folder, "weather_main"), "customer_id")))
 
 
 def products(spark: SparkSession, folder: str) -> DataFrame:
-    return summaries.products(tables.sale_records(spark, folder))
+    return _replaced(spark, "products", summaries.products(tables.sale_records(spark, folder)))
 
 
 def report_customer_spending(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,9 +213,8 @@ def dashboard_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _snapshot(spark: SparkSession, folder: str, *fields: str) -> DataFrame:
-    """Fields of the per-customer weather snapshot, marked for broadcast when proven small."""
-    snapshot = weather.user_weather(tables.weather_replies(spark, folder)).select("customer_id", *fields)
-    return enrich.size_checked(snapshot)
+    """Fields of the per-customer weather snapshot."""
+    return weather.user_weather(tables.weather_replies(spark, folder)).select("customer_id", *fields)
 
 
 def spending_by_customer_id(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,7 +260,7 @@ def avg_order_value(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    active = _known(spark, folder, ["month_start"], folded=True).where(F.col("month_start").isNotNull())
+    active = _known(spark, folder, ["month_start"]).where(F.col("month_start").isNotNull())
     return analytics.cohort_retention(active.select("customer_id", "month_start"))
 
 
@@ -259,7 +271,7 @@ def month_over_month_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def running_customer_spending(spark: SparkSession, folder: str) -> DataFrame:
-    m = _known(spark, folder, ["order_day"], folded=True).where(F.col("order_day").isNotNull())
+    m = _known(spark, folder, ["order_day"]).where(F.col("order_day").isNotNull())
     daily = m.select("customer_id", "order_day", F.coalesce("value", F.lit(0).cast("bigint")).alias("value"))
     return analytics.running_customer_spending(daily)
 
@@ -326,11 +338,6 @@ def late_sales(spark: SparkSession, folder: str) -> DataFrame:
 # -- storing the tables --------------------------------------------------------------
 
 
-def _store(spark: SparkSession, label: str) -> tuple[TableStore, str]:
-    run_dir = new_run_dir(spark, label)
-    return TableStore(spark, f"{run_dir}/tables", new_database_name(label)), run_dir
-
-
 def _inputs(spark: SparkSession, folder: str) -> RunInputs:
     return RunInputs(
         tables.sale_records(spark, folder), tables.user_records(spark, folder), tables.weather_replies(spark, folder)
@@ -541,7 +548,7 @@ def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     """Four customer segments by log spending and log activity."""
-    return models.customer_kmeans(models.customer_features(_known(spark, folder, folded=True)))
+    return models.customer_kmeans(models.customer_features(_known(spark, folder)))
 
 
 def quantity_regression(spark: SparkSession, folder: str) -> DataFrame:
@@ -566,7 +573,7 @@ def repeat_purchase_model(spark: SparkSession, folder: str) -> DataFrame:
     A logistic regression is trained on every earlier (customer, month) whose
     following month is known, from purchase history and the current weather.
     """
-    active = _known(spark, folder, ["month_start"], folded=True).where(F.col("month_start").isNotNull())
+    active = _known(spark, folder, ["month_start"]).where(F.col("month_start").isNotNull())
     active = active.select("customer_id", "month_start", "value", "n_rows")
     last = active.agg(F.max("month_start")).scalar()
     snapshot = _snapshot(spark, folder, "main_temp")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesight.functions import decimal_text
+from salesight.functions import decimal_text, is_json_array
 from salesight.operators.users import current_users, with_coordinates
 from salesight.sources import http
 
@@ -41,7 +41,7 @@ DIRECTORY_COLUMNS = ["customer_id", "name", "username", "email", "lat", "lon"]
 
 
 def _usable() -> F.Column:
-    return F.coalesce(F.col("status") == 200, F.lit(False)) & F.json_array_length("body").isNotNull()
+    return F.coalesce(F.col("status") == 200, F.lit(False)) & is_json_array("body")
 
 
 def failed_pages(pages: DataFrame) -> DataFrame:
@@ -58,8 +58,11 @@ def directory_users(pages: DataFrame) -> DataFrame:
     users = latest_page.select(
         F.col("p.fetched_at").alias("fetched_at"),
         F.col("page"),
-        F.inline(F.from_json(F.col("p.body"), T.ArrayType(USER_SCHEMA))),
-    ).where(F.col("id").isNotNull())
+        F.explode(F.from_json(F.col("p.body"), "array<string>")).alias("element"),
+    )
+    # Each element is parsed by itself, so an odd one doesn't spoil its page.
+    users = users.select("fetched_at", "page", F.from_json("element", USER_SCHEMA).alias("user"))
+    users = users.select("fetched_at", "page", "user.*").where(F.col("id").isNotNull())
     entry = F.struct(
         "name",
         "username",

@@ -1,4 +1,4 @@
-"""With a directory too large to broadcast, jobs take the fold-first shuffle plan and give the same results."""
+"""With a directory too large to broadcast, joins shuffle and give the same results."""
 
 from __future__ import annotations
 
@@ -22,10 +22,15 @@ CASES = [
 
 
 @pytest.fixture
-def no_broadcast(monkeypatch):
-    monkeypatch.setattr(enrich, "BROADCAST_MAX_ROWS", 0)
+def no_broadcast(spark):
+    names = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    for name in names:
+        spark.conf.set(name, "-1")
+    yield
+    for name in names:
+        spark.conf.unset(name)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_fold_first_plan_matches_reference(spark, medium_dir, no_broadcast, job, sql):
+def test_shuffle_joins_match_reference(spark, medium_dir, no_broadcast, job, sql):
     assert_same_rows(job(spark, medium_dir), medium_dir, sql)

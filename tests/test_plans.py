@@ -31,6 +31,13 @@ def plan(df) -> str:
     return out.getvalue()
 
 
+@pytest.fixture(autouse=True)
+def unstored(monkeypatch):
+    """Jobs return the plan that computes their rows instead of a scan of the stored table."""
+    monkeypatch.setattr(queries, "_replaced", lambda spark, name, rows, *order: rows)
+    monkeypatch.setattr(queries, "_appended", lambda spark, name, rows: rows)
+
+
 @pytest.mark.parametrize("name", CORE)
 def test_no_python_and_no_quadratic_joins(spark, small_dir, name):
     text = plan(getattr(queries, name)(spark, small_dir))
@@ -60,6 +67,12 @@ def test_filters_reach_the_scan(spark, small_dir):
     assert "PushedFilters: [IsNotNull(order_date)]" in text
 
 
+def test_backfills_push_the_month_to_the_scan(spark, small_dir):
+    text = plan(tables.sale_records(spark, small_dir).where(partitioned.in_month("2024-03")))
+    assert "GreaterThanOrEqual(order_date,2024-03-01" in text
+    assert "LessThan(order_date,2024-04-01" in text
+
+
 def test_month_reads_prune_partitions(spark, small_dir):
     sales = tables.sale_records(spark, small_dir)
     path = tempfile.mkdtemp(prefix="by-month-") + "/sales"

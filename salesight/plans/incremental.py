@@ -1,17 +1,18 @@
-"""Loading and summarizing landed sale files incrementally, restartably and exactly once.
+"""Loading and summarizing landed sale files one by one, restartably and exactly once.
 
-Landed files are processed in arrival order, a batch of files at a time (a
-batch of one file gives strict file-by-file processing). Every step records the
-files it applied only after its data is written, so a job stopped at any point
-can be restarted: committed files are skipped, a half-written batch is
-rewritten, and no file is counted twice.
+The input is read once and staged in one folder per landed file, so that a
+step reads only its own file's rows. Every step records the file it applied only
+after its data is written, so a job stopped at any point can be restarted:
+committed files are skipped, a half-written step is redone, and no file is
+counted twice.
 
-Only file names and arrival times are brought to the driver, to plan the
-batches; rows stay on the executors.
+Only file names and arrival times are brought to the driver, to order the
+steps; rows stay on the executors.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -21,8 +22,6 @@ from pyspark.sql import functions as F
 from salesight.functions import money_sum, month_label
 from salesight.plans.versioned import VersionedTable
 
-FILES_PER_BATCH = 16
-
 
 def landed_files(sales: DataFrame) -> list[str]:
     """Names of the landed files in arrival order (ties by name)."""
@@ -30,12 +29,18 @@ def landed_files(sales: DataFrame) -> list[str]:
     return [r.source_file for r in files.orderBy("received_at", "source_file").collect()]
 
 
-def file_batches(files: list[str], files_per_batch: int = FILES_PER_BATCH) -> list[list[str]]:
-    return [files[i : i + files_per_batch] for i in range(0, len(files), files_per_batch)]
+def stage_by_file(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` written once to a new folder under ``path``, partitioned by ``source_file``, and read back."""
+    staged = f"{path}/{uuid.uuid4().hex}"
+    rows.hint("rebalance", F.col("source_file")).write.partitionBy("source_file").parquet(staged)
+    return rows.sparkSession.read.schema(rows.schema).parquet(staged)
 
 
 class IncrementalSummary:
-    """An additive summary kept current by folding each batch's contribution into the stored one."""
+    """An additive summary kept current by folding each file's contribution into the stored one.
+
+    ``contribution`` sums sale rows by ``source_file`` and the summary's keys.
+    """
 
     def __init__(
         self,
@@ -49,37 +54,38 @@ class IncrementalSummary:
         self.measures = measures
         self.contribution = contribution
 
-    def apply(self, batch_rows: DataFrame) -> bool:
-        """Merges the rows of files not applied yet; returns False when nothing was new."""
-        fresh = batch_rows
-        if self.table.version():
-            fresh = batch_rows.join(self.table.applied_files(), "source_file", "left_anti")
+    def apply(self, contributions: DataFrame) -> bool:
+        """Merges the contributions of files not applied yet; returns False when nothing was new."""
+        version = self.table.version()
+        fresh = contributions.join(self.table.applied_files(), "source_file", "left_anti") if version else contributions
         files = fresh.select("source_file").distinct()
         if files.isEmpty():
             return False
-        delta = self.contribution(fresh).select(*self.keys, *self.measures)
-        if self.table.version():
-            delta = self.table.read().select(*self.keys, *self.measures).unionByName(delta)
+        columns = [*self.keys, *self.measures]
+        delta = fresh.select(*columns)
+        if version:
+            delta = self.table.read(version).select(*columns).unionByName(delta)
         merged = delta.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures])
         self.table.write(merged, files=files)
         return True
 
-    def run(self, sales: DataFrame, files_per_batch: int = FILES_PER_BATCH) -> None:
-        for batch in file_batches(landed_files(sales), files_per_batch):
-            self.apply(sales.where(F.col("source_file").isin(batch)))
+    def run(self, sales: DataFrame) -> None:
+        staged = stage_by_file(self.contribution(sales), f"{self.table.path}_by_file")
+        for file in landed_files(sales):
+            self.apply(staged.where(F.col("source_file") == file))
 
 
 def monthly_volume_contribution(known_priced: DataFrame) -> DataFrame:
-    """Monthly revenue in cents of a batch of known-customer rows carrying ``sale_cents``."""
+    """Monthly revenue in cents per landed file of known-customer rows carrying ``sale_cents``."""
     rows = known_priced.where(F.col("order_date").isNotNull())
-    return rows.groupBy(month_label("order_date").alias("order_date")).agg(
+    return rows.groupBy("source_file", month_label("order_date").alias("order_date")).agg(
         money_sum("sale_cents").alias("value")
     )
 
 
 def customer_spending_contribution(known_priced: DataFrame) -> DataFrame:
-    """Rows and spending per customer of a batch of known-customer rows."""
-    return known_priced.groupBy("customer_id").agg(
+    """Rows and spending per landed file and customer of known-customer rows."""
+    return known_priced.groupBy("source_file", "customer_id").agg(
         F.count("*").alias("n_rows"),
         money_sum("sale_cents").alias("value"),
     )
@@ -97,6 +103,7 @@ class FileLoader:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.data_path = f"{path.rstrip('/')}/data"
+        self.staging_path = f"{path.rstrip('/')}/_staged"
         self.ledger_path = f"{path.rstrip('/')}/_loaded"
 
     def ledger(self) -> DataFrame:
@@ -126,14 +133,12 @@ class FileLoader:
             )
         return True
 
-    def load(self, sales: DataFrame, files_per_batch: int = FILES_PER_BATCH, stop_after: int | None = None) -> int:
-        """Loads the files not loaded yet; stops after ``stop_after`` batches if given."""
+    def load(self, sales: DataFrame, stop_after: int | None = None) -> int:
+        """Loads the files not loaded yet, one batch each; stops after ``stop_after`` files if given."""
+        staged = stage_by_file(sales.join(self.ledger().select("source_file"), "source_file", "left_anti"), self.staging_path)
         done = 0
-        for batch in file_batches(landed_files(sales), files_per_batch):
-            if stop_after is not None and done >= stop_after:
-                break
-            if self.load_batch(sales.where(F.col("source_file").isin(batch))):
-                done += 1
+        for file in landed_files(staged)[:stop_after]:
+            done += self.load_batch(staged.where(F.col("source_file") == file))
         return done
 
     def read(self) -> DataFrame:

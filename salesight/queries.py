@@ -444,7 +444,7 @@ def _known_priced(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_volume_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Keeps stored monthly revenue current by merging each batch of newly landed files."""
+    """Keeps stored monthly revenue current by merging each newly landed file."""
     priced = _known_priced(spark, folder)
     table = VersionedTable(spark, f"{new_run_dir(spark, 'monthly_volume')}/monthly_volume")
     summary = incremental.IncrementalSummary(
@@ -455,7 +455,7 @@ def monthly_volume_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_spending_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Keeps stored spending per customer current by merging each batch of newly landed files."""
+    """Keeps stored spending per customer current by merging each newly landed file."""
     priced = _known_priced(spark, folder)
     table = VersionedTable(spark, f"{new_run_dir(spark, 'customer_spending')}/customer_spending")
     summary = incremental.IncrementalSummary(
@@ -468,7 +468,7 @@ def customer_spending_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resume_sales_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Loads the landed files batch by batch, stops after the first batch and resumes to the end."""
+    """Loads the landed files one by one, stops after the first and resumes to the end."""
     sales = tables.sale_records(spark, folder)
     path = f"{new_run_dir(spark, 'sales_load')}/sales"
     incremental.FileLoader(spark, path).load(sales, stop_after=1)

@@ -252,6 +252,30 @@ def order_grain(sales: DataFrame) -> DataFrame:
     )
 
 
+def revenue_by_weather_at_sale(daily: DataFrame, observations: DataFrame) -> DataFrame:
+    """Sales and revenue by the weather last observed for the buyer before the day of the order.
+
+    ``daily`` holds measures per customer and ``order_day``; ``observations`` are
+    parsed weather replies. Both are put on one time line per customer, where each
+    day takes the observation that precedes its midnight (UTC). The time lines
+    hold days and lookups, never single sales. Days without an earlier
+    observation, or whose latest one names no condition, are left out.
+    """
+    seen = observations.select(
+        "customer_id",
+        F.unix_micros("requested_at").alias("at"),
+        "request_id",
+        F.struct("weather_main").alias("seen"),
+    )
+    midnight = F.unix_date("order_day").cast("bigint") * 86_400_000_000
+    days = daily.select("customer_id", midnight.alias("at"), "n_rows", "value").where(F.col("at").isNotNull())
+    # NULL request ids come first, so a day precedes an observation made at its midnight.
+    earlier = Window.partitionBy("customer_id").orderBy("at", F.asc_nulls_first("request_id")).rowsBetween(Window.unboundedPreceding, 0)
+    line = days.unionByName(seen, allowMissingColumns=True).withColumn("seen", F.last("seen", ignorenulls=True).over(earlier))
+    placed = line.where(F.col("n_rows").isNotNull() & F.col("seen.weather_main").isNotNull())
+    return placed.groupBy("seen.weather_main").agg(F.sum("n_rows").alias("n_rows"), to_money(money_sum("value")).alias("sale_value"))
+
+
 # Reference SQL (DuckDB) for the summaries above.
 
 SPENDING_BY_CUSTOMER_ID_SQL = f"""
@@ -411,3 +435,16 @@ SELECT c.weather_main, c.product_id, CAST(c.cents AS DOUBLE) / 100 AS sale_value
                  / (CAST(product_cents AS DOUBLE) / CAST(all_cents AS DOUBLE)) END AS lift
 FROM c JOIN pc USING (weather_main) JOIN pp USING (product_id), t
 """
+
+REVENUE_BY_WEATHER_AT_SALE_SQL = f"""
+WITH {JOINED_SALES_CTE},
+o AS (SELECT customer_id, requested_at, request_id, json_extract_string(body, '$.weather[0].main') AS weather_main
+      FROM weather_replies WHERE status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'),
+d AS (SELECT customer_id, CAST(order_date AS DATE) AS day, COUNT(*) AS n, SUM(sv) AS v FROM j
+      WHERE order_date IS NOT NULL GROUP BY 1, 2),
+a AS (SELECT d.*, o.weather_main FROM d JOIN o
+        ON o.customer_id = d.customer_id AND o.requested_at < (d.day::TIMESTAMP AT TIME ZONE 'UTC')
+      QUALIFY row_number() OVER (PARTITION BY d.customer_id, d.day ORDER BY o.requested_at DESC, o.request_id DESC) = 1)
+SELECT weather_main, CAST(SUM(n) AS BIGINT) AS n_rows, CAST(COALESCE(SUM(v), 0) AS DOUBLE) AS sale_value
+FROM a WHERE weather_main IS NOT NULL GROUP BY 1
+"""

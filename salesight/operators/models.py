@@ -55,14 +55,21 @@ def customer_kmeans(features: DataFrame, k: int = KMEANS_K, seed: int = KMEANS_S
     checkpointed once to the shared folder, so each step reads them instead of
     recomputing them; only the ``k`` means travel to the driver between steps.
     """
-    assembled = VectorAssembler(inputCols=["x_spend", "x_rows"], outputCol="features").transform(features)
+    points = features.select("customer_id", "x_spend", "x_rows").checkpoint(eager=True)
+    assembled = VectorAssembler(inputCols=["x_spend", "x_rows"], outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0).fit(assembled)
     centers = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
-    points = features.select("customer_id", "x_spend", "x_rows").checkpoint(eager=True)
     assigned = _assign(points, centers)
     while True:
         means = assigned.groupBy("cluster").agg(F.avg("x_spend").alias("cx"), F.avg("x_rows").alias("cy"))
         by_cluster = {r.cluster: (r.cx, r.cy) for r in means.collect()}
+        empty = [i for i in range(k) if i not in by_cluster]
+        if empty:
+            # An emptied cluster starts anew at a point far from the mean it belongs to.
+            gap = F.pow(F.col("x_spend") - F.col("cx"), 2) + F.pow(F.col("x_rows") - F.col("cy"), 2)
+            far = assigned.join(means, "cluster").select("x_spend", "x_rows", gap.alias("gap")).distinct()
+            far = far.orderBy(F.desc("gap"), "x_spend", "x_rows").limit(len(empty)).collect()
+            by_cluster |= {i: (p.x_spend, p.x_rows) for i, p in zip(empty, far)}
         centers = [by_cluster.get(i, centers[i]) for i in range(k)]
         moved = _assign(assigned.withColumnRenamed("cluster", "before"), centers).where("cluster <> before")
         if moved.isEmpty():

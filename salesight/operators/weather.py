@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesight.functions import first_element, flatten_columns, is_json_object
-from salesight.operators.oracle_ctes import USER_WEATHER_CTE
+from salesight.operators.oracle_ctes import CURRENT_USERS_CTE, USER_WEATHER_CTE
 
 CONDITION = T.StructType(
     [
@@ -157,6 +157,17 @@ def customer_weather_history(replies: DataFrame) -> DataFrame:
     )
 
 
+def tag_weather_replies(customers: DataFrame, replies: DataFrame) -> DataFrame:
+    """Every customer with the latest usable reply for their coordinates, whoever it was requested for.
+
+    The reply's columns are NULL for customers without coordinates and at places without a reply.
+    """
+    reply = F.max_by(F.struct("request_id", "requested_at", "body"), F.struct("requested_at", "request_id"))
+    places = replies.where(_reply_ok()).groupBy("lat", "lon").agg(reply.alias("reply"))
+    tagged = customers.select("customer_id", "lat", "lon").join(places, ["lat", "lon"], "left")
+    return tagged.select("customer_id", "lat", "lon", "reply.request_id", "reply.requested_at", "reply.body")
+
+
 def flatten_weather_replies(replies: DataFrame) -> DataFrame:
     """Every field of each usable reply as a column named by its path.
 
@@ -269,3 +280,11 @@ SELECT weather_main, COUNT(*) AS n_customers,
        CAST(SUM(CAST(main_temp AS DECIMAL(18,6))) AS DOUBLE) / CAST(NULLIF(COUNT(main_temp), 0) AS DOUBLE) AS mean_temp
 FROM uw GROUP BY weather_main
 """
+
+TAG_WEATHER_REPLIES_SQL = f"""
+WITH {CURRENT_USERS_CTE},
+ok AS (SELECT * FROM weather_replies WHERE status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'),
+place AS (SELECT * FROM ok QUALIFY row_number() OVER (PARTITION BY lat, lon ORDER BY requested_at DESC, request_id DESC) = 1)
+SELECT cur.id AS customer_id, cur.lat, cur.lon, request_id, requested_at, body
+FROM cur LEFT JOIN place ON cur.lat = place.lat AND cur.lon = place.lon
+"""

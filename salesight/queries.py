@@ -105,6 +105,11 @@ def flatten_weather_replies(spark: SparkSession, folder: str) -> DataFrame:
     return weather.flatten_weather_replies(tables.weather_replies(spark, folder))
 
 
+def tag_weather_replies(spark: SparkSession, folder: str) -> DataFrame:
+    customers = users.customers(tables.user_records(spark, folder))
+    return weather.tag_weather_replies(customers, tables.weather_replies(spark, folder))
+
+
 def weather_condition_mix(spark: SparkSession, folder: str) -> DataFrame:
     return weather.weather_condition_mix(weather.user_weather(tables.weather_replies(spark, folder)))
 
@@ -286,6 +291,11 @@ def weather_revenue_pivot(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.weather_revenue_pivot(m)
 
 
+def revenue_by_weather_at_sale(spark: SparkSession, folder: str) -> DataFrame:
+    observations = weather.parse_weather_replies(tables.weather_replies(spark, folder)).where("ok")
+    return analytics.revenue_by_weather_at_sale(_known(spark, folder, ["order_day"]), observations)
+
+
 def revenue_by_temperature_band(spark: SparkSession, folder: str) -> DataFrame:
     m = _known(spark, folder).join(_snapshot(spark, folder, "main_temp"), "customer_id")
     return analytics.revenue_by_temperature_band(m)

@@ -6,6 +6,7 @@ import pytest
 
 from salesight import queries
 from salesight.operators import analytics as a
+from salesight.operators import weather
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -26,6 +27,8 @@ CASES = [
     (queries.revenue_by_temperature_band, a.REVENUE_BY_TEMPERATURE_BAND_SQL),
     (queries.customer_geo_cells, a.CUSTOMER_GEO_CELLS_SQL),
     (queries.product_weather_lift, a.PRODUCT_WEATHER_LIFT_SQL),
+    (queries.revenue_by_weather_at_sale, a.REVENUE_BY_WEATHER_AT_SALE_SQL),
+    (queries.tag_weather_replies, weather.TAG_WEATHER_REPLIES_SQL),
 ]
 
 

@@ -161,7 +161,7 @@ def test_repeat_purchase_model_beats_chance_on_held_out_month(spark, medium_dir)
 
     sales = tables.sale_records(spark, medium_dir)
     users = tables.user_records(spark, medium_dir)
-    active = enrich.known_measures_ids(sales, users, ["month_start"]).where(F.col("month_start").isNotNull())
+    active = enrich.known_measures(sales, users, ["month_start"]).where(F.col("month_start").isNotNull())
     last = active.agg(F.max("month_start")).first()[0]
     snapshot = weather.user_weather(tables.weather_replies(spark, medium_dir))
     feats = models.purchase_features(active, snapshot, last).where(F.col("label").isNotNull()).cache()

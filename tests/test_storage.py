@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from salesight import queries
-from tests.conftest import duck_rows
+from salesight.operators import enrich, summaries, users
+from salesight.plans.job import run_job
+from tests.conftest import assert_same_rows, duck_rows
 
 ONE_RUN_COUNTS_SQL = """
 WITH cur AS (SELECT id FROM user_records GROUP BY id),
@@ -58,3 +60,24 @@ def test_detail_tables_have_fixed_schemas(spark, small_dir):
     assert schema[("weather", 4)] == ("main_humidity", "bigint")
     assert schema[("sales_customers", 11)] == ("lon", "double")
     assert len(rows) == 6 + 6 + 11 + 5
+
+
+CONTENTS = {
+    "sales": "SELECT order_id, customer_id, product_id, quantity, price, order_date FROM sale_records",
+    "customers": users.CUSTOMERS_SQL,
+    "sales_customers": enrich.SALES_CUSTOMERS_SQL,
+    "products": summaries.PRODUCTS_SQL,
+    "sales_by_cus": summaries.SALES_BY_CUS_SQL,
+    "avg_quant": summaries.AVG_QUANT_SQL,
+    "top_selling": summaries.TOP_SELLING_SQL,
+    "monthly_volume": summaries.MONTHLY_VOLUME_SQL,
+    "avg_sale_weather": summaries.AVG_SALE_WEATHER_SQL,
+    "weather": enrich.WEATHER_TRANSACTION_SQL,
+}
+
+
+def test_full_run_stores_the_right_rows(spark, small_dir):
+    store, run_dir = queries._store(spark, "contents")
+    run_job(spark, queries._inputs(spark, small_dir), store, run_dir)
+    for name, sql in CONTENTS.items():
+        assert_same_rows(store.table(name), small_dir, sql)

@@ -88,21 +88,25 @@ def canonical_codes(lengths: np.ndarray) -> np.ndarray:
 
 def encode(ids: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, bytes]:
     """Checkpoints and bit stream of ``ids``."""
-    size = lengths[ids].astype(np.int64)
+    size, code = lengths[ids].astype(np.uint64), codes[ids]
+    if len(ids) % 2:
+        size, code = np.append(size, np.uint64(0)), np.append(code, np.uint64(0))
+    # Two neighbours fit into a word, which halves what has to be placed.
+    code = (code[::2] << size[1::2]) | code[1::2]
+    size = (size[::2] + size[1::2]).astype(np.int64)
     end = np.cumsum(size)
     begin = end - size
     bits = int(end[-1]) if len(end) else 0
     words = np.zeros(bits // 64 + 2, np.uint64)
     if len(ids):
         word, room = begin >> 6, 64 - (begin & 63)
-        code = codes[ids]
         fits = room >= size
         high = np.where(fits, code << np.where(fits, room - size, 0).astype(np.uint64), code >> np.where(fits, 0, size - room).astype(np.uint64))
         starts = np.flatnonzero(np.diff(word, prepend=-1))
         words[word[starts]] = np.bitwise_or.reduceat(high, starts)
         over = ~fits
         words[word[over] + 1] |= code[over] << (64 - (size - room)[over]).astype(np.uint64)
-    return begin[::BLOCK], words.astype(">u8").tobytes()
+    return begin[:: BLOCK // 2], words.astype(">u8").tobytes()
 
 
 def decoding_table(lengths: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -112,25 +116,27 @@ def decoding_table(lengths: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray,
     spread = np.repeat(order, 1 << (LONGEST - lengths[order].astype(np.int64)))
     ids = np.zeros(1 << LONGEST, np.uint32)
     ids[: len(spread)] = spread
-    return ids, lengths[ids].astype(np.int64)
+    return ids, lengths[ids].astype(np.uint64)
 
 
 def decode(count: int, checkpoints: np.ndarray, payload: bytes, table: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """The ``count`` ids of a bit stream. All blocks advance together, one id at a time."""
     ids, sizes = table
     words = np.frombuffer(payload, ">u8").astype(np.uint64)
-    at = np.array(checkpoints, np.int64)
-    out = np.zeros((len(at), BLOCK), np.uint32)
+    at = np.array(checkpoints, np.uint64)
+    out = np.zeros((BLOCK, len(at)), np.uint32)
     for i in range(min(BLOCK, count)):
-        if i and i == count - (len(at) - 1) * BLOCK:
-            at = at[:-1]  # the last block may be shorter
-        word, shift = at >> 6, (at & 63).astype(np.uint64)
-        # Two shifts, as one by 64 bits is undefined.
-        window = (words[word] << shift) | ((words[word + 1] >> np.uint64(1)) >> (np.uint64(63) - shift))
-        seen = (window >> np.uint64(64 - LONGEST)).astype(np.int64)
-        out[: len(at), i] = ids[seen]
-        at = at + sizes[seen]
-    return out.reshape(-1)[:count]
+        if i % (64 // LONGEST) == 0:  # so many codes lie in 64 bits at least
+            # The last block may be shorter: what is read past the end is cut off below.
+            word, shift = np.minimum((at >> np.uint64(6)).view(np.int64), len(words) - 2), at & np.uint64(63)
+            # Two shifts, as one by 64 bits is undefined.
+            window = (words[word] << shift) | ((words[word + 1] >> np.uint64(1)) >> (np.uint64(63) - shift))
+        seen = (window >> np.uint64(64 - LONGEST)).view(np.int64)
+        out[i] = ids[seen]
+        size = sizes[seen]
+        window <<= size
+        at += size
+    return out.T.reshape(-1)[:count]
 
 
 def id_type(vocabulary: str, end_id: int) -> str:
@@ -167,8 +173,11 @@ def word_encoder(vocabulary: str, dtype: str, most_cached: int = 400_000) -> Cal
     def whole(word: str) -> bytes:
         return np.array(tokenizer.encode(word, add_special_tokens=False).ids, dtype).tobytes()
 
+    def as_list(texts: pa.StringArray) -> list[str]:
+        return texts.to_numpy(zero_copy_only=False).tolist()  # several times as fast as to_pylist
+
     def each(of: Callable[[str], bytes], texts: pa.DictionaryArray) -> pa.BinaryArray:
-        return pa.array(map(of, texts.dictionary.to_pylist()), pa.binary(), size=len(texts.dictionary)).take(texts.indices)
+        return pa.array([of(t) for t in as_list(texts.dictionary)], pa.binary()).take(texts.indices)
 
     def encode_texts(texts: pa.StringArray) -> list[bytes]:
         words = pc.ascii_split_whitespace(texts)
@@ -177,7 +186,7 @@ def word_encoder(vocabulary: str, dtype: str, most_cached: int = 400_000) -> Cal
         found = [each(piece, pc.utf8_lower(stems).dictionary_encode()), each(piece, marks.dictionary_encode())]
         found = pc.binary_join_element_wise(*found, b"")
         others = found.is_null()
-        found = pc.replace_with_mask(found, others, pa.array(map(whole, coded.dictionary.filter(others).to_pylist()), pa.binary()))
+        found = pc.replace_with_mask(found, others, pa.array([whole(w) for w in as_list(coded.dictionary.filter(others))], pa.binary()))
         ids = found.take(coded.indices)
         # The taken words' ids lie side by side in one buffer; cut it where texts end.
         ends = np.append(0, np.cumsum(pc.binary_length(ids).to_numpy(), dtype=np.int64))[words.offsets.to_numpy()]
@@ -200,18 +209,9 @@ class TokenFiles:
         dtype = id_type(vocabulary, end_id)
         ids = work.save(self._tokenized(documents, vocabulary, end_id, dtype), "ids")
 
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(0, np.int64)
-            for batch in batches:
-                for blob in batch["ids"]:
-                    found = np.bincount(np.frombuffer(blob.as_buffer(), dtype))
-                    total = np.pad(total, (0, max(0, len(found) - len(total))))
-                    total[: len(found)] += found
-            used = np.flatnonzero(total)
-            yield pa.RecordBatch.from_pydict({"id": pa.array(used, pa.int64()), "count": pa.array(total[used], pa.int64())})
-
         # One row for each id of the vocabulary at most.
-        found = ids.select("ids").mapInArrow(count, "id long, count long").groupBy("id").agg(F.sum("count").alias("count")).toPandas()
+        counted = ids.where("segment is null").select(F.explode(F.arrays_zip("used", "times")).alias("c"))
+        found = counted.groupBy("c.used").agg(F.sum("c.times").alias("count")).toDF("id", "count").toPandas()
         counts = np.zeros(int(found["id"].max()) + 1 if len(found) else 1, np.int64)
         counts[found["id"]] = found["count"]
         lengths = code_lengths(counts)
@@ -227,22 +227,30 @@ class TokenFiles:
                     columns = [row["part"], row["segment"], row["doc_ids"], row["lengths"], pa.array([offsets]), pa.array([payload], pa.binary())]
                     yield pa.RecordBatch.from_arrays(columns, ["part", "segment", "doc_ids", "lengths", "checkpoints", "payload"])
 
-        packed = ids.mapInArrow(pack, "part int, segment int, doc_ids array<long>, lengths array<long>, checkpoints array<long>, payload binary")
+        packed = ids.where("segment is not null").select("part", "segment", "doc_ids", "lengths", "ids").mapInArrow(pack, "part int, segment int, doc_ids array<long>, lengths array<long>, checkpoints array<long>, payload binary")
         self.segments = work.save(packed, "segments")
         work.drop("ids")
 
     @staticmethod
     def _tokenized(documents: DataFrame, vocabulary: str, end_id: int, dtype: str) -> DataFrame:
+        longs = pa.list_(pa.int64())
+        types = {"part": pa.int32(), "segment": pa.int32(), "doc_ids": longs, "lengths": longs, "ids": pa.binary(), "used": longs, "times": longs}
+        schema = pa.schema(types.items())
+
         def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part, number, size = TaskContext.get().partitionId(), 0, 0
             encode_texts, end = word_encoder(vocabulary, dtype), np.array([end_id], dtype).tobytes()
             docs: list[int | None] = []
             blobs: list[bytes] = []
+            times = np.zeros(0, np.int64)
 
             def row() -> pa.RecordBatch:
-                columns = [pa.array([part], pa.int32()), pa.array([number], pa.int32()), pa.array([docs], pa.list_(pa.int64()))]
-                columns += [pa.array([[len(b) // len(end) for b in blobs]], pa.list_(pa.int64())), pa.array([b"".join(blobs)], pa.binary())]
-                return pa.RecordBatch.from_arrays(columns, ["part", "segment", "doc_ids", "lengths", "ids"])
+                nonlocal times
+                ids = b"".join(blobs)
+                found = np.bincount(np.frombuffer(ids, dtype), minlength=len(times))
+                found[: len(times)] += times
+                times = found
+                return pa.RecordBatch.from_pylist([{"part": part, "segment": number, "doc_ids": docs, "lengths": [len(b) // len(end) for b in blobs], "ids": ids}], schema)
 
             for batch in batches:
                 for i in range(0, batch.num_rows, 4096):
@@ -257,11 +265,14 @@ class TokenFiles:
                             number, size, docs, blobs = number + 1, 0, [], []
             if docs:
                 yield row()
+            # The last row of a task says how often it met each id.
+            used = np.flatnonzero(times)
+            yield pa.RecordBatch.from_pylist([{"part": part, "used": used.tolist(), "times": times[used].tolist()}], schema)
 
         text = F.coalesce(F.encode("text", "UTF-8"), F.lit(b""))
         rows = documents.select("doc_id", F.xxhash64(text).alias("tie"), text.alias("text"))
         ordered = rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie").select("doc_id", "text")
-        return ordered.mapInArrow(segments, "part int, segment int, doc_ids array<long>, lengths array<long>, ids binary")
+        return ordered.mapInArrow(segments, "part int, segment int, doc_ids array<long>, lengths array<long>, ids binary, used array<long>, times array<long>")
 
     def read(self, with_ids: bool = True) -> DataFrame:
         """One row per document, decoded from the files: ``doc_id, start, n_tokens, ids_crc32, ids``.

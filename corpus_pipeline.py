@@ -7,9 +7,10 @@ written as Parquet in the session's shared folder and read again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesight.llm.decontaminate import without_leaks
-from salesight.llm.jaccard import similar_documents
+from salesight.llm.jaccard import similar_documents, text_key
 from salesight.llm.mixture import Mixture
 from salesight.llm.queries import TOXIC, toxicity_model, vocabulary
 from salesight.llm.tables import Workspace
@@ -24,10 +25,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of similar documents, the one with the smallest id."""
+    """Of each group of similar documents, the one with the smallest id; rows equal in id and text count once."""
     groups = similar_documents(Workspace(spark, "near"), docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("copy"), F.col("text_key").alias("copy_key"))
+    keyed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs["doc_id"].alias("id"), text_key(docs["text"]).alias("key"))
+    kept = keyed.join(copies, (F.col("id") == F.col("copy")) & (F.col("key") == F.col("copy_key")), "left_anti")
+    return kept.dropDuplicates(["id", "key"]).select("row.*")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

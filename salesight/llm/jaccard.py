@@ -118,17 +118,23 @@ def _frequency_ranks(work: Workspace, texts: DataFrame, size: int) -> np.ndarray
     return ranks.reshape(-1)
 
 
+def text_key(text: Column) -> Column:
+    """Tells apart the texts of rows that share an id; null counts as empty."""
+    return F.xxhash64(F.coalesce(F.encode(text, "UTF-8"), F.lit(b"")))
+
+
 def similar_documents(work: Workspace, documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """One row per document: ``doc_id, n_shingles, component_id``.
+    """One row per document: ``doc_id, n_shingles, component_id, text_key``.
 
     Documents are linked when ``100 * intersection >= percent * union`` holds
     for their sets of distinct ``shingle``-word shingles, and a component is
     what links connect; its smallest ``doc_id`` names it. Documents without
     words or text are alone. Rows with a null ``doc_id`` neither link nor get a
-    component. Rows that repeat an id and text form one component.
+    component. Rows that share an id are judged each by its own text, of which
+    ``text_key`` is the hash (see :func:`text_key`).
     """
     text = F.encode("text", "UTF-8")
-    texts = documents.select("doc_id", F.coalesce(text, F.lit(b"")).alias("text"))
+    texts = documents.select("doc_id", F.coalesce(text, F.lit(b"")).alias("text"), text_key(F.col("text")).alias("text_key"))
     ranks = work.spark.sparkContext.broadcast(_frequency_ranks(work, texts, shingle))
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,9 +154,9 @@ def similar_documents(work: Workspace, documents: DataFrame, shingle: int = 5, p
                     centre = float(common.mean()) if prefix else 0.0
                     rows.append((len(s), *key, centre, s[order].view(np.int64), np.packbits(flips.astype(np.uint8)).view(np.int64)))
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64())))]
-                yield pa.RecordBatch.from_arrays([some["doc_id"], *columns], ["doc_id", "n", "key1", "key2", "centre", "prefix", "parity"])
+                yield pa.RecordBatch.from_arrays([some["doc_id"], some["text_key"], *columns], ["doc_id", "text_key", "n", "key1", "key2", "centre", "prefix", "parity"])
 
-    schema = "doc_id long, n long, key1 long, key2 long, centre double, prefix array<long>, parity array<long>"
+    schema = "doc_id long, text_key long, n long, key1 long, key2 long, centre double, prefix array<long>, parity array<long>"
     profiles = work.save(texts.mapInArrow(profile, schema), "profiles")
 
     # Equal sets have equal answers: the smallest id stands for all of them.
@@ -232,9 +238,8 @@ def similar_documents(work: Workspace, documents: DataFrame, shingle: int = 5, p
     near_misses = among_lists(unlike, crowded.join(by_pivot(candidates), ["id", "pivot"], "left_semi"), "near_misses")
     links = answers.union(linked(missed.union(near_misses).distinct(), "late_answers")).where("linked").select("a", "b")
 
-    names = sets.select("id", "set")
-    edges = links.join(names.withColumnRenamed("id", "a").withColumnRenamed("set", "set_a"), "a")
-    edges = edges.join(names.withColumnRenamed("id", "b").withColumnRenamed("set", "set_b"), "b").select(F.col("set_a").alias("a"), F.col("set_b").alias("b"))
-    groups = connected(work, edges)
-    found = profiles.join(sets.select(*keys, "set"), keys, "left").join(groups, F.col("set") == F.col("node"), "left")
-    return found.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "set", "doc_id").alias("component_id"))
+    groups = connected(work, links)
+    names = groups.join(sets.select("id", "set"), F.col("node") == F.col("id")).groupBy("component").agg(F.min("set").alias("name"))
+    named = groups.join(names, "component").select("node", "name")
+    found = profiles.join(sets.select(*keys, "id", "set"), keys, "left").join(named, F.col("id") == F.col("node"), "left")
+    return found.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("name", "set", "doc_id").alias("component_id"), "text_key")

@@ -75,6 +75,19 @@ def test_near_duplicates_match_all_pairs(spark, work):
     assert len(set(group.values())) < len(sets) - 8
 
 
+def test_rows_that_share_an_id_are_judged_by_their_own_texts(spark):
+    import corpus_pipeline
+
+    words = [f"w{i}" for i in range(60)]
+    text, near, other = " ".join(words), " ".join([*words[:-1], "x"]), " ".join(reversed(words))
+    rows = [(3, text, "en", 1), (5, near, "en", 1), (5, other, "en", 1), (5, other, "en", 1), (6, None, None, None), (6, "", None, None), (7, "", None, None), (None, text, None, None)]
+    documents = spark.createDataFrame(rows, SCHEMA)
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents, "")
+    assert kept.columns == documents.columns
+    found = sorted(((r.doc_id or 0), r.text or "") for r in kept.collect())
+    assert found == [(0, text), (3, text), (5, other), (6, ""), (7, "")]
+
+
 def test_exact_duplicates_survive_hash_collisions(spark, work):
     rows = made_up_texts()
     normal = {d: re.sub(r"[\x20\x09-\x0D]+", " ", t or "") for d, t, *_ in rows}

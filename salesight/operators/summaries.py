@@ -101,12 +101,12 @@ def report_top_products(m: DataFrame, k: int = TOP_K) -> DataFrame:
     )
 
 
-def dashboard_series(m: DataFrame, k: int = TOP_K) -> DataFrame:
+def dashboard_series(by_customer: DataFrame, by_product: DataFrame, k: int = TOP_K) -> DataFrame:
     """Both dashboard series in one result: (chart, label, value)."""
-    spending = sales_by_cus(m).select(
+    spending = sales_by_cus(by_customer).select(
         F.lit("customer_spending").alias("chart"), F.col("name").alias("label"), F.col("customer_spending").alias("value")
     )
-    top = top_selling(m, k).select(
+    top = top_selling(by_product, k).select(
         F.lit("top_products").alias("chart"), F.col("product_id").cast("string").alias("label"), F.col("sale_value").alias("value")
     )
     return spending.unionByName(top)

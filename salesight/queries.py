@@ -202,16 +202,8 @@ def report_top_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dashboard_series(spark: SparkSession, folder: str) -> DataFrame:
-    """Both chart series from one fold of the sales at (customer, product) grain."""
-    m = _known(spark, folder, ["product_id"], with_fields=True)
-    by_customer = enrich.fold(m.select("customer_id", "name", *enrich.MEASURE_COLUMNS), ["customer_id", "name"])
-    spending = summaries.sales_by_cus(by_customer).select(
-        F.lit("customer_spending").alias("chart"), F.col("name").alias("label"), F.col("customer_spending").alias("value")
-    )
-    top = summaries.top_selling(m).select(
-        F.lit("top_products").alias("chart"), F.col("product_id").cast("string").alias("label"), F.col("sale_value").alias("value")
-    )
-    return spending.unionByName(top)
+    """Both chart series; each folds the sales at the grain and from the columns that it needs."""
+    return summaries.dashboard_series(_known(spark, folder, with_fields=True), _known(spark, folder, ["product_id"]))
 
 
 # -- further summaries ---------------------------------------------------------------
@@ -444,6 +436,11 @@ def weather_requests(spark: SparkSession, folder: str) -> DataFrame:
     return weather_service.weather_requests(users.customers(tables.user_records(spark, folder)))
 
 
+def weather_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest raw reply for every distinct customer location, from the stored replies."""
+    return weather_service.recorded_weather(weather_requests(spark, folder), tables.weather_replies(spark, folder))
+
+
 # -- incremental and partitioned storage ------------------------------------------------
 
 

@@ -92,6 +92,17 @@ def fetch_weather(
     return replies.select(*[f.name for f in REPLY_SCHEMA.fields])
 
 
+def recorded_weather(requests: DataFrame, replies: DataFrame) -> DataFrame:
+    """Answers each request from stored replies instead of the service, with the latest answer for its place.
+
+    Raw replies are kept as they came, failed ones included. Status and body
+    are NULL at places that never had an answer.
+    """
+    latest = F.max_by(F.struct("requested_at", "status", "body"), F.struct("requested_at", "request_id"))
+    places = replies.where("status IS NOT NULL").groupBy("lat", "lon").agg(latest.alias("reply"))
+    return requests.join(places, ["lat", "lon"], "left").select("lat", "lon", "url", "reply.*")
+
+
 def replies_per_customer(customers: DataFrame, replies: DataFrame) -> DataFrame:
     """Tags each reply with the customers at its location: one row per located customer."""
     return customers.select("customer_id", "lat", "lon").join(
@@ -115,3 +126,11 @@ SELECT lat, lon,
        COUNT(*) AS n_customers
 FROM cur WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY lat, lon
 """
+
+WEATHER_LOOKUP_SQL = f"""
+WITH asked AS ({WEATHER_REQUESTS_SQL}),
+latest AS (
+  SELECT * FROM weather_replies WHERE status IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY lat, lon ORDER BY requested_at DESC, request_id DESC) = 1)
+SELECT lat, lon, url, requested_at, status, body FROM asked LEFT JOIN latest USING (lat, lon)
+"""

@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from salesight.operators import baskets, quality
+from salesight.operators import analytics, baskets, quality
 from salesight.plans import partitioned
 from salesight.sources import directory
 
@@ -54,3 +54,20 @@ def test_an_odd_element_does_not_spoil_its_directory_page(spark):
     pages = spark.createDataFrame(pages, "fetch_id long, page long, status int, body string").withColumn("fetched_at", F.current_timestamp())
     assert {r.customer_id for r in directory.directory_users(pages).collect()} == {6, 9}
     assert [r.page for r in directory.failed_pages(pages).collect()] == [1]
+
+
+def test_cohorts_count_each_customer_from_the_first_purchase(spark):
+    bought = [(1, "2023-12-01"), (1, "2024-02-01"), (2, "2023-12-01"), (2, "2024-01-01"), (2, "2024-02-01"), (3, "2024-02-01")]
+    active = spark.createDataFrame(bought, "customer_id long, day string").selectExpr("customer_id", "date(day) AS month_start")
+    found = sorted(tuple(r) for r in analytics.cohort_retention(active).collect())
+    assert found == [("2023-12", 0, 2, 2), ("2023-12", 1, 1, 2), ("2023-12", 2, 2, 2), ("2024-02", 0, 1, 1)]
+
+
+def test_rollup_adds_years_and_a_total(spark):
+    # Values are cents; a month may hold no valued sale, and sales without a date are left out.
+    rows = [(2023, 12, 2, 150), (2024, 1, 1, None), (2024, 2, 1, 1000), (2024, 2, 3, 25), (None, None, 9, 9999)]
+    found = analytics.revenue_rollup(spark.createDataFrame(rows, "year int, month int, n_rows long, value long")).collect()
+    assert {tuple(r) for r in found} == {
+        ("month", 2023, 12, 2, 1.5), ("month", 2024, 1, 1, 0.0), ("month", 2024, 2, 4, 10.25),
+        ("year", 2023, None, 2, 1.5), ("year", 2024, None, 5, 10.25), ("total", None, None, 7, 11.75),
+    }

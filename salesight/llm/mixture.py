@@ -6,10 +6,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesight.llm.tables import WORD, Workspace, running_start
+from salesight.llm.tables import SPACE, WORD, Workspace, running_start
 
 #: numpy draws exact hypergeometric counts below this total; larger ones are split in proportion first.
 EXACT_DRAW = 10**9
@@ -87,6 +87,14 @@ def permuted(index: np.ndarray, size: int, key: list[int]) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def _runs(parts: Column) -> Column:
+    """First word and end of each run of adjoining ``parts``, which are in order."""
+    end = lambda p: p["from"] + p["words"]
+    first = F.filter(parts, lambda p, i: (i == 0) | (end(F.get(parts, i - 1)) != p["from"]))
+    last = F.filter(parts, lambda p, i: (i == F.size(parts) - 1) | (F.get(parts, i + 1)["from"] != end(p)))
+    return F.zip_with(first, last, lambda a, b: F.struct(a["from"].cast("int").alias("from"), end(b).cast("int").alias("to")))
+
+
 class Mixture:
     """A mix of documents: which blocks of which source fill each slot, and what that takes of every document.
 
@@ -153,10 +161,11 @@ class Mixture:
         return found.select("doc_id", "size", "source_size", "target", F.coalesce("sum", F.lit(0)).cast("long").alias("taken"))
 
     def texts(self, documents: DataFrame) -> DataFrame:
-        """The mixed texts: a row of ``documents`` for each pass that takes any of it.
+        """The mixed texts: rows of ``documents`` for what each pass takes of them.
 
         A pass that takes the whole document keeps its text as it is. One that
-        takes only some blocks keeps their words, joined by spaces. ``n_chars``
+        takes only some blocks gives a row for each run of neighbouring blocks,
+        cut from the text from the run's first word to its last. ``n_chars``
         follows the text where the column exists.
         """
         pieces = self._pieces()
@@ -169,9 +178,12 @@ class Mixture:
         kept = documents.withColumn("key", F.xxhash64(F.coalesce("text", F.lit("")))).dropDuplicates(["doc_id", "key", "source"])
         same = kept["doc_id"].eqNullSafe(passes["doc_id"]) & (kept["key"] == passes["text_key"]) & kept["source"].eqNullSafe(passes["source"])
         found = kept.join(passes, same)
-        words = F.regexp_extract_all(kept["text"], F.lit(WORD), F.lit(0))
-        some = F.flatten(F.transform("parts", lambda p: F.slice(words, (p["from"] + 1).cast("int"), p["words"].cast("int"))))
-        text = F.when(F.col("held") == F.col("size"), kept["text"]).otherwise(F.array_join(some, " "))
+        # The lambda binds the words, which would else be found anew for each run.
+        words = F.array(F.regexp_extract_all(kept["text"], F.lit(f"{WORD}{SPACE}*"), F.lit(0)))
+        cut = lambda w, run: F.rtrim(F.array_join(F.slice(w, run["from"] + 1, run["to"] - run["from"]), ""), F.lit(" \t\n\v\f\r"))
+        some = F.flatten(F.transform(words, lambda w: F.transform(_runs(F.col("parts")), lambda run: cut(w, run))))
+        found = found.withColumn("mixed", F.explode(F.when(F.col("held") == F.col("size"), F.array(kept["text"])).otherwise(some)))
+        text = F.col("mixed")
         columns = {c: kept[c] for c in documents.columns} | {"text": text}
         if "n_chars" in columns:
             columns["n_chars"] = F.length(text).cast(documents.schema["n_chars"].dataType)

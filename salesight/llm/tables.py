@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from salesight.plans.workspace import new_run_dir
 
 #: ASCII white space; words are the runs between it.
+SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
 

@@ -120,6 +120,21 @@ def test_mixture_takes_near_the_targets_and_reruns_agree(spark, work):
     assert Mixture(Workspace(spark, "empty"), documents.limit(0)).taken().collect() == []
 
 
+def test_mixed_texts_are_contiguous_parts(spark, work):
+    rng = random.Random(5)
+    rows = [(i, " \n" + "".join(w + rng.choice([" ", "\n", " \t "]) for w in words(rng, rng.randint(1, 90))), "abc"[i % 3], "k", "s") for i in range(60)]
+    mix = Mixture(work, spark.createDataFrame(rows, DOCUMENTS), block_words=8, shard_slots=64)
+    taken = {r.doc_id: r.taken for r in mix.taken().collect()}
+    found = [(r.doc_id, r.text) for r in mix.texts(spark.createDataFrame(rows, DOCUMENTS)).collect()]
+    assert all(t in rows[i][1] and (t == rows[i][1] or t == t.strip()) for i, t in found)
+    # Neighbouring blocks stay together.
+    assert any(t != rows[i][1] and len(t.split()) > 8 for i, t in found)
+    held = Counter()
+    for i, t in found:
+        held[i] += len(t.split())
+    assert held == +Counter(taken)
+
+
 def test_toxicity_learns_unknown_insults(spark, work):
     # Labels and insults are made up for the test.
     rng = random.Random(4)

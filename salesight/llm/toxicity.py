@@ -17,23 +17,55 @@ from salesight.llm.tables import Workspace
 # Words that the grammar knows in English, German, French and Spanish.
 NEGATION = "not no never isn't aren't wasn't don't doesn't nicht kein keine nie pas jamais aucun no nunca ningún"
 TARGET = "you your you're yourself he she they dich dir dein du ihr toi ton ta tu vous votre tú ti eres usted ustedes"
+# Of the targets, those that can be a verb's object after it, and those that German, French and Spanish also put before it.
+OBJECT = "you your yourself toi ton ta votre ti usted ustedes"
+FRONTED = "dich dir dein euch te vous"
 THREAT = "kill hurt destroy beat stab shoot burn töten umbringen tuer frapper matar golpear"
 INSULTS = "idiot idiots moron stupid dumb loser losers pathetic worthless disgusting scum trash clown jerk fool imbecile vermin dumm dummkopf abschaum trottel versager stupide débile ordure minable estúpido imbécil basura escoria"
 REPORT = "said says called claims claimed quoted wrote reported alleged sagte nannte dit appelle dijo llamó"
+# Words after which a verb's object no longer follows.
+LINK = "until till before after while when whenever if because so that which who but for to bis bevor während wenn weil damit dass aber für um jusqu'à avant pendant quand si parce que qui mais pour hasta antes mientras cuando porque pero para"
 
-#: Classes of symbols that the transducers read.
-OTHER, INSULT, THREATEN, TARGETED, NEGATED, REPORTED, STOP = range(7)
-CLASSES = range(7)
+#: Classes of symbols that the transducers read; those up to BEFORE can add weight.
+OTHER, INSULT, THREATEN, AFTER, BEFORE, TARGETED, NEGATED, REPORTED, LINKED, COMMA, STOP = CLASSES = range(11)
 
-TOKEN = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[.!?;\n]+")
+TOKEN = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[.!?;\n]+|,")
 
 # A transducer maps (state, class) to (next state, weight factor of what is read there).
-# Negation softens an insult or threat within three symbols after it.
-NEGATION_FST = {(s, c): ((3 if c == NEGATED else 0 if c == STOP else max(0, s - 1)), 0.4 if s and c in (INSULT, THREATEN) else 1.0) for s in range(4) for c in CLASSES}
+
+
+def _negation(state: tuple[int, int], kind: int) -> tuple[tuple[int, int], float]:
+    """Softens an insult or threat within three symbols after a negation; a threat stays softened until its target comes."""
+    near, softened = state
+    if kind == STOP:
+        return (0, 0), 1.0
+    soft = softened if kind in (AFTER, BEFORE) else near
+    after = 3 if kind == NEGATED else near if kind == COMMA else max(0, near - 1)
+    return (after, int(near > 0) if kind == THREATEN else softened), 0.4 if soft and kind <= BEFORE else 1.0
+
+
+def _aim(state: tuple[int, int], kind: int) -> tuple[tuple[int, int], float]:
+    """Strengthens an insult after a target in its clause; a threat counts only with a target as its object.
+
+    The state holds whether a target was named (2: in a form that stands before
+    its verb) and whether a threat still waits for its object.
+    """
+    named, waiting = state
+    if kind == STOP:
+        return (0, 0), 1.0
+    if kind in (AFTER, BEFORE):
+        return (2 if kind == BEFORE and not waiting else max(named, 1), 0), float(waiting)
+    if kind == THREATEN:
+        return (named, int(named < 2)), float(named == 2)
+    if kind in (LINKED, COMMA):
+        return (named, 0), 1.0
+    return (max(named, 1) if kind == TARGETED else named, waiting), 1.5 if named and kind == INSULT else 1.0
+
+
+NEGATION_FST = {(s, c): _negation(s, c) for s in product(range(4), range(2)) for c in CLASSES}
 # Reported speech softens the rest of its clause.
-REPORT_FST = {(s, c): (0 if c == STOP else 1 if c == REPORTED else s, 0.6 if s and c in (INSULT, THREATEN) else 1.0) for s in range(2) for c in CLASSES}
-# A target named earlier in the clause strengthens what is aimed at it; a threat counts only with one.
-TARGET_FST = {(s, c): (0 if c == STOP else 1 if c == TARGETED else s, (1.5 if s else 1.0) if c == INSULT else float(s) if c == THREATEN else 1.0) for s in range(2) for c in CLASSES}
+REPORT_FST = {(s, c): (0 if c == STOP else 1 if c == REPORTED else s, 0.6 if s and c <= BEFORE else 1.0) for s in range(2) for c in CLASSES}
+TARGET_FST = {(s, c): _aim(s, c) for s in product(range(3), range(2)) for c in CLASSES}
 
 
 def compose(*parts: dict) -> tuple[list[list[int]], list[list[float]]]:
@@ -53,12 +85,12 @@ class Vocabulary(dict):
 
     def __init__(self, lexicon: dict[str, float]) -> None:
         self.lexicon = lexicon
-        for kind, words in ((REPORTED, REPORT), (TARGETED, TARGET), (NEGATED, NEGATION), (THREATEN, THREAT)):
+        for kind, words in ((LINKED, LINK), (REPORTED, REPORT), (TARGETED, TARGET), (AFTER, OBJECT), (BEFORE, FRONTED), (NEGATED, NEGATION), (THREATEN, THREAT)):
             self.update({w: (kind, 1.0) for w in words.split()})
 
     def __missing__(self, word: str) -> tuple[int, float]:
         if not word[0].isalpha():
-            return STOP, 0.0
+            return (COMMA if word == "," else STOP), 0.0
         weight = self.lexicon.get(word) or max(self.lexicon.get(word[:n] + "*", 0.0) if len(word) > n else 0.0 for n in STEMS)
         if len(self) < 500_000:
             self[word] = (INSULT if weight else OTHER), weight
@@ -73,7 +105,7 @@ def clause_evidence(text: str, vocabulary: Vocabulary, grammar: tuple, most: flo
     for word in TOKEN.findall(text.lower()):
         kind, weight = vocabulary[word]
         if kind:
-            if kind <= THREATEN:
+            if kind <= BEFORE:
                 clause += weight * factor[state][kind]
             elif kind == STOP:
                 total += min(clause, most)

@@ -15,11 +15,11 @@ import pytest
 from salesight.llm.decontaminate import MASKS, find_leaks, without_leaks
 from salesight.llm.mixture import Mixture, permuted, shard_counts, source_targets
 from salesight.llm.perspectives import rotate_perspectives
-from salesight.llm.queries import vocabulary
+from salesight.llm.queries import TOXIC, vocabulary
 from salesight.llm.shards import shard_documents
 from salesight.llm.tables import Workspace
 from salesight.llm.token_files import BLOCK, TokenFiles, canonical_codes, code_lengths, decode, decoding_table, encode
-from salesight.llm.toxicity import ToxicityModel
+from salesight.llm.toxicity import NEGATION_FST, REPORT_FST, TARGET_FST, ToxicityModel, Vocabulary, clause_evidence, compose
 from salesight.llm.url_filter import filter_captures
 
 DOCUMENTS = "doc_id long, text string, source string, key string, start string"
@@ -154,6 +154,20 @@ def test_toxicity_learns_unknown_insults(spark, work):
     assert untrained.score(documents.limit(0)).collect() == []
 
 
+def test_threats_count_with_the_target_as_their_object(spark, work):
+    # All sentences are made up for the test.
+    threats = ["I will kill you", "we will hurt you", "I'll burn your house down", "Ich werde dich töten", "je vais te tuer"]
+    harmless = ["They burn wood", "You beat the eggs until you see foam", "If you beat the eggs, you get foam", "You can kill the process", "Kill it. You are done"]
+    vocabulary, grammar = Vocabulary({}), compose(NEGATION_FST, REPORT_FST, TARGET_FST)
+    assert [clause_evidence(t, vocabulary, grammar) for t in threats + harmless] == [1.0] * 5 + [0.0] * 5
+    softened = ["I will not kill you", "I would never hurt a single one of all of you"]
+    assert [clause_evidence(t, vocabulary, grammar) for t in softened] == [0.4, 0.4]
+    documents = spark.createDataFrame([(1, "I will kill you. We will hurt you."), (2, ". ".join(harmless)), (3, "")], "doc_id long, text string")
+    model = ToxicityModel(work, documents, spark.createDataFrame([], "doc_id long, toxic int"))
+    scores = {r.doc_id: r.score for r in model.score(documents).collect()}
+    assert scores[1] >= TOXIC > scores[2] == scores[3]
+
+
 def test_lists_hold_as_of_the_fetch(spark):
     day = lambda n: dt.datetime(2024, 1, n)
     entries = [("bad.example", day(5), "block"), ("bad.example", day(9), "remove"), ("ok.bad.example", day(6), "allow"), ("x.example", day(1), "block"), ("x.example", day(1), "allow"), (None, day(1), "block")]

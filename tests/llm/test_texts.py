@@ -56,6 +56,15 @@ def test_leaks_tolerate_replaced_words(spark):
     assert find_leaks(documents.limit(0), benchmark).collect() == [] and without_leaks(documents, benchmark.limit(0)).count() == 7
 
 
+def test_short_and_unspaced_items_leak_word_for_word(spark):
+    # Questions and documents are made up for the test.
+    items = [(1, "Which river flows through Lower Elbia?"), (2, "月亮上有水吗"), (3, "哪一座城市是这个国家最古老的首都"), (4, "yes"), (5, "Who built it?")]
+    texts = ["Quiz: which river flows through lower Elbia? Yes.", "Which river flows through upper Elbia? Who built it?", "他问月亮上有水吗然后走了", "请问哪一座城市是那个国家最古老的首都呢", "月亮上没有水"]
+    documents = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], DOCUMENTS)
+    found = find_leaks(documents, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.at_token) for r in found) == [(0, 1, 1), (2, 2, 2), (3, 3, 2)]
+
+
 def test_every_speaker_becomes_the_assistant(spark, work):
     # The dialogue is made up for the test.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob", None), (1, 3, "ann", "Bye"), (None, None, None, "alone")]

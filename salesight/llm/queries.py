@@ -13,6 +13,7 @@ from salesight.llm.jaccard import similar_documents
 from salesight.llm.mixture import Mixture
 from salesight.llm.perspectives import rotate_perspectives
 from salesight.llm.repeats import remove_repeats
+from salesight.llm.sentence_pieces import encode_pieces
 from salesight.llm.shards import shard_documents
 from salesight.llm.tables import Workspace
 from salesight.llm.token_files import TokenFiles
@@ -21,6 +22,8 @@ from salesight.sources.tables import read_table
 
 #: The tokenizer file of the token jobs, in the folder that TOKENIZER_DIR names.
 VOCABULARY = "word_bpe_49k.json"
+#: The SentencePiece model in the same folder.
+PIECE_MODEL = "piece_bpe_32k.model"
 #: Documents scored this or higher count as toxic.
 TOXIC = 0.7
 
@@ -90,3 +93,10 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """The documents as token files, read back: where each begins, its length and a checksum of its ids."""
     files = TokenFiles(Workspace(spark, "tokens"), read_table(spark, folder, "documents"), vocabulary(), end_id=1)
     return files.read(with_ids=False)
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents' SentencePiece ids and the texts decoded from them, as digests."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL), "rb") as file:
+        found = encode_pieces(read_table(spark, folder, "documents"), file.read())
+    return found.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))

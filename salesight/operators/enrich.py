@@ -145,4 +145,5 @@ WEATHER_TRANSACTION_SQL = f"""
 WITH {USER_WEATHER_CTE}
 SELECT order_id, weather_main, main_temp, main_humidity, wind_speed
 FROM sale_records JOIN uw USING (customer_id)
+WHERE customer_id IN (SELECT id FROM user_records)
 """

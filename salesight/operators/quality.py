@@ -20,8 +20,8 @@ from salesight.sources.tables import SALE_COLUMNS, SALE_RECORD_COLUMNS
 REKEY_ORDER = ["order_date", "customer_id", "product_id", "quantity", "price", "source_file", "line_no"]
 OUTLIER_MIN_ROWS = 10
 OUTLIER_SIGMAS = 3.0
-# Relative margin for rounding, so that a price right on the threshold never counts as beyond it.
-OUTLIER_MARGIN = 1e-9
+# Rounding error of the deviation: one price among ten lies exactly three deviations away, not beyond.
+OUTLIER_ROUNDING = 1e-12
 
 
 def repeated_ids(sales: DataFrame) -> DataFrame:
@@ -146,7 +146,7 @@ def price_outliers(sales: DataFrame, min_rows: int = OUTLIER_MIN_ROWS, sigmas: f
     deviation = F.col("price") - F.col("mean_price")
     return (
         priced.join(stats, "product_id")
-        .where(F.abs(deviation) > sigmas * (1 + OUTLIER_MARGIN) * F.col("sd"))
+        .where(F.abs(deviation) > sigmas * (1 + OUTLIER_ROUNDING) * F.col("sd"))
         .select("source_file", "line_no", "product_id", "price", "mean_price", (deviation / F.col("sd")).alias("z"))
     )
 
@@ -242,7 +242,7 @@ WITH p AS (SELECT source_file, line_no, product_id, price
 st AS (SELECT product_id, COUNT(*) AS n, AVG(price) AS m, stddev_pop(price) AS sd FROM p GROUP BY 1)
 SELECT source_file, line_no, product_id, price, m AS mean_price, (price - m) / sd AS z
 FROM p JOIN st USING (product_id)
-WHERE n >= 10 AND sd > 0 AND abs(price - m) > 3 * (1 + 1e-9) * sd
+WHERE n >= 10 AND sd > 0 AND abs(price - m) > 3 * (1 + 1e-12) * sd
 """
 
 LATE_SALES_SQL = f"""

@@ -25,7 +25,8 @@ CONDITION = T.StructType(
 )
 
 # Current-weather reply in metric units. ``cod`` arrives as a number or as
-# text, so it is read as text and cast afterwards.
+# text, so it is read as text and cast afterwards. Whole numbers that a service
+# may write with a fraction ("45.0") are read as DOUBLE and cast likewise.
 REPLY_SCHEMA = T.StructType(
     [
         T.StructField("coord", T.StructType([T.StructField("lon", T.DoubleType()), T.StructField("lat", T.DoubleType())])),
@@ -39,8 +40,8 @@ REPLY_SCHEMA = T.StructType(
                     T.StructField("feels_like", T.DoubleType()),
                     T.StructField("temp_min", T.DoubleType()),
                     T.StructField("temp_max", T.DoubleType()),
-                    T.StructField("pressure", T.LongType()),
-                    T.StructField("humidity", T.LongType()),
+                    T.StructField("pressure", T.DoubleType()),
+                    T.StructField("humidity", T.DoubleType()),
                 ]
             ),
         ),
@@ -50,7 +51,7 @@ REPLY_SCHEMA = T.StructType(
             T.StructType(
                 [
                     T.StructField("speed", T.DoubleType()),
-                    T.StructField("deg", T.LongType()),
+                    T.StructField("deg", T.DoubleType()),
                     T.StructField("gust", T.DoubleType()),
                 ]
             ),
@@ -75,6 +76,8 @@ REPLY_SCHEMA = T.StructType(
     ]
 )
 
+CAST_TO_WHOLE = ["main_pressure", "main_humidity", "wind_deg", "cod"]
+
 # The fields the job keeps from a reply.
 WEATHER_FIELDS = ["weather_main", "main_temp", "main_humidity", "wind_speed"]
 
@@ -106,7 +109,7 @@ def parse_weather_replies(replies: DataFrame) -> DataFrame:
         keep(first.getField("main")).alias("weather_main"),
         keep(first.getField("description")).alias("weather_description"),
         keep(F.col("r.main.temp")).alias("main_temp"),
-        keep(F.col("r.main.humidity")).alias("main_humidity"),
+        keep(F.col("r.main.humidity").try_cast("bigint")).alias("main_humidity"),
         keep(F.col("r.wind.speed")).alias("wind_speed"),
     )
 
@@ -191,7 +194,7 @@ def flatten_weather_replies(replies: DataFrame) -> DataFrame:
         ).alias("r"),
     )
     flat = unwrapped.select("request_id", "customer_id", *flatten_columns(one_condition, root=F.col("r")))
-    return flat.withColumn("cod", F.expr("try_cast(cod AS BIGINT)"))
+    return flat.withColumns({c: F.col(c).try_cast("bigint") for c in CAST_TO_WHOLE})
 
 
 def weather_condition_mix(snapshot: DataFrame) -> DataFrame:

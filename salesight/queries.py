@@ -149,8 +149,10 @@ def priced_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weather_transaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sale's weather; replies for customers who have left the directory are ignored."""
     sales = tables.sale_records(spark, folder).where(F.col("customer_id").isNotNull())
     snapshot = weather.user_weather(tables.weather_replies(spark, folder))
+    snapshot = snapshot.join(enrich.current_ids(tables.user_records(spark, folder)), "customer_id", "left_semi")
     return _appended(spark, "weather", enrich.weather_transaction(sales, snapshot))
 
 

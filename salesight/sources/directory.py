@@ -37,6 +37,8 @@ USER_SCHEMA = T.StructType(
         ),
     ]
 )
+# The coordinates of an entry that sends them as JSON numbers; text reads as NULL.
+NUMERIC_GEO = "address struct<geo: struct<lat: double, lng: double>>"
 DIRECTORY_COLUMNS = ["customer_id", "name", "username", "email", "lat", "lon"]
 
 
@@ -61,14 +63,18 @@ def directory_users(pages: DataFrame) -> DataFrame:
         F.explode(F.from_json(F.col("p.body"), "array<string>")).alias("element"),
     )
     # Each element is parsed by itself, so an odd one doesn't spoil its page.
-    users = users.select("fetched_at", "page", F.from_json("element", USER_SCHEMA).alias("user"))
-    users = users.select("fetched_at", "page", "user.*").where(F.col("id").isNotNull())
+    users = users.select(
+        "fetched_at", "page", F.from_json("element", USER_SCHEMA).alias("user"), F.from_json("element", NUMERIC_GEO).alias("sent")
+    )
+    users = users.select("fetched_at", "page", "user.*", F.col("sent.address.geo").alias("number")).where(F.col("id").isNotNull())
+    # Spark writes a small number's text with an exponent, which is no decimal text.
+    number = lambda c: F.when(F.col(c).between(-1e308, 1e308), F.col(c))  # not "NaN" or "Infinity"
     entry = F.struct(
         "name",
         "username",
         "email",
-        decimal_text(F.col("address.geo.lat")).alias("lat"),
-        decimal_text(F.col("address.geo.lng")).alias("lon"),
+        F.coalesce(decimal_text(F.col("address.geo.lat")), number("number.lat")).alias("lat"),
+        F.coalesce(decimal_text(F.col("address.geo.lng")), number("number.lng")).alias("lon"),
         "fetched_at",
     )
     latest = users.groupBy("id").agg(F.max_by(entry, F.struct("fetched_at", "page")).alias("u"))

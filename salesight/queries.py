@@ -17,7 +17,8 @@ from salesight.operators import analytics, approx, baskets, enrich, models, qual
 from salesight.plans.job import RunInputs, run_job, table_counts
 from salesight.plans.storage import ALL_TABLES, DETAIL_TABLES, SUMMARY_TABLES, TableStore
 from salesight.plans.workspace import new_database_name, new_run_dir
-from salesight.plans import incremental, partitioned
+from salesight.plans import history, incremental, partitioned, refresh
+from salesight.plans.committed import CommittedTables
 from salesight.plans.versioned import VersionedTable
 from salesight.sources import directory, sales_csv, tables, weather_service
 
@@ -623,3 +624,36 @@ def product_weather_lift(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue share of each product under each current weather condition relative to its overall share."""
     m = _known(spark, folder, ["product_id"]).join(_snapshot(spark, folder, "weather_main"), "customer_id")
     return analytics.product_weather_lift(m)
+
+
+# -- nightly refresh -----------------------------------------------------------------------
+
+REFRESH_FROM = "2024-12-01 00:00:00+00:00"
+
+
+def nightly_refresh(spark: SparkSession, folder: str, since: str = REFRESH_FROM) -> DataFrame:
+    """Stores the sales received before ``since``, refreshes all tables with the rest and the newer directory fetch.
+
+    Returns how each month's published revenue moved. The refresh is repeated, which changes nothing.
+    """
+    sales, replies = tables.sale_records(spark, folder), tables.weather_replies(spark, folder)
+    stored = CommittedTables(spark, f"{new_run_dir(spark, 'refresh')}/tables")
+    night = F.col("received_at") >= F.lit(since).cast("timestamp")
+    refresh.refresh(stored, "first load", sales.where(~night), directory.stored_customers(tables.user_records(spark, folder)), replies)
+    fetched = directory.latest_entries(tables.user_pages(spark, folder)).withColumnRenamed("id", "customer_id")
+    for _ in range(2):
+        refresh.refresh(stored, f"night of {since}", sales.where(night), fetched, replies)
+    return refresh.revenue_changes(stored, before=1, after=stored.version())
+
+
+def customer_history_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merges the newer directory fetch into the stored history and returns the versions it added.
+
+    The fetch is merged again, which adds nothing.
+    """
+    stored = CommittedTables(spark, f"{new_run_dir(spark, 'history')}/tables")
+    history.start_history(stored, history.tracked_entries(users.with_coordinates(tables.user_records(spark, folder))))
+    fetched = history.tracked_entries(directory.latest_entries(tables.user_pages(spark, folder)))
+    for turn in ("fetch", "repeated fetch"):
+        history.merge_fetch(stored, turn, fetched)
+    return stored.read("added_versions").select("customer_id", "name", "username", "email", "lat", "lon", "valid_from", "change")

@@ -84,6 +84,27 @@ def directory_users(pages: DataFrame) -> DataFrame:
     )
 
 
+# A directory entry with every field that the stored directory tracks.
+ENTRY_SCHEMA = (
+    "id long, name string, username string, email string, "
+    "address struct<street: string, suite: string, city: string, zipcode: string, geo: struct<lat: string, lng: string>>, "
+    "company struct<name: string, catchPhrase: string, bs: string>"
+)
+
+
+def latest_entries(pages: DataFrame) -> DataFrame:
+    """Per user id the entry of the latest usable page that holds it, with numeric ``lat`` and ``lon``."""
+    elements = pages.where(_usable()).select("fetched_at", "fetch_id", F.explode(F.from_json("body", "array<string>")).alias("element"))
+    entries = elements.select(
+        "fetched_at", "fetch_id", F.from_json("element", ENTRY_SCHEMA).alias("e"), F.from_json("element", NUMERIC_GEO).alias("sent")
+    ).where(F.col("e.id").isNotNull())
+    number = lambda c: F.when(F.col(c).between(-1e308, 1e308), F.col(c))
+    lat = F.coalesce(decimal_text(F.col("e.address.geo.lat")), number("sent.address.geo.lat"))
+    lon = F.coalesce(decimal_text(F.col("e.address.geo.lng")), number("sent.address.geo.lng"))
+    entry = F.struct("e.*", lat.alias("lat"), lon.alias("lon"), "fetched_at")
+    return entries.groupBy("e.id").agg(F.max_by(entry, F.struct("fetched_at", "fetch_id")).alias("u")).select("u.*")
+
+
 def fetch_pages(
     requests: DataFrame,
     transport_factory: Callable[[], http.Transport],

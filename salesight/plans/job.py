@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from salesight.functions import sale_cents
 from salesight.operators import enrich, summaries, users, weather
 from salesight.plans.storage import DETAIL_TABLES, SUMMARY_TABLES, TableStore
+from salesight.sources import sales_csv
 from salesight.sources.tables import SALE_COLUMNS
 
 
@@ -110,8 +111,28 @@ def run_job(
             pending.result()
 
 
+def run_from_files(
+    spark: SparkSession, files: str, user_records: DataFrame, weather_replies: DataFrame, store: TableStore, run_dir: str
+) -> None:
+    """The whole job with the sale files under ``files`` as its sales; rejected lines go to ``<run_dir>/quarantine``."""
+    classified = sales_csv.classify_lines(sales_csv.stage_sale_files(spark, files, f"{run_dir}/lines"))
+    sales_csv.rejected_lines(classified).select("source_file", "line").write.parquet(f"{run_dir}/quarantine")
+    sales_csv.valid_sales(classified).select(*SALE_COLUMNS).write.parquet(f"{run_dir}/sales")
+    run_job(spark, RunInputs(spark.read.parquet(f"{run_dir}/sales"), user_records, weather_replies), store, run_dir)
+
+
 def table_counts(store: TableStore, names: list[str]) -> DataFrame:
     return store.row_counts(names).select("table_name", F.col("row_count").cast("bigint"))
 
 
-__all__ = ["RunInputs", "run_job", "table_counts", "DETAIL_TABLES", "SUMMARY_TABLES", "TableStore"]
+__all__ = ["RunInputs", "run_job", "run_from_files", "table_counts", "DETAIL_TABLES", "SUMMARY_TABLES", "TableStore"]
+
+
+# Reference SQL (DuckDB): monthly revenue of the valid lines in the landed files.
+SALES_FILES_RUN_SQL = f"""
+WITH {sales_csv.LINES_CTE},
+v AS (SELECT strftime(CAST(f[6] AS DATE), '%Y-%m') AS month,
+             CAST(f[5] AS DECIMAL(18,2)) * CAST(f[4] AS BIGINT) AS sv
+      FROM c WHERE valid AND CAST(f[2] AS BIGINT) IN (SELECT id FROM user_records))
+SELECT month AS order_date, CAST(SUM(sv) AS DOUBLE) AS sale_value FROM v GROUP BY 1
+"""

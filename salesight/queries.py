@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesight.functions import clean_price, money_sum, month_label, sale_value, to_money
-from salesight.operators import analytics, approx, baskets, enrich, models, quality, summaries, users, weather
+from salesight.operators import analytics, approx, baskets, enrich, models, quality, recommend, summaries, users, weather
 from salesight.plans.job import RunInputs, run_job, table_counts
 from salesight.plans.storage import ALL_TABLES, DETAIL_TABLES, SUMMARY_TABLES, TableStore
 from salesight.plans.workspace import new_database_name, new_run_dir
@@ -657,3 +657,12 @@ def customer_history_merge(spark: SparkSession, folder: str) -> DataFrame:
     for turn in ("fetch", "repeated fetch"):
         history.merge_fetch(stored, turn, fetched)
     return stored.read("added_versions").select("customer_id", "name", "username", "email", "lat", "lon", "valid_from", "change")
+
+
+# -- recommendations and forecasts judged on later sales -----------------------------------
+
+
+def product_recommendations(spark: SparkSession, folder: str, before: str = "2024-10-01") -> DataFrame:
+    """Ten products for each customer that they haven't bought before a date, learned from all earlier sales."""
+    known = enrich.known_rows(tables.sale_records(spark, folder), tables.user_records(spark, folder))
+    return recommend.recommend_products(known.where(F.col("order_date") < F.lit(before).cast("timestamp_ntz")))

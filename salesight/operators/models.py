@@ -146,6 +146,7 @@ def purchase_features(active: DataFrame, snapshot: DataFrame, last_month) -> Dat
         "month_start",
         bought.alias("bought_now"),
         F.log1p(F.col("n_rows").cast("double")).alias("log_rows_now"),
+        F.log1p(F.sum("n_rows").over(history).cast("double")).alias("log_rows"),
         F.sum(bought).over(history).alias("months_active"),
         F.log1p(F.greatest(F.coalesce(to_money(F.sum("value").over(history)), F.lit(0.0)), F.lit(0.0))).alias("log_spend"),
         F.months_between("month_start", F.max(F.when(F.col("n_rows") > 0, F.col("month_start"))).over(history)).alias("months_since"),
@@ -157,7 +158,7 @@ def purchase_features(active: DataFrame, snapshot: DataFrame, last_month) -> Dat
     )
 
 
-FEATURES = ["bought_now", "log_rows_now", "months_active", "log_spend", "months_since", "tenure", "temp"]
+FEATURES = ["bought_now", "log_rows_now", "log_rows", "months_active", "log_spend", "months_since", "tenure", "temp"]
 
 
 def fit_repeat_purchase(train: DataFrame):

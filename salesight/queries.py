@@ -9,11 +9,13 @@ read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesight.functions import clean_price, money_sum, month_label, sale_value, to_money
-from salesight.operators import analytics, approx, baskets, enrich, models, quality, recommend, summaries, users, weather
+from salesight.operators import analytics, approx, baskets, enrich, evaluation, models, quality, recommend, summaries, users, weather
 from salesight.plans.job import RunInputs, run_job, table_counts
 from salesight.plans.storage import ALL_TABLES, DETAIL_TABLES, SUMMARY_TABLES, TableStore
 from salesight.plans.workspace import new_database_name, new_run_dir
@@ -666,3 +668,30 @@ def product_recommendations(spark: SparkSession, folder: str, before: str = "202
     """Ten products for each customer that they haven't bought before a date, learned from all earlier sales."""
     known = enrich.known_rows(tables.sale_records(spark, folder), tables.user_records(spark, folder))
     return recommend.recommend_products(known.where(F.col("order_date") < F.lit(before).cast("timestamp_ntz")))
+
+
+def repeat_purchase_evaluation(spark: SparkSession, folder: str, month: str = "2024-10") -> DataFrame:
+    """AUC and calibration of the repeat-purchase model on a month of which it has seen nothing."""
+    target = F.to_date(F.lit(f"{month}-01"))
+    active = _known(spark, folder, ["month_start"]).where(F.col("month_start").isNotNull())
+    active = active.select("customer_id", F.to_date("month_start").alias("month_start"), "value", "n_rows").checkpoint()
+    replies = tables.weather_replies(spark, folder).where(F.col("requested_at") < target)
+    last = dt.date.fromisoformat(f"{month}-01") - dt.timedelta(days=1)
+    features = models.purchase_features(active.where(F.col("month_start") < target), weather.user_weather(replies), last.replace(day=1)).checkpoint()
+    past = features.where("label is not null")
+    latest = features.where(F.col("month_start") == F.lit(last.replace(day=1)))
+    # Without a month to learn from, all customers score the same.
+    scored = latest.withColumn("p_buy", F.lit(0.5)) if past.isEmpty() else models.score(models.fit_repeat_purchase(past), latest)
+    buyers = active.where(F.col("month_start") == target).select("customer_id", F.lit(True).alias("bought"))
+    outcome = scored.select("customer_id", F.col("p_buy").alias("score")).join(buyers, "customer_id", "left")
+    return evaluation.judged_scores(outcome.fillna({"bought": False}))
+
+
+BACKTEST_MONTHS = [dt.date(2024, m, 1) for m in range(5, 11)]
+
+
+def spend_forecast_backtest(spark: SparkSession, folder: str, months: list[dt.date] = BACKTEST_MONTHS) -> DataFrame:
+    """The revenue forecast per product as it would have been made in past months, beside repeating the month before."""
+    m = _known(spark, folder, ["product_id", "month_start"]).where("month_start is not null and product_id is not null")
+    monthly = m.groupBy("product_id", F.to_date("month_start").alias("month_start")).agg(money_sum("value").alias("value"))
+    return evaluation.backtest(monthly.checkpoint(), months)

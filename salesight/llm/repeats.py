@@ -173,7 +173,9 @@ def remove_repeats(work: Workspace, documents: DataFrame, length: int = 400, dig
     reaches = tied.groupBy("digit", "reach").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("at"))
     reaches = work.save(reaches, "reaches")
     open_digits = reaches.groupBy("digit").agg(F.count(F.lit(1)).alias("kinds"), F.min("copies").alias("least")).where("kinds > 1 and least = 1")
-    probes = reaches.join(open_digits.select("digit"), "digit", "left_semi")
+    # Stored, so that the join is a plain one and Spark can split the rows of a frequent digit.
+    open_digits = work.save(open_digits.select("digit"), "open_digits")
+    probes = reaches.join(open_digits, "digit", "left_semi")
     probes = probes.select("at.key", "at.anchor", F.when(F.col("copies") > 1, 2).otherwise(1).alias("state"))
     whole = tied.join(reaches.where("copies > 1").select("digit", "reach"), ["digit", "reach"], "left_semi")
     marks = whole.select("key", "anchor", F.lit(0).alias("state")).union(probes)

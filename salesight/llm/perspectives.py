@@ -36,13 +36,15 @@ def rotate_perspectives(work: Workspace, turns: DataFrame, turns_per_part: int =
 
     Turns with equal numbers follow in order of role and text, null numbers come
     first, a null role is the speaker ``unknown``, a null text is empty. Markers
-    inside a text lose their first bar, so that no text can forge a message.
+    inside a text or a name lose their first bar, and line breaks in a name become
+    spaces, so that neither can forge a message.
     """
+    plain_marks = lambda c: F.replace(c, F.lit("<|im_"), F.lit("<im_"))
     rows = turns.select(
         "conv_id",
         "turn",
         F.coalesce("role", F.lit("unknown")).alias("role"),
-        F.replace(F.coalesce("text", F.lit("")), F.lit("<|im_"), F.lit("<im_")).alias("content"),
+        plain_marks(F.coalesce("text", F.lit(""))).alias("content"),
     )
     placed = running_start(work, rows, "turns", ["conv_id"], ["turn", "role", "content"], F.lit(1))
     placed = placed.withColumn("part", F.floor(F.col("start") / turns_per_part).cast("long"))
@@ -55,7 +57,7 @@ def rotate_perspectives(work: Workspace, turns: DataFrame, turns_per_part: int =
         own = m["role"] == F.col("speaker")
         system = m["role"] == "system"
         role = F.when(own, "assistant").when(system, "system").otherwise("user")
-        name = F.when(~own & ~system, m["role"])
+        name = F.when(~own & ~system, F.regexp_replace(plain_marks(m["role"]), r"\R", " "))
         head = F.concat(F.lit(BEGIN), role, F.coalesce(F.concat(F.lit(" name="), name), F.lit("")), F.lit("\n"))
         return F.struct(role.alias("role"), name.alias("name"), m["content"].alias("content"), own.alias("trained"), head.alias("head"))
 

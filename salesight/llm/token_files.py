@@ -35,6 +35,9 @@ LONGEST = 18
 #: Ids after which a segment ends with the current document.
 SEGMENT_IDS = 1 << 18
 
+#: Texts that tell whether a tokenizer lower-cases, drops white space and splits words from marks.
+PROBES = ["Two words", " Naïve, l'ÉTÉ...\n\tb2b!? (a)  end ", "漢字, x_y"]
+
 #: Latin letters whose lower case is one letter, then ASCII punctuation.
 PLAIN_WORD = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-įı-ɏ]+)(?P<marks>[!-/:-@\[-`{-~]*)$"
 
@@ -146,7 +149,6 @@ def id_type(vocabulary: str, end_id: int) -> str:
     return "<u2" if max(Tokenizer.from_str(vocabulary).get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
 
 
-@lru_cache(maxsize=1)
 def word_encoder(vocabulary: str, dtype: str, most_cached: int = 400_000) -> Callable[[pa.StringArray], list[bytes]]:
     """A function from texts to their ids as integers of type ``dtype``.
 
@@ -154,8 +156,8 @@ def word_encoder(vocabulary: str, dtype: str, most_cached: int = 400_000) -> Cal
     words from marks. White space always separates their tokens, so each
     distinct word of the texts is encoded once. Plain letters and the marks after
     them are a piece each, which go straight to the tokenizer's model; all other
-    words take its whole way. A Python worker keeps the encoder, and the pieces
-    it has met lately, from task to task.
+    words take its whole way. Under a tokenizer of another kind, which ``PROBES``
+    tell, whole texts do.
     """
     from tokenizers import Tokenizer
 
@@ -193,7 +195,11 @@ def word_encoder(vocabulary: str, dtype: str, most_cached: int = 400_000) -> Cal
         joined = memoryview(ids.buffers()[2] or b"")
         return [bytes(joined[begin:end]) for begin, end in pairwise(ends)]
 
-    return encode_texts
+    def encode_whole(texts: pa.StringArray) -> list[bytes]:
+        return [np.array(e.ids, dtype).tobytes() for e in tokenizer.encode_batch(as_list(texts), add_special_tokens=False)]
+
+    probes = pa.array(PROBES)
+    return encode_texts if encode_texts(probes) == encode_whole(probes) else encode_whole
 
 
 class TokenFiles:
@@ -236,10 +242,15 @@ class TokenFiles:
         longs = pa.list_(pa.int64())
         types = {"part": pa.int32(), "segment": pa.int32(), "doc_ids": longs, "lengths": longs, "ids": pa.binary(), "used": longs, "times": longs}
         schema = pa.schema(types.items())
+        # A Python worker keeps the value, and with it the encoder and the pieces met lately, from task to task.
+        kept = documents.sparkSession.sparkContext.broadcast({"vocabulary": vocabulary})
 
         def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part, number, size = TaskContext.get().partitionId(), 0, 0
-            encode_texts, end = word_encoder(vocabulary, dtype), np.array([end_id], dtype).tobytes()
+            state = kept.value
+            if "encoder" not in state:
+                state["encoder"] = word_encoder(state["vocabulary"], dtype)
+            encode_texts, end = state["encoder"], np.array([end_id], dtype).tobytes()
             docs: list[int | None] = []
             blobs: list[bytes] = []
             times = np.zeros(0, np.int64)

@@ -82,6 +82,14 @@ def revenue_changes(tables: CommittedTables, before: int, after: int) -> DataFra
     return both.select("order_date", zero("old_rows", "bigint"), "new_rows", zero("old_value", "double"), "new_value")
 
 
+def replace_summaries(tables: CommittedTables, name: str, summaries_by_name: dict[str, DataFrame]) -> None:
+    """Replaces the product list and the summaries together; until all are written, readers see the old ones."""
+    step = tables.begin(name)
+    for table, rows in summaries_by_name.items():
+        step.replace(table, rows)
+    step.commit()
+
+
 # Reference SQL (DuckDB): what a refresh at the start of December 2024 changes.
 NIGHTLY_REFRESH_SQL = """
 WITH old_ids AS (SELECT DISTINCT id FROM user_records),
@@ -96,3 +104,14 @@ SELECT month AS order_date, COUNT(*) FILTER (WHERE old) AS old_rows, COUNT(*) AS
        CAST(COALESCE(SUM(sv) FILTER (WHERE old), 0) AS DOUBLE) AS old_value, CAST(COALESCE(SUM(sv), 0) AS DOUBLE) AS new_value
 FROM s GROUP BY month
 """
+
+# Reference SQL (DuckDB): spending per name from the rows received before July 2024 and from all rows.
+SAFE_SUMMARY_REPLACE_SQL = """
+WITH u AS (SELECT id, name FROM user_records QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1),
+s AS (SELECT name, received_at < TIMESTAMPTZ '2024-07-01 00:00:00+00' AS old,
+        CAST(CAST(CASE WHEN isnan(price) THEN NULL ELSE price END AS VARCHAR) AS DECIMAL(18,2)) * quantity AS sv
+      FROM sale_records JOIN u ON customer_id = id WHERE name IS NOT NULL),
+o AS (SELECT name, CAST(COALESCE(SUM(sv), 0) AS DOUBLE) AS customer_spending FROM s WHERE old GROUP BY 1)
+SELECT 'old' AS stage, * FROM o UNION ALL SELECT 'broken', * FROM o
+UNION ALL SELECT 'new', name, CAST(COALESCE(SUM(sv), 0) AS DOUBLE) FROM s GROUP BY name
+"""

@@ -13,6 +13,8 @@ would otherwise replace them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,8 +91,21 @@ class TableStore:
         df.select(*[F.col(c).cast(t) for c, t in columns]).write.insertInto(self.qualified(name))
 
     def replace(self, name: str, df: DataFrame) -> None:
-        """Replaces the rows and schema of a table, keeping it at its location."""
-        df.write.mode("overwrite").format("parquet").option("path", self.path(name)).saveAsTable(self.qualified(name))
+        """Replaces the rows and schema of a table.
+
+        The rows go to a new folder, to which the table is switched once they
+        are complete: a write that fails leaves the old rows readable, and
+        ``df`` may read the table itself. The old folder is kept.
+        """
+        folder, table = f"{self.path(name)}-{uuid.uuid4().hex}", self.qualified(name)
+        df.write.parquet(folder)
+        if self.spark.catalog.tableExists(table):
+            if self.spark.table(table).dtypes == df.dtypes:
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+                self.spark.catalog.refreshTable(table)
+                return
+            self.spark.sql(f"DROP TABLE {table}")
+        self.spark.catalog.createTable(table, path=folder, source="parquet", schema=df.schema)
 
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))

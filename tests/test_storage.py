@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 from salesight import queries
 from salesight.operators import enrich, summaries, users
 from salesight.plans.job import run_job
+from salesight.plans.storage import TableStore
+from salesight.plans.workspace import new_database_name, new_run_dir
 from tests.conftest import assert_same_rows, duck_rows
 
 ONE_RUN_COUNTS_SQL = """
@@ -81,3 +86,16 @@ def test_full_run_stores_the_right_rows(spark, small_dir):
     run_job(spark, queries._inputs(spark, small_dir), store, run_dir)
     for name, sql in CONTENTS.items():
         assert_same_rows(store.table(name), small_dir, sql)
+
+
+def test_a_replacement_that_fails_leaves_the_old_rows(spark):
+    store = TableStore(spark, f"{new_run_dir(spark, 'test_replace')}/tables", new_database_name("test_replace"))
+    store.replace("products", spark.range(5).toDF("product_id"))
+    failing = spark.range(9).select(F.when(F.col("id") == 8, F.raise_error(F.lit("stopped")).cast("long")).otherwise(F.col("id")).alias("product_id"))
+    with pytest.raises(Exception, match="stopped"):
+        store.replace("products", failing)
+    assert store.table("products").count() == 5
+    store.replace("products", store.table("products").where("product_id > 2"))
+    assert sorted(r.product_id for r in store.table("products").collect()) == [3, 4]
+    store.replace("products", spark.range(1).selectExpr("'x' AS product_id"))
+    assert [r.product_id for r in store.table("products").collect()] == ["x"]

@@ -52,6 +52,10 @@ class CommittedTables:
     def applied(self, step: str) -> bool:
         return not self._commits().where(F.col("step") == step).isEmpty()
 
+    def applied_steps(self) -> set[str]:
+        """The names of all committed steps."""
+        return {r.step for r in self._commits().select("step").distinct().collect()}
+
     def parts(self, version: int) -> list[Part]:
         listed = self._commits().where((F.col("version") == version) & F.col("folder").isNotNull())
         return [Part(*r) for r in listed.select(*Part._fields).collect()]
@@ -76,12 +80,16 @@ def read_parts(spark: SparkSession, name: str, parts: list[Part], buckets: list[
 class Step:
     """Changes of one step. Tables read through it show what it has written so far."""
 
-    def __init__(self, tables: CommittedTables, name: str) -> None:
+    def __init__(self, tables: CommittedTables, name: str, after: Step | None = None) -> None:
         self.tables, self.name, self.spark = tables, name, tables.spark
-        self.before = tables.version()
-        self.parts = tables.parts(self.before)
+        self.before = tables.version() if after is None else after.before + 1
+        self.parts = tables.parts(self.before) if after is None else list(after.parts)
         self.folder = f"{tables.path}/{uuid.uuid4().hex}"
 
+    def then(self, name: str) -> Step:
+        """The step that follows this committed one, begun without reading the commits again."""
+        return Step(self.tables, name, after=self)
+
     def has(self, name: str) -> bool:
         return any(p.name == name for p in self.parts)
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesight.functions import money_sum, month_label
-from salesight.plans.versioned import VersionedTable
+from salesight.plans.committed import CommittedTables, Step
 
 
 def landed_files(sales: DataFrame) -> list[str]:
@@ -37,42 +37,49 @@ def stage_by_file(rows: DataFrame, path: str) -> DataFrame:
 
 
 class IncrementalSummary:
-    """An additive summary kept current by folding each file's contribution into the stored one.
+    """An additive summary kept current by merging each file's contribution into the keys it touches.
 
     ``contribution`` sums sale rows by ``source_file`` and the summary's keys.
+    Each file is a step of its own, so a file that is applied again changes nothing.
     """
 
     def __init__(
         self,
-        table: VersionedTable,
+        tables: CommittedTables,
+        name: str,
         keys: list[str],
         measures: list[str],
         contribution: Callable[[DataFrame], DataFrame],
     ):
-        self.table = table
+        self.tables = tables
+        self.name = name
         self.keys = keys
         self.measures = measures
         self.contribution = contribution
 
-    def apply(self, contributions: DataFrame) -> bool:
-        """Merges the contributions of files not applied yet; returns False when nothing was new."""
-        version = self.table.version()
-        fresh = contributions.join(self.table.applied_files(), "source_file", "left_anti") if version else contributions
-        files = fresh.select("source_file").distinct()
-        if files.isEmpty():
-            return False
-        columns = [*self.keys, *self.measures]
-        delta = fresh.select(*columns)
-        if version:
-            delta = self.table.read(version).select(*columns).unionByName(delta)
-        merged = delta.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures])
-        self.table.write(merged, files=files)
-        return True
+    def _sums(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures])
+
+    def apply(self, step: Step, contributions: DataFrame) -> None:
+        """Merges one file's contributions as ``step`` and commits it."""
+        step.merge(self.name, self.keys, contributions.select(*self.keys, *self.measures), self._sums)
+        step.commit()
+
+    def run(self, sales: DataFrame) -> int:
+        """Applies the landed files that were not applied yet, in arrival order; returns their number."""
+        done = self.tables.applied_steps()
+        files = [f for f in landed_files(sales) if f not in done]
+        if not files:
+            return 0
+        staged = stage_by_file(self.contribution(sales), f"{self.tables.path}/_by_file")
+        step = None
+        for file in files:
+            step = self.tables.begin(file) if step is None else step.then(file)
+            self.apply(step, staged.where(F.col("source_file") == file))
+        return len(files)
 
-    def run(self, sales: DataFrame) -> None:
-        staged = stage_by_file(self.contribution(sales), f"{self.table.path}_by_file")
-        for file in landed_files(sales):
-            self.apply(staged.where(F.col("source_file") == file))
+    def read(self) -> DataFrame:
+        return self.tables.read(self.name)
 
 
 def monthly_volume_contribution(known_priced: DataFrame) -> DataFrame:

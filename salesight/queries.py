@@ -458,23 +458,23 @@ def _known_priced(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_volume_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Keeps stored monthly revenue current by merging each newly landed file."""
     priced = _known_priced(spark, folder)
-    table = VersionedTable(spark, f"{new_run_dir(spark, 'monthly_volume')}/monthly_volume")
+    stored = CommittedTables(spark, f"{new_run_dir(spark, 'monthly_volume')}/tables")
     summary = incremental.IncrementalSummary(
-        table, ["order_date"], ["value"], incremental.monthly_volume_contribution
+        stored, "monthly_volume", ["order_date"], ["value"], incremental.monthly_volume_contribution
     )
     summary.run(priced)
-    return table.read().select("order_date", to_money("value").alias("sale_value"))
+    return summary.read().select("order_date", to_money("value").alias("sale_value"))
 
 
 def customer_spending_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Keeps stored spending per customer current by merging each newly landed file."""
     priced = _known_priced(spark, folder)
-    table = VersionedTable(spark, f"{new_run_dir(spark, 'customer_spending')}/customer_spending")
+    stored = CommittedTables(spark, f"{new_run_dir(spark, 'customer_spending')}/tables")
     summary = incremental.IncrementalSummary(
-        table, ["customer_id"], ["n_rows", "value"], incremental.customer_spending_contribution
+        stored, "customer_spending", ["customer_id"], ["n_rows", "value"], incremental.customer_spending_contribution
     )
     summary.run(priced)
-    return table.read().select(
+    return summary.read().select(
         "customer_id", F.col("n_rows").cast("bigint"), to_money("value").alias("customer_spending")
     )
 

@@ -116,6 +116,10 @@ class Step:
         self.parts = [p for p in self.parts if p.name != name] + written
         return read_parts(self.spark, name, written)
 
+    def drop(self, name: str) -> None:
+        """Takes a table away; it may be written anew in the same step."""
+        self.parts = [p for p in self.parts if p.name != name]
+
     def merge(self, name: str, keys: list[str], rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replaces the rows of the touched buckets by ``combine`` of their old and new rows together.
 

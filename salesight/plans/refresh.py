@@ -5,7 +5,8 @@ customer appears only now. These wait in the table ``waiting_sales``, so stored
 sales are not read again. Their measures are merged into keyed sums per customer,
 product and month, from which the five summaries follow; they equal those of
 a full run on all input. The detail tables ``sales_customers`` and ``weather``
-keep each sale with the identity and weather known when it was matched.
+keep each sale with the identity and weather known when it was matched; here
+``weather`` also names the customer, so that a customer can be erased.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ def _match(step: Step, sales: DataFrame, customers: DataFrame) -> DataFrame:
     return matched
 
 
-def _summarize(step: Step, customers: DataFrame, snapshot: DataFrame) -> None:
+def summarize(step: Step, customers: DataFrame, snapshot: DataFrame) -> None:
     by_customer, by_product, by_month = (step.read(name) for name in MEASURES_BY)
     with_weather = by_customer.join(snapshot.select("customer_id", "weather_main"), "customer_id")
     step.replace("sales_by_cus", summaries.sales_by_cus(by_customer.join(customers.select("customer_id", "name"), "customer_id")))
@@ -63,11 +64,12 @@ def refresh(tables: CommittedTables, name: str, sales: DataFrame, entries: DataF
     snapshot = step.replace("user_weather", weather.user_weather(replies))
 
     matched = _match(step, new_sales, customers)
-    step.append("weather", enrich.weather_transaction(matched, snapshot))
+    current = snapshot.select("customer_id", *weather.WEATHER_FIELDS)
+    step.append("weather", matched.select("customer_id", "order_id").join(current, "customer_id"))
     priced = matched.withColumn("sale_cents", sale_cents())
     for table, key in MEASURES_BY.items():
         step.merge(table, [key], enrich.fold(enrich.measures(priced, [key]), [key]), lambda rows, key=key: enrich.fold(rows, [key]))
-    _summarize(step, customers, snapshot)
+    summarize(step, customers, snapshot)
     step.commit()
     return True
 

@@ -15,14 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesight.functions import clean_price, money_sum, month_label, sale_value, to_money
-from salesight.operators import analytics, approx, baskets, enrich, evaluation, models, quality, recommend, summaries, users, weather
+from salesight.operators import analytics, approx, baskets, enrich, evaluation, models, publishing, quality, recommend, summaries, users, weather
 from salesight.plans.job import RunInputs, run_job, table_counts
 from salesight.plans.storage import ALL_TABLES, DETAIL_TABLES, SUMMARY_TABLES, TableStore
 from salesight.plans.workspace import new_database_name, new_run_dir
-from salesight.plans import history, incremental, partitioned, refresh
+from salesight.plans import erasure, history, incremental, partitioned, refresh
 from salesight.plans.committed import CommittedTables
 from salesight.plans.versioned import VersionedTable
-from salesight.sources import directory, sales_csv, tables, weather_service
+from salesight.sources import directory, recovery, sales_csv, tables, weather_service
 
 # -- directory -----------------------------------------------------------------
 
@@ -695,3 +695,55 @@ def spend_forecast_backtest(spark: SparkSession, folder: str, months: list[dt.da
     m = _known(spark, folder, ["product_id", "month_start"]).where("month_start is not null and product_id is not null")
     monthly = m.groupBy("product_id", F.to_date("month_start").alias("month_start")).agg(money_sum("value").alias("value"))
     return evaluation.backtest(monthly.checkpoint(), months)
+
+
+# -- past runs, second readings and erasure ------------------------------------------------
+
+
+def published_revenue_history(
+    spark: SparkSession, folder: str, first: dt.date = dt.date(2023, 2, 1), last: dt.date = dt.date(2025, 2, 1)
+) -> DataFrame:
+    """Monthly revenue as every past month-end run would have published it, and its change from run to run."""
+    return publishing.published_revenue_history(tables.sale_records(spark, folder), tables.user_records(spark, folder), first, last)
+
+
+def recover_rejected_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads the landed lines strictly, then reads the rejected ones again and returns those that were recovered.
+
+    The second reading is repeated, which adds nothing.
+    """
+    stored = CommittedTables(spark, f"{new_run_dir(spark, 'recovery')}/tables")
+    recovery.load_strictly(stored, "strict load", tables.sales_csv_lines(spark, folder))
+    added = recovery.recover(stored, "second reading")
+    recovery.recover(stored, "repeated reading")
+    return added
+
+
+def forget_customers(spark: SparkSession, folder: str, last_digits: str = "17") -> DataFrame:
+    """Stores the ten tables, erases the customers whose id ends in ``last_digits`` and compares the tables' sizes."""
+    stored = CommittedTables(spark, f"{new_run_dir(spark, 'erasure')}/tables")
+    entries = directory.stored_customers(tables.user_records(spark, folder))
+    refresh.refresh(stored, "load", tables.sale_records(spark, folder), entries, tables.weather_replies(spark, folder))
+    ids = tables.sale_records(spark, folder).select("customer_id").union(entries.select("customer_id"))
+    erasure.forget(stored, "erasure", ids.where(F.col("customer_id").cast("string").endswith(last_digits)))
+    return erasure.erased_rows(stored, before=1, after=2)
+
+
+def weather_refresh(
+    spark: SparkSession,
+    folder: str,
+    start: dt.datetime = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc),
+    max_age: dt.timedelta = dt.timedelta(days=30),
+    per_minute: int = 60,
+) -> DataFrame:
+    """Reuses the weather replies that are still fresh and plans the other places' requests within the rate limit.
+
+    The requests are answered from the latest stored replies, which takes no
+    waiting; :func:`weather_service.fetch_weather_paced` asks the service instead.
+    """
+    replies = tables.weather_replies(spark, folder)
+    plan = weather_service.plan_refresh(weather_requests(spark, folder), replies, start, max_age, per_minute)
+    stored = weather_service.refresh_weather(
+        plan, lambda asked: weather_service.recorded_weather(asked, replies), f"{new_run_dir(spark, 'weather_refresh')}/replies"
+    )
+    return stored.select("lat", "lon", "request_id", "minute")

@@ -11,13 +11,16 @@ pause; a rejected credential (401) fails the job at once.
 
 from __future__ import annotations
 
+import math
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RETRY_STATUSES = (429, 500, 502, 503, 504)
@@ -83,8 +86,12 @@ def fetch(
     partitions: int | None = None,
     max_attempts: int = 3,
     backoff_seconds: float = 1.0,
+    spacing_seconds: float = 0.0,
 ) -> DataFrame:
-    """GETs the ``url`` of every row; returns the ``keep`` columns plus the call's outcome."""
+    """GETs the ``url`` of every row; returns the ``keep`` columns plus the call's outcome.
+
+    Within a task, ``spacing_seconds`` lie at least between the starts of two rows' calls.
+    """
     source = requests.select(*keep, "url") if "url" not in keep else requests.select(*keep)
     columns = [c for c in source.columns]
     schema = T.StructType([*[source.schema[c] for c in columns], *CALL_FIELDS])
@@ -92,12 +99,17 @@ def fetch(
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = transport_factory()
         key = credential() if credential else None
+        if TaskContext.get().attemptNumber():
+            # The lost attempt may have made a call a moment ago.
+            time.sleep(spacing_seconds)
         for pdf in batches:
             outcomes = []
             for url in pdf["url"]:
+                started = time.monotonic()
                 requested_at = pd.Timestamp.now(tz="UTC")
                 status, body, attempts, error = call(transport, url, key, key_param, max_attempts, backoff_seconds)
                 outcomes.append((requested_at, status, body, attempts, error))
+                time.sleep(max(0.0, spacing_seconds - (time.monotonic() - started)))
             out = pdf[columns].reset_index(drop=True)
             extra = pd.DataFrame(outcomes, columns=[f.name for f in CALL_FIELDS])
             extra["status"] = extra["status"].astype("Int64")
@@ -107,3 +119,40 @@ def fetch(
     if partitions:
         source = source.repartition(partitions)
     return source.mapInPandas(run, schema)
+
+
+def fetch_paced(
+    requests: DataFrame,
+    keep: list[str],
+    transport_factory: Callable[[], Transport],
+    credential: Callable[[], str | None] | None = None,
+    *,
+    per_minute: int,
+    workers: int = 8,
+    key_param: str = "appid",
+    max_attempts: int = 3,
+) -> DataFrame:
+    """Like :func:`fetch`, with at most ``per_minute`` calls in any minute by all tasks together.
+
+    Rows are called in the order of their ``position`` (from 1). Each task has an
+    equal share of the rate. Failed calls are repeated after all first ones, at
+    the same rate. The calls are made at once and their outcomes checkpointed.
+    """
+    tasks = math.gcd(workers, per_minute)
+    waiting, answered = requests, []
+    for attempt in range(1, max_attempts + 1):
+        dealt = waiting.repartitionById(tasks, F.pmod("position", F.lit(tasks)).cast("int")).sortWithinPartitions("position")
+        outcomes = fetch(
+            dealt, [*keep, "position"], transport_factory, credential,
+            key_param=key_param, max_attempts=1, spacing_seconds=60 * tasks / per_minute,
+        ).withColumn("attempts", F.lit(attempt).cast("bigint")).checkpoint()
+        again = F.col("status").isNull() | F.col("status").isin(*RETRY_STATUSES)
+        last = attempt == max_attempts
+        answered.append(outcomes if last else outcomes.where(~again))
+        waiting = outcomes.where(again).select(*requests.columns)
+        if last or waiting.isEmpty():
+            break
+    out = answered[0]
+    for more in answered[1:]:
+        out = out.unionByName(more)
+    return out

@@ -11,12 +11,15 @@ repeat the calls for every action on a lazy DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesight.functions.json_fields import is_json_object
+from salesight.operators.ranks import with_position
 from salesight.sources import http
 from salesight.sources.http import CredentialRejected, Transport, http_transport
 
@@ -45,6 +48,10 @@ REPLY_SCHEMA = T.StructType(
 )
 
 
+#: What is kept of a reply.
+REPLY_FIELDS = ["requested_at", "status", "body"]
+
+
 def coordinate_text(col: F.Column) -> F.Column:
     """A coordinate written with exactly six decimals, rounded half-up."""
     return col.cast("decimal(12,6)").cast("string")
@@ -103,6 +110,42 @@ def recorded_weather(requests: DataFrame, replies: DataFrame) -> DataFrame:
     return requests.join(places, ["lat", "lon"], "left").select("lat", "lon", "url", "reply.*")
 
 
+def plan_refresh(requests: DataFrame, replies: DataFrame, start: dt.datetime, max_age: dt.timedelta, per_minute: int) -> DataFrame:
+    """``requests`` with the place's latest usable reply of the last ``max_age`` before ``start``, or its turn to be asked.
+
+    Places without such a reply get a ``position`` from 1 and the ``minute`` after
+    ``start`` in which the rate lets them be asked first.
+    """
+    recent = (F.col("requested_at") >= F.lit(start - max_age)) & (F.col("requested_at") < F.lit(start))
+    usable = replies.where(recent & (F.col("status") == 200) & is_json_object("body"))
+    latest = F.max_by(F.struct("request_id", *REPLY_FIELDS), F.struct("requested_at", "request_id"))
+    fresh = usable.groupBy("lat", "lon").agg(latest.alias("reply"))
+    places = requests.select("lat", "lon", "url").join(fresh, ["lat", "lon"], "left").select("lat", "lon", "url", "reply.*").checkpoint()
+    asked = with_position(places.where("request_id is null"), F.col("lat"), F.col("lon"))
+    minute = F.floor((F.col("position") - 1) / per_minute).cast("bigint")
+    reused = places.where("request_id is not null").withColumns({"position": F.lit(None).cast("bigint"), "minute": F.lit(None).cast("bigint")})
+    return reused.unionByName(asked.withColumn("position", F.col("position").cast("bigint")).withColumn("minute", minute))
+
+
+def refresh_weather(plan: DataFrame, ask: Callable[[DataFrame], DataFrame], path: str) -> DataFrame:
+    """Asks for the places that ``plan`` gives a turn and writes their replies to ``path``, beside the reused ones.
+
+    ``ask`` answers requests (``lat, lon, url, position``), as :func:`fetch_weather_paced` does.
+    """
+    turns = plan.where("minute is not null")
+    answers = ask(turns.select("lat", "lon", "url", "position")).select("lat", "lon", *REPLY_FIELDS)
+    new = turns.drop(*REPLY_FIELDS).join(answers, ["lat", "lon"], "left")
+    plan.where("minute is null").unionByName(new).drop("position").write.parquet(path)
+    return plan.sparkSession.read.parquet(path)
+
+
+def fetch_weather_paced(
+    requests: DataFrame, transport_factory: Callable[[], Transport], credential: Callable[[], str | None] | None = None, *, per_minute: int
+) -> DataFrame:
+    """Calls the service once per request, and again where that failed, within its rate limit."""
+    return http.fetch_paced(requests, ["lat", "lon", "url"], transport_factory, credential, per_minute=per_minute)
+
+
 def replies_per_customer(customers: DataFrame, replies: DataFrame) -> DataFrame:
     """Tags each reply with the customers at its location: one row per located customer."""
     return customers.select("customer_id", "lat", "lon").join(
@@ -134,3 +177,14 @@ latest AS (
   QUALIFY row_number() OVER (PARTITION BY lat, lon ORDER BY requested_at DESC, request_id DESC) = 1)
 SELECT lat, lon, url, requested_at, status, body FROM asked LEFT JOIN latest USING (lat, lon)
 """
+
+# Reference SQL (DuckDB): the fresh reply of each place, NULL where it must be asked for.
+FRESH_WEATHER_SQL = f"""
+WITH asked AS ({WEATHER_REQUESTS_SQL}),
+fresh AS (
+  SELECT * FROM weather_replies
+  WHERE requested_at >= TIMESTAMPTZ '2024-12-02 00:00:00+00' AND requested_at < TIMESTAMPTZ '2025-01-01 00:00:00+00'
+    AND status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END
+  QUALIFY row_number() OVER (PARTITION BY lat, lon ORDER BY requested_at DESC, request_id DESC) = 1)
+SELECT lat, lon, request_id FROM asked LEFT JOIN fresh USING (lat, lon)
+"""

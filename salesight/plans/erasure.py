@@ -23,7 +23,8 @@ def forget(tables: CommittedTables, name: str, erased: DataFrame) -> None:
     step = tables.begin(name)
     erased = erased.where("customer_id is not null").distinct()
     for table in HOLD_CUSTOMERS:
-        step.replace(table, step.read(table).join(erased, "customer_id", "left_anti"))
+        rows = step.read(table)
+        step.replace(table, rows.join(erased, "customer_id", "left_anti").select(*rows.columns))
     step.replace("products", summaries.products(step.read("sales")))
     priced = enrich.with_sale_cents(step.read("sales_customers"))
     for table, key in MEASURES_BY.items():

@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 
 from salesight.llm.tables import SPACE, WORD, Workspace, running_start
 
-#: numpy draws exact hypergeometric counts below this total; larger ones are split in proportion first.
-EXACT_DRAW = 10**9
-
 
 def source_targets(sizes: dict[str | None, int], repeats: float = 3.0) -> dict[str | None, float]:
     """Words that the mix should take from each source.
@@ -37,15 +34,20 @@ def source_targets(sizes: dict[str | None, int], repeats: float = 3.0) -> dict[s
     return target
 
 
-def _split(quotas: np.ndarray, left: int, total: int, rng: np.random.Generator) -> np.ndarray:
-    """How many of each source's slots fall into the first ``left`` of ``total`` slots."""
-    if total < EXACT_DRAW:
-        return rng.multivariate_hypergeometric(quotas, left, method="marginals")
-    exact = [int(q) * left for q in quotas]
-    counts = np.array([x // total for x in exact])
-    order = np.argsort([-(x % total) for x in exact], kind="stable")
-    counts[order[: left - int(counts.sum())]] += 1
-    return counts
+def split_slots(quotas: np.ndarray, left: int, rng: np.random.Generator) -> np.ndarray:
+    """How many of each source's slots are among ``left`` slots drawn from all of them without replacement.
+
+    Each slot is first drawn by itself with the right chance. Of what is then
+    too much or too little, about the square root of ``left``, as many slots are
+    drawn in the same way and taken out or added.
+    """
+    if not left:
+        return np.zeros_like(quotas)
+    drawn = rng.binomial(quotas, left / int(quotas.sum()))
+    surplus = int(drawn.sum()) - left
+    if surplus > 0:
+        return drawn - split_slots(drawn, surplus, rng)
+    return drawn + split_slots(quotas - drawn, -surplus, rng)
 
 
 def shard_counts(quotas: np.ndarray, shard: int, shards: int, slots: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,7 +60,7 @@ def shard_counts(quotas: np.ndarray, shard: int, shards: int, slots: int, seed:
     first, last, before = 0, shards, np.zeros(len(quotas), np.int64)
     while last - first > 1:
         middle = (first + last) // 2
-        left = _split(quotas, (middle - first) * slots, int(quotas.sum()), np.random.default_rng([seed, first, last]))
+        left = split_slots(quotas, (middle - first) * slots, np.random.default_rng([seed, first, last]))
         if shard < middle:
             last, quotas = middle, left
         else:

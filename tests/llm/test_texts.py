@@ -17,7 +17,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from salesight.llm.decontaminate import MASKS, find_leaks, without_leaks
-from salesight.llm.mixture import Mixture, permuted, shard_counts, source_targets
+from salesight.llm.mixture import Mixture, permuted, shard_counts, source_targets, split_slots
 from salesight.llm.perspectives import rotate_perspectives
 from salesight.llm.queries import TOXIC, vocabulary
 from salesight.llm.shards import shard_documents
@@ -109,6 +109,19 @@ def test_shard_counts_meet_quotas_and_permutations_are_complete():
         assert sorted(permuted(np.arange(size), size, [1, size])) == list(range(size))
 
 
+def test_slots_are_drawn_alike_at_every_size():
+    rng = np.random.default_rng(1)
+    quotas = np.array([6, 0, 3, 1])
+    drawn = np.array([split_slots(quotas, 4, rng) for _ in range(20_000)])
+    exact = rng.multivariate_hypergeometric(quotas, 4, 20_000)
+    assert (drawn.sum(axis=1) == 4).all() and (drawn <= quotas).all() and (drawn >= 0).all()
+    assert np.allclose(drawn.mean(axis=0), exact.mean(axis=0), atol=0.05) and np.allclose(np.cov(drawn.T), np.cov(exact.T), atol=0.05)
+    huge = quotas * 10**12
+    left = split_slots(huge, 10**12 + 1, rng)
+    assert left.sum() == 10**12 + 1 and np.allclose(left / 10**12, quotas / 10, atol=1e-5)
+    assert 0 < abs(left[0] - 6 * 10**11) < 10**7  # drawn, not split in proportion
+
+
 def test_mixture_takes_near_the_targets_and_reruns_agree(spark, work):
     rng = random.Random(2)
     rows = [(i, " ".join(words(rng, rng.randint(0, 300))), [None, "a", "b", "b", "b"][i % 5], "k", "s") for i in range(200)]

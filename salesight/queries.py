@@ -455,10 +455,14 @@ def _known_priced(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.with_sale_cents(enrich.known_rows(sales, tables.user_records(spark, folder)))
 
 
-def monthly_volume_upsert(spark: SparkSession, folder: str) -> DataFrame:
+#: Hash buckets of a stored summary. Each costs a file per step, so small summaries want few and large ones more.
+SUMMARY_BUCKETS = 8
+
+
+def monthly_volume_upsert(spark: SparkSession, folder: str, buckets: int = SUMMARY_BUCKETS) -> DataFrame:
     """Keeps stored monthly revenue current by merging each newly landed file."""
     priced = _known_priced(spark, folder)
-    stored = CommittedTables(spark, f"{new_run_dir(spark, 'monthly_volume')}/tables")
+    stored = CommittedTables(spark, f"{new_run_dir(spark, 'monthly_volume')}/tables", buckets)
     summary = incremental.IncrementalSummary(
         stored, "monthly_volume", ["order_date"], ["value"], incremental.monthly_volume_contribution
     )
@@ -466,10 +470,10 @@ def monthly_volume_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return summary.read().select("order_date", to_money("value").alias("sale_value"))
 
 
-def customer_spending_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def customer_spending_upsert(spark: SparkSession, folder: str, buckets: int = SUMMARY_BUCKETS) -> DataFrame:
     """Keeps stored spending per customer current by merging each newly landed file."""
     priced = _known_priced(spark, folder)
-    stored = CommittedTables(spark, f"{new_run_dir(spark, 'customer_spending')}/tables")
+    stored = CommittedTables(spark, f"{new_run_dir(spark, 'customer_spending')}/tables", buckets)
     summary = incremental.IncrementalSummary(
         stored, "customer_spending", ["customer_id"], ["n_rows", "value"], incremental.customer_spending_contribution
     )

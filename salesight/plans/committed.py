@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -80,16 +80,12 @@ def read_parts(spark: SparkSession, name: str, parts: list[Part], buckets: list[
 class Step:
     """Changes of one step. Tables read through it show what it has written so far."""
 
-    def __init__(self, tables: CommittedTables, name: str, after: Step | None = None) -> None:
+    def __init__(self, tables: CommittedTables, name: str) -> None:
         self.tables, self.name, self.spark = tables, name, tables.spark
-        self.before = tables.version() if after is None else after.before + 1
-        self.parts = tables.parts(self.before) if after is None else list(after.parts)
+        self.before = tables.version()
+        self.parts = tables.parts(self.before)
         self.folder = f"{tables.path}/{uuid.uuid4().hex}"
 
-    def then(self, name: str) -> Step:
-        """The step that follows this committed one, begun without reading the commits again."""
-        return Step(self.tables, name, after=self)
-
     def has(self, name: str) -> bool:
         return any(p.name == name for p in self.parts)
 
@@ -138,8 +134,12 @@ class Step:
         written = [Part(name, b, f"{folder}/bucket={b}", merged.schema.json()) for b in touched]
         self.parts = [p for p in self.parts if p.name != name or p.bucket not in touched] + written
 
-    def commit(self) -> None:
-        """Makes all changes visible at once; fails if another step was committed meanwhile."""
-        parts = self.parts or [(None,) * len(Part._fields)]
-        rows = [(self.before + 1, self.name, *p) for p in parts]
+    def commit(self, also: Iterable[str] = ()) -> None:
+        """Makes all changes visible at once; fails if another step was committed meanwhile.
+
+        ``also`` names further steps whose changes this one holds.
+        """
+        nothing = (None,) * len(Part._fields)
+        rows = [(self.before + 1, self.name, *p) for p in self.parts or [nothing]]
+        rows += [(self.before + 1, name, *nothing) for name in also]
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("error").parquet(f"{self.tables.path}/_commits/commit={self.before + 1}")

@@ -77,3 +77,18 @@ def test_a_file_landing_days_late_is_kept(spark):
         sales_stream.append_lines(stream, os.path.join(root, "sales"), os.path.join(root, "ck")).awaitTermination()
     files = sorted(r.source_file for r in spark.read.parquet(os.path.join(root, "sales")).collect())
     assert files == ["10.csv", "11.csv", "5.csv"]
+
+
+def _land_small_files(spark, root):
+    """Five files with one line each, of which the last arrived after its month's books closed."""
+    for n in range(5):
+        received = dt.datetime(2024, 6 if n == 4 else 1, 20, tzinfo=UTC)
+        _land(spark, os.path.join(root, "landing"), f"part-{n}", [_row(n, 1, 2.0, 1, "2024-01-02", f"{n}.csv", 2, received)])
+    return sales_stream.read_landed_sales(spark, f"{root}/landing/*/*.parquet")
+
+
+def test_small_files_are_appended_in_one_batch(spark):
+    root = tempfile.mkdtemp(prefix="stream-small-")
+    sales_stream.append_lines(_land_small_files(spark, root), f"{root}/sales", f"{root}/ck").awaitTermination()
+    assert [n for n in os.listdir(f"{root}/ck/commits") if n.isdigit()] == ["0"]
+    assert spark.read.parquet(f"{root}/sales").count() == 5

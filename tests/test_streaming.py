@@ -10,6 +10,8 @@ import os
 import tempfile
 import time
 
+import pytest
+
 from salesight.streaming import sales_stream
 from tests.test_edge_cases import SALES_SCHEMA
 
@@ -92,3 +94,18 @@ def test_small_files_are_appended_in_one_batch(spark):
     sales_stream.append_lines(_land_small_files(spark, root), f"{root}/sales", f"{root}/ck").awaitTermination()
     assert [n for n in os.listdir(f"{root}/ck/commits") if n.isdigit()] == ["0"]
     assert spark.read.parquet(f"{root}/sales").count() == 5
+
+
+#: Outputs of a stream: how a batch is summed, and the rows that five small files give.
+OUTPUTS = {
+    "customers": (sales_stream.customer_outputs, 1),
+}
+
+
+@pytest.mark.parametrize("name", OUTPUTS)
+def test_small_files_are_summed_in_one_batch(spark, name):
+    root, (build, n_rows) = tempfile.mkdtemp(prefix="stream-sums-"), OUTPUTS[name]
+    writer = sales_stream.BatchPartials(f"{root}/out", build)
+    writer.start(_land_small_files(spark, root), f"{root}/ck").awaitTermination()
+    rows = spark.read.parquet(f"{root}/out/{name}").collect()
+    assert len(rows) == n_rows and {r.batch_id for r in rows} == {0}

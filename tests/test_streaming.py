@@ -99,6 +99,7 @@ def test_small_files_are_appended_in_one_batch(spark):
 #: Outputs of a stream: how a batch is summed, and the rows that five small files give.
 OUTPUTS = {
     "customers": (sales_stream.customer_outputs, 1),
+    "late": (sales_stream.monthly_outputs, 1),
 }
 
 

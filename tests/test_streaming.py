@@ -100,6 +100,7 @@ def test_small_files_are_appended_in_one_batch(spark):
 OUTPUTS = {
     "customers": (sales_stream.customer_outputs, 1),
     "late": (sales_stream.monthly_outputs, 1),
+    "monthly": (sales_stream.monthly_outputs, 1),
 }
 
 

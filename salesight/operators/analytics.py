@@ -246,10 +246,10 @@ def product_weather_lift(m: DataFrame) -> DataFrame:
 
 def order_grain(sales: DataFrame) -> DataFrame:
     """Sales folded to (customer_id, order_id): value and the latest order date of the pair."""
+    grain = ["customer_id", "order_id"]
     rows = sales.where(F.col("customer_id").isNotNull())
-    return rows.groupBy("customer_id", "order_id").agg(
-        F.sum(sale_cents()).alias("value"), F.max(F.to_date("order_date")).alias("last_order")
-    )
+    rows = rows.select(*grain, sale_cents().alias("value"), F.to_date("order_date").alias("day"))
+    return enrich.dealt_by(rows, grain).groupBy(*grain).agg(F.sum("value").alias("value"), F.max("day").alias("last_order"))
 
 
 def revenue_by_weather_at_sale(daily: DataFrame, observations: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ equal signatures, and an edit distance of one is then verified.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import combinations
 
@@ -26,18 +26,20 @@ from salesight.llm.tables import Workspace
 PARTS = 3
 #: Words in a result batch.
 ROWS = 1 << 17
+#: Texts that are cut into words together.
+TEXTS = 128
 
 
-def letter_runs(documents: DataFrame) -> DataFrame:
-    """``doc_id, word``: each run of Latin letters (up to U+00FF) of the whole texts, with A-Z in lower case.
+def letter_cutter() -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function that cuts batches of ``doc_id, text`` (UTF-8 bytes) into the runs of :func:`letter_runs`.
 
-    Null texts have none.
+    It works on :data:`TEXTS` texts at a time, as it needs several times their memory.
     """
     lower = np.frombuffer(bytes(range(256)).lower(), np.uint8)
     ascii_letter = np.isin(np.arange(256), np.frombuffer(b"abcdefghijklmnopqrstuvwxyz", np.uint8))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(i, TEXTS) for b in batches for i in range(0, b.num_rows, TEXTS)):
             texts = batch["text"].cast(pa.large_binary())
             borders = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
             if borders[0] == borders[-1]:
@@ -60,9 +62,17 @@ def letter_runs(documents: DataFrame) -> DataFrame:
             for i in range(0, len(words), ROWS):
                 yield pa.RecordBatch.from_arrays([batch["doc_id"].take(rows[i : i + ROWS]), words[i : i + ROWS].cast(pa.string())], ["doc_id", "word"])
 
+    return cut
+
+
+def letter_runs(documents: DataFrame) -> DataFrame:
+    """``doc_id, word``: each run of Latin letters (up to U+00FF) of the whole texts, with A-Z in lower case.
+
+    Null texts have none.
+    """
     # Encoding replaces what is no UTF-8.
     texts = documents.where("text is not null").select(F.col("doc_id").cast("long"), F.encode("text", "UTF-8").alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, word string")
+    return texts.mapInArrow(letter_cutter(), "doc_id long, word string")
 
 
 def with_parts(words: DataFrame) -> DataFrame:

@@ -6,9 +6,11 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from salesight.llm import merkle
 from salesight.llm.merkle import folded, leaf_digest, merkle_proofs
 from salesight.llm.queries import PIECE_MODEL
 from salesight.llm.sentence_pieces import PieceEncoder, encode_pieces
-from salesight.llm.spelling import letter_runs, spelling_forms
+from salesight.llm.spelling import letter_cutter, letter_runs, spelling_forms
 
 
 def one_edit(a: str, b: str) -> bool:
@@ -36,6 +38,19 @@ def test_letter_runs_are_those_of_a_regular_expression(spark):
     assert letter_runs(documents.limit(0)).collect() == []
 
 
+def test_cutting_a_large_batch_takes_little_memory():
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(5000), "text": [b"several words " * 200] * 5000})
+    cut = letter_cutter()
+    tracemalloc.start()
+    try:
+        words = sum(found.num_rows for found in cut([batch]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert words == 5000 * 400
+    assert peak < batch.nbytes
+
+
 def test_spelling_forms_match_all_pairs(spark, work):
     rng = random.Random(4)
     base = ["".join(rng.choices("abcé", k=rng.randint(4, 9))) for _ in range(60)] + ["aaaaa", "aaaaaa", "aaaaaaa"]

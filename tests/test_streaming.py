@@ -11,6 +11,7 @@ import tempfile
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesight.streaming import sales_stream
 from tests.test_edge_cases import SALES_SCHEMA
@@ -111,3 +112,19 @@ def test_small_files_are_summed_in_one_batch(spark, name):
     writer.start(_land_small_files(spark, root), f"{root}/ck").awaitTermination()
     rows = spark.read.parquet(f"{root}/out/{name}").collect()
     assert len(rows) == n_rows and {r.batch_id for r in rows} == {0}
+
+
+@pytest.mark.parametrize("name", ["customers"])
+def test_copies_in_later_batches_are_found_without_keeping_state(spark, name):
+    root, (build, _) = tempfile.mkdtemp(prefix="stream-copies-"), OUTPUTS[name]
+    late = dt.datetime(2024, 6, 20, tzinfo=UTC)
+    row = lambda file, line: _row(line, 1, 2.0, 1, "2024-01-02", file, line, late)
+    writer = sales_stream.BatchPartials(f"{root}/out", build)
+    # The second batch holds a copy and a new line of a known file, the third a copy from the first.
+    for n, rows in enumerate(([row("a", 1), row("a", 1)], [row("a", 1), row("a", 2), row("b", 1)], [row("a", 1), row("c", 1)])):
+        _land(spark, f"{root}/landing", f"part-{n}", rows)
+        writer.start(sales_stream.read_landed_sales(spark, f"{root}/landing/*/*.parquet"), f"{root}/ck").awaitTermination()
+    found = spark.read.parquet(f"{root}/out/{name}")
+    count = {"customers": "sum(n_rows)", "late": "count(*)", "monthly": "sum(n_late)"}[name]
+    assert {r.batch_id: r.n for r in found.groupBy("batch_id").agg(F.expr(count).alias("n")).collect()} == {0: 1, 1: 2, 2: 1}
+    assert not os.path.exists(f"{root}/ck/state")

@@ -114,7 +114,7 @@ def test_small_files_are_summed_in_one_batch(spark, name):
     assert len(rows) == n_rows and {r.batch_id for r in rows} == {0}
 
 
-@pytest.mark.parametrize("name", ["customers"])
+@pytest.mark.parametrize("name", ["customers", "late"])
 def test_copies_in_later_batches_are_found_without_keeping_state(spark, name):
     root, (build, _) = tempfile.mkdtemp(prefix="stream-copies-"), OUTPUTS[name]
     late = dt.datetime(2024, 6, 20, tzinfo=UTC)

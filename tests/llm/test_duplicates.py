@@ -6,13 +6,14 @@ import hashlib
 import itertools
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
 from salesight.llm.exact import exact_duplicates
 from salesight.llm.jaccard import similar_documents
 from salesight.llm.repeats import PIECE, remove_repeats
-from salesight.llm.tables import connected
+from salesight.llm.tables import Workspace, connected
 
 SCHEMA = "doc_id long, text string, lang string, node long"
 
@@ -117,3 +118,18 @@ def test_empty_tables_give_empty_results(spark):
     empty = spark.createDataFrame([], SCHEMA)
     for number, operator in enumerate((remove_repeats, similar_documents, exact_duplicates)):
         assert operator(Workspace(spark, f"empty{number}"), empty).collect() == []
+
+
+def _shuffle_files(spark) -> set[str]:
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+
+def test_saved_tables_leave_no_shuffle_files(spark):
+    before = _shuffle_files(spark)
+    saved = Workspace(spark, "cleanup").save(spark.range(1000).repartition(4, "id"), "numbers")
+    for _ in range(50):
+        if not (left := _shuffle_files(spark) - before):
+            break
+        time.sleep(0.1)
+    assert not left and saved.count() == 1000

@@ -128,3 +128,9 @@ def test_copies_in_later_batches_are_found_without_keeping_state(spark, name):
     count = {"customers": "sum(n_rows)", "late": "count(*)", "monthly": "sum(n_late)"}[name]
     assert {r.batch_id: r.n for r in found.groupBy("batch_id").agg(F.expr(count).alias("n")).collect()} == {0: 1, 1: 2, 2: 1}
     assert not os.path.exists(f"{root}/ck/state")
+
+
+def test_late_lines_are_found_without_building_a_timestamp_from_parts(spark):
+    late = sales_stream.monthly_outputs(spark.createDataFrame([], sales_stream.SALE_RECORD_SCHEMA).repartition(2))["late"]
+    plan = late._jdf.queryExecution().analyzed().toString()
+    assert "timestamp_seconds" in plan and "make_timestamp" not in plan

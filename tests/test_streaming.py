@@ -130,6 +130,12 @@ def test_copies_in_later_batches_are_found_without_keeping_state(spark, name):
     assert not os.path.exists(f"{root}/ck/state")
 
 
+def test_months_are_written_out_after_lines_are_summed(spark):
+    monthly = sales_stream.monthly_outputs(spark.createDataFrame([], sales_stream.SALE_RECORD_SCHEMA).repartition(2))["monthly"]
+    plan = monthly._jdf.queryExecution().analyzed().toString()
+    assert "date_format" in plan and "date_format" not in plan[plan.index("Aggregate") :]
+
+
 def test_late_lines_are_found_without_building_a_timestamp_from_parts(spark):
     late = sales_stream.monthly_outputs(spark.createDataFrame([], sales_stream.SALE_RECORD_SCHEMA).repartition(2))["late"]
     plan = late._jdf.queryExecution().analyzed().toString()

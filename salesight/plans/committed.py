@@ -122,15 +122,20 @@ class Step:
         ``combine`` leaves at least one row per key.
         """
         bucket = F.pmod(F.xxhash64(*keys), F.lit(self.tables.buckets)).cast("int")
-        touched = sorted(r.bucket for r in rows.select(bucket.alias("bucket")).distinct().collect())
-        if not touched and not self.has(name):
-            self.append(name, combine(rows))
-        if not touched:
-            return
-        if self.has(name):
+        buckets_in = lambda found: sorted(r.bucket for r in found.distinct().collect())
+        stored = self.has(name)
+        if stored:
+            touched = buckets_in(rows.select(bucket.alias("bucket")))
+            if not touched:
+                return
             rows = read_parts(self.spark, name, self.parts, touched).unionByName(rows)
         merged, folder = combine(rows), self._folder(name)
         merged.withColumn("bucket", bucket).repartition("bucket").write.partitionBy("bucket").parquet(folder)
+        if not stored:
+            # All buckets of a new table are new: asking for them after the write saves computing ``rows`` twice.
+            touched = buckets_in(self.spark.read.schema("bucket int").parquet(folder))
+            if not touched:
+                self.append(name, self.spark.createDataFrame([], merged.schema))
         written = [Part(name, b, f"{folder}/bucket={b}", merged.schema.json()) for b in touched]
         self.parts = [p for p in self.parts if p.name != name or p.bucket not in touched] + written
 

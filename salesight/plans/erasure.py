@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesight.operators import enrich, summaries
-from salesight.plans.committed import CommittedTables
+from salesight.plans.committed import CommittedTables, Step, read_parts
 from salesight.plans.refresh import MEASURES_BY, summarize
 from salesight.plans.storage import ALL_TABLES
 
@@ -16,29 +17,40 @@ HOLD_CUSTOMERS = ["sales", "customers", "user_weather", "sales_customers", "weat
 def forget(tables: CommittedTables, name: str, erased: DataFrame) -> None:
     """Removes all rows of the customers in ``erased`` (``customer_id``) in one commit; a repeat changes nothing.
 
-    Rows without a customer stay. Sums and summaries are made anew from the
-    sales that are left. Earlier commits still list the old folders: delete these
-    once nothing reads them.
+    Rows without a customer stay. A customer's own sums go with the customer; the
+    other sums and the summaries are made anew from the sales that are left.
+    Earlier commits still list the old folders: delete these once nothing reads them.
     """
     step = tables.begin(name)
-    erased = erased.where("customer_id is not null").distinct()
+    # Every table is compared with the ids, so they are looked up once. Counting them shows Spark
+    # how few they are, and it need not shuffle the tables.
+    erased = erased.where("customer_id is not null").distinct().persist(StorageLevel.DISK_ONLY)
+    try:
+        erased.count()
+        _erase(step, erased)
+    finally:
+        erased.unpersist()
+    step.commit()
+
+
+def _erase(step: Step, erased: DataFrame) -> None:
+    left = lambda table: step.read(table).join(erased, "customer_id", "left_anti").select(*step.read(table).columns)
     for table in HOLD_CUSTOMERS:
-        rows = step.read(table)
-        step.replace(table, rows.join(erased, "customer_id", "left_anti").select(*rows.columns))
+        step.replace(table, left(table))
     step.replace("products", summaries.products(step.read("sales")))
     priced = enrich.with_sale_cents(step.read("sales_customers"))
     for table, key in MEASURES_BY.items():
+        rows = left(table) if key == "customer_id" else enrich.measures(priced, [key])
         step.drop(table)
-        step.merge(table, [key], enrich.measures(priced, [key]), lambda rows, key=key: enrich.fold(rows, [key]))
+        step.merge(table, [key], rows, lambda rows, key=key: enrich.fold(rows, [key]))
     summarize(step, step.read("customers"), step.read("user_weather"))
-    step.commit()
 
 
 def erased_rows(tables: CommittedTables, before: int, after: int) -> DataFrame:
     """Rows of each of the ten tables at two commits."""
     counts = [
-        tables.read(t, v).select(F.lit(t).alias("table_name"), F.lit(v == before).alias("old"))
-        for t in ALL_TABLES for v in (before, after)
+        read_parts(tables.spark, t, parts).select(F.lit(t).alias("table_name"), F.lit(v == before).alias("old"))
+        for v, parts in [(v, tables.parts(v)) for v in (before, after)] for t in ALL_TABLES
     ]
     rows = counts[0]
     for more in counts[1:]:

@@ -9,6 +9,7 @@ import tempfile
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 TABLE_NAMES = ["sale_records", "sales_csv_lines", "user_records", "user_pages", "weather_replies"]
 
@@ -48,6 +49,17 @@ def medium_dir() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+def counted(df, column: str):
+    """``df`` and a counter of how many of its rows were computed, repeats included."""
+    computed = df.sparkSession.sparkContext.accumulator(0)
+
+    def seen(value):
+        computed.add(1)
+        return value
+
+    return df.withColumn(column, F.udf(seen, df.schema[column].dataType).asNondeterministic()(column)), computed
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -14,7 +14,7 @@ from salesight.plans.committed import CommittedTables
 from salesight.plans.storage import SUMMARY_TABLES
 from salesight.plans.workspace import new_run_dir
 from salesight.sources import recovery, weather_service
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, counted
 from tests.test_refresh import REPLIES, SALES, USERS, rows
 
 DAY = dt.datetime(2024, 5, 3)
@@ -74,6 +74,17 @@ def test_an_erased_customer_leaves_no_trace(spark):
             assert rows(stored.read(name)) == rows(without.read(name)), (turn, name)
 
 
+def test_erased_ids_are_looked_up_once(spark):
+    frame = spark.createDataFrame
+    tables = CommittedTables(spark, new_run_dir(spark, "test"), buckets=4)
+    sales = [(i, i % 4 or None, i % 3, i, 2.0, DAY) for i in range(12)]
+    refresh.refresh(tables, "load", frame(sales, SALES), frame([(1, "Ann", None, None, None, None, DAY)], USERS), frame([], REPLIES))
+    ids, computed = counted(frame([(1,), (1,), (3,)], "customer_id long"), "customer_id")
+    erasure.forget(tables, "erase", ids)
+    assert computed.value == 3
+    assert {r.customer_id for r in tables.read("sales").collect()} == {None, 2}
+
+
 def test_all_workers_together_keep_the_rate(spark):
     def transport():
         return lambda url: (503, None) if url == "u7" else (200, "{}")

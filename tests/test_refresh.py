@@ -11,7 +11,7 @@ from salesight.plans import history, job, refresh
 from salesight.plans.committed import CommittedTables
 from salesight.plans.storage import SUMMARY_TABLES, TableStore
 from salesight.plans.workspace import new_database_name, new_run_dir
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, counted
 
 SALES = "order_id long, customer_id long, product_id long, quantity long, price double, order_date timestamp_ntz"
 USERS = "customer_id long, name string, username string, email string, lat double, lon double, fetched_at timestamp"
@@ -81,6 +81,17 @@ def test_a_step_that_stops_changes_nothing(spark, stored):
         stopped.commit()
 
 
+def test_the_rows_of_a_new_table_are_computed_once(spark, stored):
+    total = lambda df: df.groupBy("key").agg({"n": "sum"}).toDF("key", "n")
+    numbers, computed = counted(spark.createDataFrame([(i % 9 or None, i) for i in range(50)], "key long, n long"), "key")
+    step = stored.begin("first")
+    step.merge("sums", ["key"], numbers, total)
+    step.merge("nothing", ["key"], numbers.limit(0), total)
+    step.commit()
+    assert computed.value == 50
+    assert stored.read("sums").count() == 9 and stored.read("nothing").columns == ["key", "n"] and stored.read("nothing").isEmpty()
+
+
 def test_versions_end_when_the_next_begins(spark, stored):
     schema = "customer_id long, " + ", ".join(f"{c} {'double' if c in ('lat', 'lon') else 'string'}" for c in history.TRACKED) + ", fetched_at timestamp"
     entry = lambda i, name, day: (i, name, *[None] * (len(history.TRACKED) - 1), dt.datetime(2024, 1, day))

repeated_order_ids: count lines and customers only where an id repeats

Symptom: Large inputs spilled to disk, because a task held about three entries for each of its sale rows.
Evidence: Distinct lines and distinct customers were counted for every order id, though most ids have one row and are dropped at the end.
Fix: The repeated ids are found first, with small counts spread over all shuffle partitions, and only their rows are counted further. This reads the sales twice. An id with very many rows is counted in pieces.
Effect: at 1 GB of input CPU 852 -> 504 s, shuffle 4.83 -> 2.40 GB, spill 2.82 -> 0.00 GB, read 0.38 -> 0.65 GB, longest task 41 -> 7 s, peak JVM execution memory of a task 885 -> 478 MB; at 6 GB of input CPU 4143 -> 1723 s, shuffle 28.83 -> 14.63 GB, spill 16.22 -> 0.00 GB, read 2.31 -> 3.94 GB, longest task 46 -> 8 s, peak JVM execution memory of a task 1879 -> 470 MB; with hot keys, at 1 GB of input CPU 869 -> 518 s, shuffle 4.81 -> 2.38 GB, spill 2.81 -> 0.00 GB, read 0.37 -> 0.64 GB, longest task 49 -> 10 s, peak JVM execution memory of a task 885 -> 478 MB.

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesight.functions import books_close_at, clean_price, money_sum, month_label, sale_cents, to_money
+from salesight.operators.enrich import dealt_by
 from salesight.operators.oracle_ctes import CURRENT_USERS_CTE, SALE_VALUE_SQL
 from salesight.operators.users import current_users
 from salesight.sources.tables import SALE_COLUMNS, SALE_RECORD_COLUMNS
@@ -34,6 +35,17 @@ def repeated_ids(sales: DataFrame) -> DataFrame:
     )
 
 
+def repeated_among_many(sales: DataFrame, pieces: int = 64) -> DataFrame:
+    """The rows of :func:`repeated_ids` where nearly every sale has an id of its own.
+
+    The ids are dealt over all shuffle partitions, so that no task holds many of
+    them. An id with very many rows is counted in ``pieces`` first, each in its own task.
+    """
+    rows = sales.where(F.col("order_id").isNotNull()).select("order_id", (F.col("line_no") % pieces).alias("piece"))
+    counts = dealt_by(rows, ["order_id", "piece"]).groupBy("order_id", "piece").agg(F.count("*").alias("n"))
+    return dealt_by(counts, ["order_id"]).groupBy("order_id").agg(F.sum("n").alias("n_rows")).where(F.col("n_rows") >= 2)
+
+
 def duplicate_orders(sales: DataFrame) -> DataFrame:
     """Every row whose order id occurs on more than one row, the first occurrence included."""
     return sales.join(repeated_ids(sales).select("order_id"), "order_id", "left_semi")
@@ -99,17 +111,19 @@ def customers_without_sales(sales: DataFrame, user_records: DataFrame) -> DataFr
     return current.join(buyers, "customer_id", "left_anti")
 
 
-def repeated_order_ids(sales: DataFrame) -> DataFrame:
-    """Per repeated order id: rows, distinct landed lines and distinct customers."""
-    return (
-        sales.where(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct("source_file", "line_no").alias("n_lines"),
-            F.count_distinct("customer_id").alias("n_customers"),
-        )
-        .where(F.col("n_rows") >= 2)
+def repeated_order_ids(sales: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
+    """Per repeated order id: rows, distinct landed lines and distinct customers.
+
+    ``repeated`` holds the ids found by :func:`repeated_ids`. Only their rows enter the
+    distinct counts, which keep several entries per row in memory. If the ids are
+    stored, Spark knows how few they are and need not shuffle the sales to find these rows.
+    """
+    repeated = repeated_ids(sales) if repeated is None else repeated
+    rows = sales.select("order_id", "customer_id", "source_file", "line_no").join(repeated.select("order_id"), "order_id", "left_semi")
+    return dealt_by(rows, ["order_id", "source_file", "line_no"]).groupBy("order_id").agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("source_file", "line_no").alias("n_lines"),
+        F.count_distinct("customer_id").alias("n_customers"),
     )
 
 

@@ -327,7 +327,10 @@ def customers_without_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_order_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.repeated_order_ids(tables.sale_records(spark, folder))
+    """The repeated ids are found first and stored, so that only their rows are counted further."""
+    sales, path = tables.sale_records(spark, folder), f"{new_run_dir(spark, 'repeated-ids')}/ids"
+    quality.repeated_among_many(sales).select("order_id").write.parquet(path)
+    return quality.repeated_order_ids(sales, spark.read.parquet(path))
 
 
 def sales_column_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,3 +62,21 @@ def test_rekey_splits_a_hot_id_and_matches_brute_force(spark):
         .count()
     )
     assert pieces > 1
+
+
+def test_only_rows_of_repeated_ids_are_counted_per_line(spark):
+    sales = _hot_sales(spark)
+    sales = sales.union(sales.where("line_no < 5")).union(sales.where("order_id = 150").limit(1).selectExpr("9999", *sales.columns[1:]))
+    got = quality.repeated_order_ids(sales)
+    want = sales.toPandas().dropna(subset=["order_id"]).groupby("order_id")
+    lines = {i: (len(g), len(g[["source_file", "line_no"]].drop_duplicates()), g.customer_id.nunique()) for i, g in want if len(g) > 1}
+    assert {r.order_id: tuple(r)[1:] for r in got.collect()} == lines and 9999 not in lines
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Expand") < plan.index("Join LeftSemi")
+
+
+def test_a_hot_id_is_counted_in_pieces(spark):
+    sales = _hot_sales(spark)
+    sales = sales.union(sales.where("order_id = 150").limit(1).selectExpr("9999", *sales.columns[1:]))
+    repeated = quality.repeated_among_many(sales)
+    assert sorted(map(tuple, repeated.collect())) == sorted(map(tuple, quality.repeated_ids(sales).collect()))

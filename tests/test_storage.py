@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from salesight import queries
 from salesight.operators import enrich, summaries, users
-from salesight.plans.job import run_job
+from salesight.plans.job import RunInputs, run_job
 from salesight.plans.storage import TableStore
 from salesight.plans.workspace import new_database_name, new_run_dir
-from tests.conftest import assert_same_rows, duck_rows
+from tests.conftest import assert_same_rows, counted, duck_rows
 
 ONE_RUN_COUNTS_SQL = """
 WITH cur AS (SELECT id FROM user_records GROUP BY id),
@@ -88,6 +88,28 @@ def test_full_run_stores_the_right_rows(spark, small_dir):
         assert_same_rows(store.table(name), small_dir, sql)
 
 
+def test_a_run_reads_the_directory_once_and_sums_sales_once(spark, small_dir):
+    class Reads:
+        """Notes what each table is made from instead of storing it."""
+
+        files: dict[str, str] = {}
+
+        def create_detail_tables(self):
+            pass
+
+        def replace(self, name, df):
+            df.collect()
+            self.files[name] = " ".join(df.inputFiles())
+
+        append = replace
+
+    inputs = queries._inputs(spark, small_dir)
+    entries, computed = counted(inputs.user_records, "id")
+    run_job(spark, RunInputs(inputs.sale_records, entries, inputs.weather_replies), Reads(), new_run_dir(spark, "reads"))
+    assert computed.value == inputs.user_records.count()
+    assert {t for t, files in Reads.files.items() if "joined_sales" in files} == {"sales_customers", "weather", "monthly_volume"}
+
+
 def test_a_replacement_that_fails_leaves_the_old_rows(spark):
     store = TableStore(spark, f"{new_run_dir(spark, 'test_replace')}/tables", new_database_name("test_replace"))
     store.replace("products", spark.range(5).toDF("product_id"))
